@@ -54,3 +54,10 @@ def form_decode(c: Column | str) -> Column:
 def request_url(base: str, c: Column | str) -> Column:
     """``base`` followed by the value form-encoded as one path segment."""
     return F.concat(F.lit(base), form_encode(c))
+
+
+def form_encode_text(text: str) -> str:
+    """Form-encode a driver-side string the way :func:`form_encode` encodes a column."""
+    from urllib.parse import quote_plus
+
+    return quote_plus(text, safe="*").replace("~", "%7E")

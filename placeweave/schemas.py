@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_FLAT_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+}
 
 
 def ddl(text: str) -> StructType:
-    """Parse a ``name type, ...`` DDL string into a StructType."""
-    return StructType.fromDDL(text)
+    """A flat ``name type, ...`` column list as a StructType (all columns nullable)."""
+    fields = []
+    for item in text.split(","):
+        name, type_name = item.split()
+        fields.append(StructField(name, _FLAT_TYPES[type_name], True))
+    return StructType(fields)
 
 
 # ---------------------------------------------------------------- raw gazetteer
