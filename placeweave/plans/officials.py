@@ -44,18 +44,13 @@ class OfficialsRun:
         return spark.createDataFrame(rows, "stage string, rows bigint")
 
 
-def officials_outcome(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> tuple[DataFrame, Observation]:
-    """Officials and rejects of every line in one DataFrame, plus line counts.
+def outcome_rows(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Officials and rejects of classified lines in one DataFrame.
 
     Rows with a non-null ``reason`` are rejects; rows with a non-null ``pos``
-    are officials.  The observation reports ``lines`` and ``usable`` once an
-    action has run over the result.
+    are officials.  Works on batch and streaming input alike.
     """
     keep = keep or []
-    obs = Observation()
-    classified = classify_lines(lines, value, keep=keep).observe(
-        obs, F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNull()).alias("usable")
-    )
     exploded = explode_officials(classified, keep=keep, outer=True)
     out = exploded.select(
         *keep,
@@ -63,7 +58,21 @@ def officials_outcome(lines: DataFrame, value: str = "value", keep: list[str] |
         "pos",
         *official_columns(F.col("doc"), F.col("pos"), F.col("official")),
     )
-    return out.where(F.col("reason").isNotNull() | F.col("pos").isNotNull()), obs
+    return out.where(F.col("reason").isNotNull() | F.col("pos").isNotNull())
+
+
+def officials_outcome(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> tuple[DataFrame, Observation]:
+    """:func:`outcome_rows` of ``lines``, plus an observation of line counts.
+
+    The observation reports ``lines`` and ``usable`` once an action has run
+    over the result.
+    """
+    keep = keep or []
+    obs = Observation()
+    classified = classify_lines(lines, value, keep=keep).observe(
+        obs, F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNull()).alias("usable")
+    )
+    return outcome_rows(classified, keep), obs
 
 
 def run_officials_transform(
