@@ -89,13 +89,15 @@ def ingest_urlencoded_records(df: DataFrame, column: str, schema: StructType) ->
     """
     keep = [c for c in df.columns if c != column]
     pairs = df.select(*keep, _pairs(F.col(column)).alias("__pairs"))
-    fields = []
-    for f in schema.fields:
-        matches = F.filter(F.col("__pairs"), lambda kv, name=f.name: kv["k"] == F.lit(name))
-        fields.append(F.get(matches, 0)["v"].try_cast(f.dataType).alias(f.name))
+    fields = [_first_value(F.col("__pairs"), f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
     return pairs.select(*keep, *fields)
 
 
+def _first_value(pairs: Column, name: str) -> Column:
+    """The value of the first pair whose key is ``name``."""
+    return F.get(F.filter(pairs, lambda kv: kv["k"] == F.lit(name)), 0)["v"]
+
+
 def parse_urlencoded_args(text: str) -> dict[str, str]:
     """Command-line arguments given as ``k=v&k=v`` text; the first of a repeated key wins."""
     out: dict[str, str] = {}

@@ -412,3 +412,52 @@ def approx_hot_divisions(spark: SparkSession, root: str, share: float = 0.01) ->
     counts = keys.groupBy("ocd_id").agg(F.count(F.lit(1)).alias("lines"))
     total = counts.select(F.sum("lines")).scalar()
     return counts.where(F.col("lines") >= total * F.lit(share))
+
+
+# ---------------------------------------------------------------- changes between fetches
+
+
+def official_changes_of(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Officials added or removed between consecutive usable fetches of each division.
+
+    Fetches of one division are ordered by ``fetched_at``, then batch, then
+    value; exact repeats collapse.  The repeats are removed on a shuffle by
+    ``(ocd_id, fetched_at, batch)``, which the value-order rank reuses, so
+    bodies cross the network once.  Only narrow keys are then numbered per
+    division, and each fetch's set of ``(name, office)`` pairs is compared with
+    the previous fetch's set by anti joins rather than by pairing rows.
+    """
+    classified = classify_lines(lines, value, keep=["batch", "fetched_at", value])
+    keyed = classified.select(
+        "batch", "fetched_at", value,
+        F.explode(F.when(F.col("reason").isNull(), F.array(first_division_key(F.col("doc"))))).alias("ocd_id"),
+    )
+    fetches = keyed.repartition("ocd_id", "fetched_at", "batch").distinct()
+    tie = Window.partitionBy("ocd_id", "fetched_at", "batch").orderBy(value)
+    fetches = fetches.withColumn("vrank", F.dense_rank().over(tie))
+    keys = ["ocd_id", "fetched_at", "batch", "vrank"]
+    order = Window.partitionBy("ocd_id").orderBy("fetched_at", "batch", "vrank")
+    numbered = fetches.select(*keys).withColumn("seq", F.row_number().over(order))
+    people = build_officials(fetches, value, keep=keys).select(*keys, "name", "office")
+    sets = people.join(numbered, keys).select("ocd_id", "seq", "name", "office").distinct()
+    previous = sets.withColumn("seq", F.col("seq") + 1)
+
+    def same(a: DataFrame, b: DataFrame):
+        return (
+            (a["ocd_id"] == b["ocd_id"]) & (a["seq"] == b["seq"])
+            & a["name"].eqNullSafe(b["name"]) & a["office"].eqNullSafe(b["office"])
+        )
+
+    added = sets.where(F.col("seq") >= 2).alias("s").join(previous.alias("p"), same(sets.alias("s"), previous.alias("p")), "left_anti")
+    added = added.withColumn("change", F.lit("added"))
+    current = numbered.select("ocd_id", "seq", "fetched_at")
+    removed = previous.join(current.select("ocd_id", "seq"), ["ocd_id", "seq"], "left_semi")
+    removed = removed.alias("p").join(sets.alias("s"), same(removed.alias("p"), sets.alias("s")), "left_anti")
+    removed = removed.withColumn("change", F.lit("removed"))
+    changes = added.unionByName(removed)
+    return changes.join(current, ["ocd_id", "seq"]).select("ocd_id", "fetched_at", "name", "office", "change")
+
+
+def official_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Officials who appear or disappear between consecutive usable fetches of a division."""
+    return official_changes_of(_archive(spark, root))
