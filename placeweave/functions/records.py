@@ -36,8 +36,9 @@ def ingest_json_records(df: DataFrame, column: str, schema: StructType) -> tuple
 
     Unknown fields are ignored and dates are ISO-8601.  Returns
     ``(rows, rejects)``; ``rejects`` holds the other columns and the raw text.
+    Input columns named like a declared field give way to the parsed field.
     """
-    keep = [c for c in df.columns if c != column]
+    keep = [c for c in df.columns if c != column and c not in schema.fieldNames()]
     parsed = F.from_json(F.col(column), schema, {"dateFormat": ISO_DATE, "timestampFormat": ISO_TIMESTAMP})
     is_object = F.json_object_keys(F.col(column)).isNotNull()
     flagged = df.withColumn("__is_object", is_object)
