@@ -461,3 +461,65 @@ def official_changes_of(lines: DataFrame, value: str = "value") -> DataFrame:
 def official_changes(spark: SparkSession, root: str) -> DataFrame:
     """Officials who appear or disappear between consecutive usable fetches of a division."""
     return official_changes_of(_archive(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Statements of what the queries above return, over the tables registered as
+# views under their own names.  They share no JSON logic with the library.
+
+_IS_OBJECT = "(CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END)"
+_ARCHIVED_CTE = (
+    "archived AS (SELECT unnest(json_keys(value, '$.divisions')) AS id FROM response_archive "
+    f"WHERE {_IS_OBJECT} AND (CASE WHEN {_IS_OBJECT} THEN json_type(value, '$.divisions') = 'OBJECT' ELSE false END))"
+)
+_PENDING_CTE = (
+    "pending AS (SELECT w.id, w.name FROM division_ids w "
+    "WHERE NOT EXISTS (SELECT 1 FROM archived a WHERE a.id = w.id))"
+)
+
+ARCHIVED_IDS_SQL = f"WITH {_ARCHIVED_CTE} SELECT id FROM archived"
+PENDING_IDS_SQL = f"WITH {_ARCHIVED_CTE}, {_PENDING_CTE} SELECT id, name FROM pending"
+REQUEST_BUDGET_SQL = (
+    f"WITH {_ARCHIVED_CTE}, {_PENDING_CTE} "
+    "SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS rank, id FROM pending ORDER BY id LIMIT 10000"
+)
+
+
+def _level_sql(column: str, level: str) -> str:
+    return f"nullif(regexp_extract({column}, '{level}:([A-Za-z0-9_]*)', 1), '')"
+
+
+DIVISION_GEOGRAPHY_SQL = (
+    "SELECT id AS ocd_id, "
+    + ", ".join(f"{_level_sql('id', lv)} AS {lv}" for lv in ("country", "state", "county", "place"))
+    + f", {_level_sql('id', 'country')} IS NOT NULL AS valid FROM division_ids"
+)
+
+_ACCEPTED_SQL = (
+    "(status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' "
+    "AND list_contains(json_keys(body), 'divisions') ELSE false END)"
+)
+REPLY_STATUS_SQL = f"""
+SELECT kind, status, count(*) AS replies, count(*) FILTER (WHERE {_ACCEPTED_SQL}) AS usable,
+       CAST(avg(latency_ms) AS DOUBLE) AS mean_latency_ms, max(latency_ms) AS max_latency_ms
+FROM api_replies GROUP BY kind, status"""
+
+LATE_FETCH_SQL = """
+WITH b AS (
+  SELECT batch, fetched_at,
+         CASE WHEN regexp_full_match(batch, 'extract-[0-9]{8}T[0-9]{4}')
+              THEN try_strptime(substr(batch, 9), '%Y%m%dT%H%M') END AS bs
+  FROM response_archive)
+SELECT batch, max(bs) AS batch_start, count(*) AS lines,
+       CASE WHEN max(bs) IS NOT NULL THEN count(*) FILTER (WHERE fetched_at < bs) END AS late,
+       max(CASE WHEN fetched_at < bs THEN epoch_us(bs) - epoch_us(fetched_at) END) / 3600000000.0 AS max_lateness_hours
+FROM b GROUP BY batch"""
+
+DIVISION_FETCH_COVERAGE_SQL = f"""
+WITH {_ARCHIVED_CTE},
+wanted AS (SELECT DISTINCT id FROM division_ids),
+marked AS (SELECT {_level_sql('id', 'state')} AS state, id IN (SELECT id FROM archived) AS hit FROM wanted)
+SELECT state, count(*) AS wanted, count(*) FILTER (WHERE hit) AS answered,
+       count(*) - count(*) FILTER (WHERE hit) AS pending,
+       CAST(count(*) FILTER (WHERE hit) AS DOUBLE) / count(*) AS share_answered
+FROM marked GROUP BY state"""

@@ -345,21 +345,26 @@ CONTINENTS_SQL = "SELECT code AS id, name FROM continent_codes"
 COUNTRIES_SQL = f"WITH {_COUNTRIES_CTE} SELECT * FROM countries"
 STATES_SQL = f"WITH {_COUNTRIES_CTE}, {_STATES_CTE} SELECT * FROM states"
 US_COUNTIES_SQL = f"{PLACE_CTES} SELECT * FROM counties"
-US_POSTALS_SQL = f"""{PLACE_CTES}
+_POSTALS_CTE = """postals AS (
 SELECT CASE WHEN regexp_full_match(p.postal_code, '[0-9]+') THEN TRY_CAST(p.postal_code AS INTEGER) END AS id,
        p.place_name AS name, c.id AS country_id, s.id AS state_id, k.id AS county_id, p.latitude, p.longitude
 FROM postal_codes p
 JOIN countries c ON c.code = p.country_code
 JOIN states s ON s.code = p.country_code || '.' || p.admin_code1
 JOIN counties k ON k.code = p.country_code || '.' || p.admin_code1 || '.' || p.admin_code2
-WHERE p.country_code = 'US' AND p.admin_code1 IS NOT NULL AND p.admin_code2 IS NOT NULL"""
-TOP_CITIES_SQL = f"""{PLACE_CTES},
-top AS (SELECT * FROM geo_places ORDER BY population DESC NULLS LAST, geonameid LIMIT 5000)
+WHERE p.country_code = 'US' AND p.admin_code1 IS NOT NULL AND p.admin_code2 IS NOT NULL)"""
+_CITIES_CTE = """top AS (SELECT * FROM geo_places ORDER BY population DESC NULLS LAST, geonameid LIMIT 5000),
+cities AS (
 SELECT t.geonameid AS id, t.name AS city, c.id AS country_id, s.id AS state_id, k.id AS county_id, t.latitude, t.longitude
 FROM top t
 JOIN countries c ON c.code = t.country_code
 JOIN states s ON s.code = t.country_code || '.' || t.admin1_code
-LEFT JOIN counties k ON k.code = t.country_code || '.' || t.admin1_code || '.' || t.admin2_code"""
+LEFT JOIN counties k ON k.code = t.country_code || '.' || t.admin1_code || '.' || t.admin2_code)"""
+ALL_PLACE_CTES = (
+    f"{PLACE_CTES}, continents AS (SELECT code AS id, name FROM continent_codes), {_CITIES_CTE}, {_POSTALS_CTE}"
+)
+US_POSTALS_SQL = f"{ALL_PLACE_CTES} SELECT * FROM postals"
+TOP_CITIES_SQL = f"{ALL_PLACE_CTES} SELECT * FROM cities"
 ORPHAN_COUNTIES_SQL = f"""WITH {_COUNTRIES_CTE}, {_STATES_CTE}
 SELECT a.geonameid AS id, a.concatenated AS code, a.country_code, a.state_code, c.id AS country_id
 FROM admin2_codes a LEFT JOIN countries c ON c.code = a.country_code

@@ -349,3 +349,80 @@ def rdf_export(spark: SparkSession, root: str, base: str = DEFAULT_RDF_BASE) ->
     path = scratch_path(spark, "rdf")
     lines.write.text(path)
     return spark.read.text(path)
+
+
+def load_entities_jdbc(
+    entities: DataFrame,
+    relationships: DataFrame,
+    url: str,
+    entity_table: str = "entities",
+    relationship_table: str = "relationships",
+    driver: str | None = None,
+    user: str | None = None,
+    password: str | None = None,
+) -> DataFrame:
+    """Append entities, then relationships, to two database tables.
+
+    Connection settings come from the caller.  A rerun appends again.
+    Returns ``(table, rows)`` with the rows appended, counted while writing.
+    """
+    from placeweave.sinks.jdbc import write_jdbc_counted
+
+    spark = entities.sparkSession
+    n_entities = write_jdbc_counted(entities, url, entity_table, driver=driver, user=user, password=password)
+    n_rels = write_jdbc_counted(relationships, url, relationship_table, driver=driver, user=user, password=password)
+    return spark.createDataFrame([("entities", n_entities), ("relationships", n_rels)], "table string, rows bigint")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_BORDER_CTES = """listed AS (SELECT iso FROM country_info WHERE iso IS NOT NULL),
+pairs AS (SELECT c.iso AS src, trim(n.nb) AS dst FROM country_info c, unnest(string_split(c.neighbours, ',')) AS n(nb)),
+e0 AS (SELECT src, dst FROM pairs WHERE dst <> '' AND dst <> src AND dst IN (SELECT iso FROM listed)),
+e AS (SELECT src, dst FROM e0 UNION SELECT dst, src FROM e0)"""
+
+BORDER_DISTANCE_SQL = f"""WITH RECURSIVE {_BORDER_CTES},
+walk(iso, hops) AS (SELECT 'US', 0 UNION SELECT e.dst, w.hops + 1 FROM walk w JOIN e ON e.src = w.iso WHERE w.hops < 300)
+SELECT iso, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY iso"""
+
+BORDER_COMPONENTS_SQL = f"""WITH RECURSIVE {_BORDER_CTES},
+reach(a, b) AS (SELECT iso, iso FROM listed UNION SELECT r.a, e.dst FROM reach r JOIN e ON e.src = r.b)
+SELECT c.iso, coalesce(min(r.b), c.iso) AS component FROM country_info c LEFT JOIN reach r ON r.a = c.iso GROUP BY c.iso"""
+
+_PLACE_NODE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}:' || CAST(id AS VARCHAR) AS node_id, '{t}' AS type, {col} AS name FROM {table} WHERE id IS NOT NULL"
+    for t, table, col in (
+        ("continent", "continents", "name"), ("country", "countries", "name"), ("state", "states", "name"),
+        ("county", "counties", "name"), ("city", "cities", "city"), ("postal", "postals", "name"),
+    )
+)
+
+
+def _edge_sql(child: str, table: str, column: str) -> str:
+    parent = column.removesuffix("_id")
+    return (
+        f"SELECT '{child}:' || CAST(id AS VARCHAR) AS src, '{parent}:' || CAST({column} AS VARCHAR) AS dst, "
+        f"'in_{parent}' AS type FROM {table} WHERE id IS NOT NULL AND {column} IS NOT NULL"
+    )
+
+
+_PLACE_EDGE_SQL = " UNION ALL ".join(
+    [
+        "SELECT 'country:' || CAST(id AS VARCHAR) AS src, 'continent:' || continent_id AS dst, 'in_continent' AS type "
+        "FROM countries WHERE id IS NOT NULL AND continent_id IN (SELECT id FROM continents)"
+    ]
+    + [_edge_sql("state", "states", "country_id")]
+    + [_edge_sql("county", "counties", c) for c in ("country_id", "state_id")]
+    + [_edge_sql("city", "cities", c) for c in ("country_id", "state_id", "county_id")]
+    + [_edge_sql("postal", "postals", c) for c in ("country_id", "state_id", "county_id")]
+)
+
+
+def _place_sql(select: str) -> str:
+    from placeweave.plans.geography import ALL_PLACE_CTES
+
+    return f"{ALL_PLACE_CTES}, nodes AS ({_PLACE_NODE_SQL}), edges AS ({_PLACE_EDGE_SQL}) {select}"
+
+
+PLACE_GRAPH_NODES_SQL = _place_sql("SELECT node_id, type, min(name) AS name FROM nodes GROUP BY node_id, type")
+PLACE_GRAPH_EDGES_SQL = _place_sql("SELECT DISTINCT src, dst, type FROM edges")

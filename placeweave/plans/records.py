@@ -77,3 +77,13 @@ def with_uuid(df: DataFrame, name: str = "uuid") -> DataFrame:
 def row_uuids(spark: SparkSession, root: str) -> DataFrame:
     """Every address row with a random unique identifier."""
     return with_uuid(read_table(spark, root, "lookup_addresses").select("address_id"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+STRIP_LINE_ENDINGS_SQL = (
+    "SELECT address_id, replace(coalesce(line1, ''), chr(10) || chr(13), ' ') AS line1_clean FROM lookup_addresses"
+)
+STRIP_ALL_LINE_ENDINGS_SQL = (
+    "SELECT address_id, regexp_replace(coalesce(line1, ''), '[\\r\\n]+', ' ', 'g') AS line1_clean FROM lookup_addresses"
+)

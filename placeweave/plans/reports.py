@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from placeweave.functions.codes import code_leaf, code_prefix, dotted_key
 from placeweave.functions.divisions import division_columns
 from placeweave.operators.topk import top_k_per_group_split
+from placeweave.plans.geography import PLACE_CTES as _PLACE_CTES
 from placeweave.plans.geography import build_counties, build_countries, build_states
 from placeweave.sources.tables import read_table
 
@@ -253,3 +254,90 @@ def approx_population_quantiles(spark: SparkSession, root: str, accuracy: int =
     return agg.select(
         "country_code", "n", F.col("q")[0].cast("bigint").alias("p50"), F.col("q")[1].cast("bigint").alias("p90")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+_DIGITS = "'[0-9]+'"
+
+GAZETTEER_QUALITY_SQL = f"""
+WITH iso AS (SELECT DISTINCT iso FROM country_info WHERE iso IS NOT NULL)
+SELECT 'admin1_codes' AS source, 'unknown_country' AS "check",
+       (SELECT count(*) FROM admin1_codes WHERE substr(code, 1, 2) NOT IN (SELECT iso FROM iso) OR code IS NULL) AS rows
+UNION ALL SELECT 'admin1_codes', 'repeated_code',
+       (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM admin1_codes GROUP BY code) WHERE n > 1)
+UNION ALL SELECT 'admin2_codes', 'null_code', (SELECT count(*) FROM admin2_codes WHERE concatenated IS NULL)
+UNION ALL SELECT 'admin2_codes', 'orphan_state',
+       (SELECT count(*) FROM admin2_codes a WHERE NOT EXISTS
+          (SELECT 1 FROM admin1_codes b WHERE b.code = a.country_code || '.' || a.state_code))
+UNION ALL SELECT 'admin2_codes', 'non_numeric_leaf',
+       (SELECT count(*) FROM admin2_codes WHERE NOT regexp_full_match(string_split(concatenated, '.')[-1], {_DIGITS}))
+UNION ALL SELECT 'admin2_codes', 'exact_repeat', (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM admin2_codes)) FROM admin2_codes)
+UNION ALL SELECT 'geo_places', 'unknown_country',
+       (SELECT count(*) FROM geo_places WHERE country_code IS NULL OR country_code NOT IN (SELECT iso FROM iso))
+UNION ALL SELECT 'geo_places', 'null_population', (SELECT count(*) FROM geo_places WHERE population IS NULL)
+UNION ALL SELECT 'geo_places', 'exact_repeat', (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM geo_places)) FROM geo_places)
+UNION ALL SELECT 'postal_codes', 'missing_admin_code',
+       (SELECT count(*) FROM postal_codes WHERE country_code = 'US' AND (admin_code1 IS NULL OR admin_code2 IS NULL))
+UNION ALL SELECT 'postal_codes', 'non_numeric_code',
+       (SELECT count(*) FROM postal_codes WHERE country_code = 'US' AND NOT regexp_full_match(postal_code, {_DIGITS}))
+"""
+
+STATE_PLACE_ROLLUP_SQL = f"""{_PLACE_CTES}
+SELECT s.id AS state_id, s.state_code, s.country_code,
+  (SELECT count(*) FROM geo_places g WHERE g.country_code = s.country_code AND g.admin1_code = s.state_code) AS places,
+  (SELECT coalesce(sum(population), 0) FROM geo_places g WHERE g.country_code = s.country_code AND g.admin1_code = s.state_code) AS population,
+  (SELECT count(*) FROM postal_codes p WHERE p.country_code = s.country_code AND p.admin_code1 = s.state_code) AS postal_codes
+FROM states s"""
+
+COUNTY_PLACE_ROLLUP_SQL = f"""{_PLACE_CTES}, k AS (SELECT DISTINCT id, code FROM counties)
+SELECT k.id AS county_id, k.code,
+  (SELECT count(*) FROM geo_places g WHERE g.country_code = 'US' AND 'US.' || g.admin1_code || '.' || g.admin2_code = k.code) AS places,
+  (SELECT coalesce(sum(population), 0) FROM geo_places g WHERE g.country_code = 'US' AND 'US.' || g.admin1_code || '.' || g.admin2_code = k.code) AS population,
+  (SELECT count(*) FROM postal_codes p WHERE p.country_code = 'US' AND 'US.' || p.admin_code1 || '.' || p.admin_code2 = k.code) AS postal_codes
+FROM k"""
+
+CONTINENT_ROLLUP_SQL = f"""{_PLACE_CTES},
+grp AS (SELECT code AS continent_id FROM continent_codes UNION ALL SELECT NULL),
+per_country AS (
+  SELECT c.iso, CASE WHEN c.continent IN (SELECT code FROM continent_codes) THEN c.continent END AS continent_id,
+         c.population,
+         (SELECT count(*) FROM states s WHERE s.country_code = c.iso) AS states,
+         (SELECT count(*) FROM geo_places g WHERE g.country_code = c.iso) AS places
+  FROM country_info c)
+SELECT g.continent_id, count(p.iso) AS countries, coalesce(sum(p.population), 0) AS population,
+       coalesce(sum(p.states), 0) AS states, coalesce(sum(p.places), 0) AS places
+FROM grp g LEFT JOIN per_country p ON p.continent_id IS NOT DISTINCT FROM g.continent_id
+GROUP BY g.continent_id"""
+
+TOP_PLACES_PER_COUNTRY_SQL = """
+SELECT country_code, CAST(rank AS INTEGER) AS rank, geonameid, name, population FROM (
+  SELECT *, row_number() OVER (PARTITION BY country_code ORDER BY population DESC, geonameid) AS rank
+  FROM (SELECT DISTINCT * FROM geo_places WHERE country_code IS NOT NULL AND population IS NOT NULL))
+WHERE rank <= 10"""
+
+
+def _lv(level: str) -> str:
+    return f"nullif(regexp_extract(id, '{level}:([A-Za-z0-9_]*)', 1), '')"
+
+
+_DIVISIONS_CTE = (
+    "d AS (SELECT id AS ocd_id, "
+    + ", ".join(f"{_lv(lv)} AS {lv}" for lv in ("country", "state", "county", "place"))
+    + " FROM (SELECT DISTINCT id FROM division_ids))"
+)
+
+DIVISION_COUNTY_LINK_SQL = f"""{_PLACE_CTES}, {_DIVISIONS_CTE},
+k AS (SELECT id, fips, string_split(code, '.')[2] AS c_state,
+             replace(regexp_replace(lower(name), ' (county|parish)$', ''), ' ', '_') AS slug FROM counties)
+SELECT DISTINCT d.ocd_id, k.id AS county_id, k.fips
+FROM d LEFT JOIN k ON upper(d.state) = k.c_state AND d.county = k.slug
+WHERE d.country = 'us' AND d.state IS NOT NULL AND d.county IS NOT NULL AND d.place IS NULL"""
+
+DIVISION_PLACE_LINK_SQL = f"""WITH {_DIVISIONS_CTE},
+p AS (SELECT geonameid, population, admin1_code, replace(lower(asciiname), ' ', '_') AS slug
+      FROM geo_places WHERE country_code = 'US')
+SELECT DISTINCT d.ocd_id, p.geonameid, p.population
+FROM d LEFT JOIN p ON upper(d.state) = p.admin1_code AND d.place = p.slug
+WHERE d.country = 'us' AND d.state IS NOT NULL AND d.place IS NOT NULL"""
