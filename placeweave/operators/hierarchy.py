@@ -9,9 +9,10 @@ equi-join does.
 
 Parents are projected to their key and id before the join, so tables that
 all carry ``id``/``code``/``name`` never collide, and the join side stays as
-narrow as possible.  No strategy is forced: small parent tables fall under
-Spark's broadcast threshold, larger ones are shuffled and adaptive query
-execution re-plans on the measured sizes.
+narrow as possible.  A parent is broadcast only after a row count shows it
+is within ``max_broadcast_rows``; then the (possibly huge and skewed) child
+side is never shuffled.  A larger parent is joined by shuffle, and adaptive
+query execution re-plans on the measured sizes and splits skewed keys.
 """
 
 from __future__ import annotations
@@ -34,7 +35,20 @@ class ParentLevel:
     parent_id: str = "id"
 
 
-def link_parents(child: DataFrame, levels: list[ParentLevel]) -> DataFrame:
+# Largest parent (key, id) table sent whole to every task.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
+    when the table turns out to be large.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def link_parents(child: DataFrame, levels: list[ParentLevel], max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join ``child`` to each parent level in turn, adding one id column per level."""
     out = child
     for i, level in enumerate(levels):
@@ -42,6 +56,7 @@ def link_parents(child: DataFrame, levels: list[ParentLevel]) -> DataFrame:
         parent = level.parent.select(
             F.col(level.key).alias(pkey), F.col(level.parent_id).alias(level.id_alias)
         )
+        parent = bounded_broadcast(parent, max_broadcast_rows)
         out = out.withColumn(ckey, level.child_key)
         out = out.join(parent, F.col(ckey) == F.col(pkey), "inner" if level.required else "left")
         out = out.drop(ckey, pkey)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.codes import code_leaf, code_prefix, dotted_key
 from placeweave.functions.divisions import division_columns
-from placeweave.operators.topk import top_k_per_group_split
+from placeweave.operators.topk import top_k_per_group, top_k_per_group_split
 from placeweave.plans.geography import PLACE_CTES as _PLACE_CTES
 from placeweave.plans.geography import build_counties, build_countries, build_states
 from placeweave.sources.tables import read_table
@@ -179,13 +179,19 @@ def continent_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_places_per_country(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """The ``k`` most populous places of each country code, exact repeats collapsed."""
-    places = _t(spark, root, "geo_places").where(
-        F.col("country_code").isNotNull() & F.col("population").isNotNull()
-    ).distinct()
-    ranked = top_k_per_group_split(
-        places, ["country_code"], [F.col("population").desc(), F.col("geonameid").asc()], k, F.col("geonameid")
-    )
+    """The ``k`` most populous places of each country code, exact repeats collapsed.
+
+    Exact repeats tie on (population, geonameid), so a dense rank keeps at
+    most ``k`` distinct places per group together with their copies; only
+    those candidates are then made distinct and numbered.  The full table is
+    never shuffled for the repeat removal.
+    """
+    places = _t(spark, root, "geo_places").where(F.col("country_code").isNotNull() & F.col("population").isNotNull())
+    order = [F.col("population").desc(), F.col("geonameid").asc()]
+    candidates = top_k_per_group_split(
+        places, ["country_code"], order, k, F.col("geonameid"), rank_fn=F.dense_rank
+    ).drop("rank").distinct()
+    ranked = top_k_per_group(candidates, ["country_code"], order, k)
     return ranked.select("country_code", F.col("rank").cast("int").alias("rank"), "geonameid", "name", "population")
 
 
