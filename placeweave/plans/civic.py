@@ -155,9 +155,25 @@ def latest_usable(lines: DataFrame, value: str = "value") -> DataFrame:
     return best.select("ocd_id", "m.batch", "m.fetched_at", F.col(f"m.{value}").alias("value"))
 
 
+def compact_archive(lines: DataFrame, out: str) -> DataFrame:
+    """Write the latest usable response of each division as a new JSON-lines folder.
+
+    The chosen rows are saved to the reliable checkpoint folder first, so the
+    folder written and the rows returned are the same.  Fails if ``out``
+    exists.
+    """
+    from placeweave.sinks.files import sink_archive_batch
+
+    latest = latest_usable(lines).checkpoint(eager=True)
+    sink_archive_batch(latest, out)
+    return latest
+
+
 def latest_responses(spark: SparkSession, root: str) -> DataFrame:
-    """The archive compacted to the latest usable response per division."""
-    return latest_usable(_archive(spark, root))
+    """The archive compacted to the latest usable response per division, written as a new folder."""
+    from placeweave.session import scratch_path
+
+    return compact_archive(_archive(spark, root), scratch_path(spark, "compacted-archive"))
 
 
 def current_officials(spark: SparkSession, root: str) -> DataFrame:

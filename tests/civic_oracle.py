@@ -154,3 +154,101 @@ def officials(line):
             channel("Twitter"), channel("Facebook"), channel("YouTube"),
         ))
     return out
+
+
+def _load(line):
+    """The document as key/value pairs when the line is one JSON object, else None."""
+    if line is None or not line.strip().startswith("{"):
+        return None
+    try:
+        doc = json.loads(line, object_pairs_hook=_pairs_hook)
+    except ValueError:
+        return None
+    return doc if _obj(doc) else None
+
+
+def decoded(line):
+    doc = _load(line)
+    if doc is None:
+        return None
+    divisions = _get(doc, "divisions")
+    ids = [k for k, _ in divisions] if _obj(divisions) else []
+    offices, officials = _get(doc, "offices"), _get(doc, "officials")
+    return (tuple(ids), _count(offices), _count(officials), _text(_get(doc, "kind")))
+
+
+def _count(v):
+    return len(v) if isinstance(v, list) and not (_obj(v) and v) else None
+
+
+def division_entries(line):
+    doc = _load(line)
+    if doc is None:
+        return []
+    divisions = _get(doc, "divisions")
+    if not _obj(divisions):
+        return []
+    out = []
+    for pos, (key, d) in enumerate(divisions):
+        name = _text(_get(d, "name")) if _obj(d) and d else None
+        idx = _get(d, "officeIndices") if _obj(d) and d else None
+        out.append((key, name, pos, len(idx) if isinstance(idx, list) else 0))
+    return out
+
+
+def office_entries(line):
+    doc = _load(line)
+    if doc is None:
+        return []
+    offices = _get(doc, "offices")
+    if not isinstance(offices, list) or (_obj(offices) and offices):
+        return []
+    out = []
+    for i, o in enumerate(offices):
+        if o is None:
+            continue
+        ok = _obj(o) and o
+        levels = _get(o, "levels") if ok else None
+        idx = _get(o, "officialIndices") if ok else None
+        out.append((
+            i, _text(_get(o, "name")) if ok else None, _text(_get(o, "divisionId")) if ok else None,
+            tuple(_text(x) for x in levels) if isinstance(levels, list) else (),
+            len(idx) if isinstance(idx, list) else 0,
+        ))
+    return out
+
+
+def first_key(line):
+    return _get(json.loads(line, object_pairs_hook=_pairs_hook), "divisions")[0][0]
+
+
+def latest(rows):
+    """rows: (batch, fetched_at, value); the latest usable row per first division key."""
+    best = {}
+    for batch, fetched_at, value in rows:
+        if reason(value) is not None:
+            continue
+        key = first_key(value)
+        cand = (fetched_at, batch, value.encode())
+        if key not in best or cand > best[key]:
+            best[key] = cand
+    return {k: (v[1], v[0], v[2].decode()) for k, v in best.items()}
+
+
+def office_links(line):
+    if reason(line) is not None:
+        return []
+    doc = json.loads(line, object_pairs_hook=_pairs_hook)
+    ocd = _get(doc, "divisions")[0][0]
+    people = _get(doc, "officials")
+    out = []
+    for o in _get(doc, "offices"):
+        if o is None:
+            continue
+        seen = []
+        for p in _get(o, "officialIndices") or []:
+            if p is not None and 0 <= p < len(people) and p not in seen:
+                seen.append(p)
+        for p in seen:
+            out.append((ocd, _text(_get(o, "name")), _text(_get(o, "divisionId")), _text(_get(people[p], "name")), p))
+    return out
