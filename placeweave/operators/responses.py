@@ -209,3 +209,9 @@ def office_entries(lines: DataFrame, value: str = "value", keep: list[str] | Non
         F.coalesce(parsed["levels"], F.array().cast("array<string>")).alias("levels"),
         F.greatest(F.coalesce(F.size(parsed["officialIndices"]), F.lit(0)), F.lit(0)).alias("official_count"),
     )
+
+
+def encode_responses(docs: DataFrame, column: str = "doc", value: str = "value") -> DataFrame:
+    """Typed response rows as one-line JSON; null fields are left out and empty lists kept."""
+    keep = [c for c in docs.columns if c != column]
+    return docs.select(*keep, F.to_json(F.col(column)).alias(value))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from placeweave import schemas
 from placeweave.functions.codes import code_leaf, code_prefix, digits_to_int, dotted_key
+from placeweave.operators.filters import filter_code_prefix, filter_country, filter_required
 from placeweave.operators.hierarchy import ParentLevel, bounded_broadcast, link_parents
 from placeweave.operators.topk import top_by_population
 from placeweave.session import scratch_path
@@ -56,7 +57,7 @@ def build_states(admin1_codes: DataFrame, countries: DataFrame) -> DataFrame:
 
 def us_counties_input(admin2_codes: DataFrame, prefix: str = "US") -> DataFrame:
     """Second-level divisions whose dotted code is present and starts with ``prefix``."""
-    return admin2_codes.where(F.col("concatenated").isNotNull() & F.col("concatenated").startswith(prefix))
+    return filter_code_prefix(filter_required(admin2_codes, ["concatenated"]), "concatenated", prefix)
 
 
 def _county_links(admin2: DataFrame, countries: DataFrame, states: DataFrame) -> DataFrame:
@@ -90,9 +91,7 @@ def build_postals(
     postal_codes: DataFrame, countries: DataFrame, states: DataFrame, counties: DataFrame, country: str = "US"
 ) -> DataFrame:
     """Postal codes of one country that resolve to a country, a state and a county."""
-    rows = postal_codes.where(
-        (F.col("country_code") == country) & F.col("admin_code1").isNotNull() & F.col("admin_code2").isNotNull()
-    )
+    rows = filter_required(filter_country(postal_codes, "country_code", country), ["admin_code1", "admin_code2"])
     linked = link_parents(
         rows,
         [

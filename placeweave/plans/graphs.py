@@ -125,35 +125,34 @@ def entity_degrees(spark: SparkSession, root: str) -> DataFrame:
 def official_identity_clusters_of(lines: DataFrame) -> DataFrame:
     """Cluster officials that share a phone, an email (any case) or a social handle.
 
-    The graph is bipartite: official vertices carry their own id as label,
-    contact vertices carry none, so every component is labelled by its
-    smallest official id.  Returns ``official_id, cluster, size``.
+    Each contact shared by several officials is first contracted to a star
+    around its smallest official id: that keeps every component as it is,
+    halves the path lengths and leaves a graph of officials only.  The
+    (official, contact) pairs are decoded once and saved.  Returns
+    ``official_id, cluster, size`` with ``cluster`` the smallest official id
+    of the component.
     """
     docs = _docs(lines).withColumn("first_key", first_division_key(F.col("doc")))
     people = docs.select("first_key", F.explode("doc.officials").alias("p")).select(
         official_id(F.col("first_key"), F.col("p.name"), F.col("p.party")).alias("official"), "p"
     ).where(F.col("official").isNotNull())
-    phones = people.select("official", F.explode("p.phones").alias("c")).select(
-        "official", F.concat(F.lit("phone:"), "c").alias("contact")
+    contacts = F.concat(
+        F.transform(F.coalesce("p.phones", F.array().cast("array<string>")), lambda c: F.concat(F.lit("phone:"), c)),
+        F.transform(F.coalesce("p.emails", F.array().cast("array<string>")), lambda c: F.concat(F.lit("email:"), F.lower(c))),
+        F.transform(
+            F.coalesce("p.channels", F.array().cast("array<struct<type:string,id:string>>")),
+            lambda c: F.concat(F.lit("channel:"), F.lower(c["type"]), F.lit("|"), c["id"]),
+        ),
     )
-    emails = people.select("official", F.explode("p.emails").alias("c")).select(
-        "official", F.concat(F.lit("email:"), F.lower("c")).alias("contact")
-    )
-    channels = people.select("official", F.explode("p.channels").alias("c")).select(
-        "official", F.concat(F.lit("channel:"), F.lower("c.type"), F.lit("|"), F.col("c.id")).alias("contact")
-    )
-    links = phones.unionByName(emails).unionByName(channels).where(F.col("contact").isNotNull()).distinct()
-    official_vertices = people.select(F.col("official").alias("id")).distinct().withColumn("label", F.col("id"))
-    contact_vertices = links.select(F.col("contact").alias("id")).distinct().withColumn("label", F.lit(None).cast("string"))
-    labels = connected_components(
-        official_vertices.unionByName(contact_vertices),
-        links.select(F.col("official").alias("src"), F.col("contact").alias("dst")),
-    )
-    officials = labels.join(official_vertices.select("id"), "id", "left_semi").select(
-        F.col("id").alias("official_id"), F.col("label").alias("cluster")
-    )
-    sizes = officials.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    return officials.join(sizes, "cluster").select("official_id", "cluster", "size")
+    pairs = people.select("official", F.explode_outer(contacts).alias("contact")).distinct().checkpoint(eager=True)
+    links = pairs.where(F.col("contact").isNotNull())
+    hubs = links.groupBy("contact").agg(F.min("official").alias("hub"))
+    stars = links.join(hubs, "contact").select(F.col("official").alias("src"), F.col("hub").alias("dst"))
+    officials = pairs.select(F.col("official").alias("id")).distinct().withColumn("label", F.col("id"))
+    labels = connected_components(officials, stars.where(F.col("src") != F.col("dst")))
+    clusters = labels.select(F.col("id").alias("official_id"), F.col("label").alias("cluster"))
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return clusters.join(sizes, "cluster").select("official_id", "cluster", "size")
 
 
 def official_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -326,17 +325,20 @@ def export_rdf_triples(nodes: DataFrame, edges: DataFrame, base: str) -> DataFra
         return F.concat(F.lit("<" + base), c, F.lit(">"))
 
     subject = iri(form_encode(F.col("node_id")))
-    typed = nodes.select(F.concat(subject, F.lit(" a "), iri(form_encode(F.col("type"))), F.lit(" .")).alias("value"))
-    named = nodes.where(F.col("name").isNotNull()).select(
-        F.concat(subject, F.lit(" "), iri(F.lit("name")), F.lit(" "), turtle_literal(F.col("name")), F.lit(" .")).alias("value")
+    typed = F.concat(subject, F.lit(" a "), iri(form_encode(F.col("type"))), F.lit(" ."))
+    named = F.when(
+        F.col("name").isNotNull(),
+        F.concat(subject, F.lit(" "), iri(F.lit("name")), F.lit(" "), turtle_literal(F.col("name")), F.lit(" .")),
     )
+    # Both node triples come from one pass over the nodes.
+    node_lines = nodes.select(F.explode(F.array(typed, named)).alias("value")).where(F.col("value").isNotNull())
     linked = edges.select(
         F.concat(
             iri(form_encode(F.col("src"))), F.lit(" "), iri(form_encode(F.col("type"))), F.lit(" "),
             iri(form_encode(F.col("dst"))), F.lit(" ."),
         ).alias("value")
     )
-    return typed.unionByName(named).unionByName(linked)
+    return node_lines.unionByName(linked)
 
 
 DEFAULT_RDF_BASE = "https://example.org/placeweave/"

@@ -252,3 +252,24 @@ def office_links(line):
         for p in seen:
             out.append((ocd, _text(_get(o, "name")), _text(_get(o, "divisionId")), _text(_get(people[p], "name")), p))
     return out
+
+
+def official_contacts(line):
+    """(official id, [contacts]) of every official of a usable line."""
+    if reason(line) is not None:
+        return []
+    doc = json.loads(line, object_pairs_hook=_pairs_hook)
+    key = _get(doc, "divisions")[0][0]
+    out = []
+    for p in _get(doc, "officials"):
+        name = _text(_get(p, "name"))
+        if name is None:
+            continue
+        oid = f"official:{key}|{name}|{_text(_get(p, 'party')) or ''}"
+        contacts = [f"phone:{_text(x)}" for x in (_get(p, "phones") or []) if x is not None]
+        contacts += [f"email:{_text(x).lower()}" for x in (_get(p, "emails") or []) if x is not None]
+        for c in _get(p, "channels") or []:
+            if c is not None and _get(c, "type") is not None and _get(c, "id") is not None:
+                contacts.append(f"channel:{_text(_get(c, 'type')).lower()}|{_text(_get(c, 'id'))}")
+        out.append((oid, contacts))
+    return out

@@ -57,3 +57,34 @@ def test_office_links_follow_every_index(spark, data_root, folder):
     values = [r["value"] for r in lines.collect()]
     got = _sorted(tuple(r) for r in office_official_links(lines).collect())
     assert got == _sorted(e for v in values for e in civic_oracle.office_links(v))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_identity_clusters_match_union_find(spark, data_root, folder):
+    from placeweave.plans.graphs import official_identity_clusters_of
+
+    lines = _lines(spark, data_root, folder).select("value")
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    officials = set()
+    for v in (r["value"] for r in lines.collect()):
+        for oid, contacts in civic_oracle.official_contacts(v):
+            officials.add(oid)
+            find(oid)
+            for c in contacts:
+                a, b = find(oid), find(c)
+                if a != b:
+                    parent[a] = b
+    members = {}
+    for o in officials:
+        members.setdefault(find(o), []).append(o)
+    expected = {o: (min(m), len(m)) for m in members.values() for o in m}
+    got = {r["official_id"]: (r["cluster"], r["size"]) for r in official_identity_clusters_of(lines).collect()}
+    assert got == expected
