@@ -420,11 +420,20 @@ _PLACE_EDGE_SQL = " UNION ALL ".join(
 )
 
 
-def _place_sql(select: str) -> str:
+def _place_sql(select: str, recursive: str = "") -> str:
     from placeweave.plans.geography import ALL_PLACE_CTES
 
-    return f"{ALL_PLACE_CTES}, nodes AS ({_PLACE_NODE_SQL}), edges AS ({_PLACE_EDGE_SQL}) {select}"
+    ctes = f"{ALL_PLACE_CTES}, nodes AS ({_PLACE_NODE_SQL}), edges AS ({_PLACE_EDGE_SQL})"
+    if recursive:
+        ctes = ctes.replace("WITH ", "WITH RECURSIVE ", 1) + f", {recursive}"
+    return f"{ctes} {select}"
 
 
 PLACE_GRAPH_NODES_SQL = _place_sql("SELECT node_id, type, min(name) AS name FROM nodes GROUP BY node_id, type")
 PLACE_GRAPH_EDGES_SQL = _place_sql("SELECT DISTINCT src, dst, type FROM edges")
+PLACE_ANCESTORS_SQL = _place_sql(
+    "SELECT node_id, ancestor_id, CAST(min(depth) AS INTEGER) AS depth FROM walk WHERE node_id <> ancestor_id "
+    "GROUP BY node_id, ancestor_id",
+    recursive="walk(node_id, ancestor_id, depth) AS (SELECT src, dst, 1 FROM edges UNION "
+    "SELECT w.node_id, e.dst, w.depth + 1 FROM walk w JOIN edges e ON e.src = w.ancestor_id WHERE w.depth < 50)",
+)
