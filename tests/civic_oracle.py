@@ -273,3 +273,47 @@ def official_contacts(line):
                 contacts.append(f"channel:{_text(_get(c, 'type')).lower()}|{_text(_get(c, 'id'))}")
         out.append((oid, contacts))
     return out
+
+
+def civic_graph(values):
+    """(entities {id: (type, min name)}, edges set) of the given usable lines."""
+    names, types, edges = {}, {}, set()
+
+    def add(eid, etype, name):
+        if eid is None:
+            return
+        types[eid] = etype
+        if name is not None and (eid not in names or names[eid] is None or name.encode() < names[eid].encode()):
+            names[eid] = name
+        names.setdefault(eid, None)
+
+    for v in values:
+        if reason(v) is not None:
+            continue
+        doc = json.loads(v, object_pairs_hook=_pairs_hook)
+        divisions, offices, people = _get(doc, "divisions"), _get(doc, "offices"), _get(doc, "officials")
+        key = divisions[0][0]
+
+        def oid(p):
+            name = _text(_get(p, "name"))
+            return None if name is None else f"official:{key}|{name}|{_text(_get(p, 'party')) or ''}"
+
+        for k, d in divisions:
+            add(f"division:{k}", "division", _text(_get(d, "name")) if d else None)
+        for p in people:
+            add(oid(p), "official", _text(_get(p, "name")))
+        for o in offices:
+            if o is None:
+                continue
+            div, name = _text(_get(o, "divisionId")), _text(_get(o, "name"))
+            office = None if div is None or name is None else f"office:{div}|{name}"
+            add(office, "office", name)
+            if office is None:
+                continue
+            if div is not None:
+                edges.add((f"division:{div}", office, "has_office"))
+            for p in _get(o, "officialIndices") or []:
+                if p is not None and 0 <= p < len(people) and oid(people[p]) is not None:
+                    edges.add((office, oid(people[p]), "held_by"))
+    edges = {e for e in edges if e[0] in types and e[1] in types}
+    return {k: (types[k], names[k]) for k in types}, edges

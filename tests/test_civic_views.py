@@ -88,3 +88,16 @@ def test_identity_clusters_match_union_find(spark, data_root, folder):
     expected = {o: (min(m), len(m)) for m in members.values() for o in m}
     got = {r["official_id"]: (r["cluster"], r["size"]) for r in official_identity_clusters_of(lines).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_civic_entities_and_relationships(spark, data_root, folder):
+    from placeweave.plans.graphs import civic_graph
+
+    lines = _lines(spark, data_root, folder)
+    latest = latest_usable(lines).select("value")
+    values = [r["value"] for r in latest.collect()]
+    expected_entities, expected_edges = civic_oracle.civic_graph(values)
+    entities, edges = civic_graph(latest)
+    assert {r["id"]: (r["type"], r["name"]) for r in entities.collect()} == expected_entities
+    assert {tuple(r) for r in edges.collect()} == expected_edges
