@@ -347,3 +347,52 @@ p AS (SELECT geonameid, population, admin1_code, replace(lower(asciiname), ' ',
 SELECT DISTINCT d.ocd_id, p.geonameid, p.population
 FROM d LEFT JOIN p ON upper(d.state) = p.admin1_code AND d.place = p.slug
 WHERE d.country = 'us' AND d.state IS NOT NULL AND d.place IS NOT NULL"""
+
+
+# ---------------------------------------------------------------- id list and postal code checks
+
+
+def postal_code_places(spark: SparkSession, root: str) -> DataFrame:
+    """Postal codes that name more than one place, per country.
+
+    A postal code shared by several places cannot act as a place key; this
+    lists each such code with its number of distinct place names and rows.
+    """
+    pc = _t(spark, root, "postal_codes")
+    agg = pc.groupBy("country_code", "postal_code").agg(
+        F.count_distinct("place_name").alias("places"), F.count(F.lit(1)).alias("rows")
+    )
+    return agg.where(F.col("places") >= 2)
+
+
+def id_defects(c):
+    """Defects of a division id that keep it from matching an archived key, by name."""
+    return {
+        "outer_blanks": c != F.trim(c),
+        "no_prefix": ~F.trim(c).startswith("ocd-division/"),
+        "upper_case": c != F.lower(c),
+        "odd_characters": F.regexp_replace(F.trim(c), "[a-z0-9_:/.-]", "").rlike("."),
+        "extra_level": c.rlike("/[a-z_]+_district:"),
+        "no_country": ~c.contains("country:"),
+    }
+
+
+def division_id_defects(spark: SparkSession, root: str) -> DataFrame:
+    """Every wanted division id row with each form defect it has, one row per defect."""
+    ids = _t(spark, root, "division_ids").select("id")
+    flags = F.array(*[F.when(cond, F.lit(name)) for name, cond in id_defects(F.col("id")).items()])
+    return ids.select(F.col("id").alias("ocd_id"), F.explode(F.filter(flags, lambda x: x.isNotNull())).alias("defect"))
+
+
+POSTAL_CODE_PLACES_SQL = """
+SELECT country_code, postal_code, count(DISTINCT place_name) AS places, count(*) AS rows
+FROM postal_codes GROUP BY country_code, postal_code HAVING count(DISTINCT place_name) >= 2"""
+
+DIVISION_ID_DEFECTS_SQL = """
+SELECT id AS ocd_id, defect FROM (
+  SELECT id, 'outer_blanks' AS defect FROM division_ids WHERE id <> trim(id)
+  UNION ALL SELECT id, 'no_prefix' FROM division_ids WHERE NOT starts_with(trim(id), 'ocd-division/')
+  UNION ALL SELECT id, 'upper_case' FROM division_ids WHERE id <> lower(id)
+  UNION ALL SELECT id, 'odd_characters' FROM division_ids WHERE length(regexp_replace(trim(id), '[a-z0-9_:/.-]', '', 'g')) > 0
+  UNION ALL SELECT id, 'extra_level' FROM division_ids WHERE regexp_matches(id, '/[a-z_]+_district:')
+  UNION ALL SELECT id, 'no_country' FROM division_ids WHERE NOT contains(id, 'country:'))"""

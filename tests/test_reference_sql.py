@@ -26,6 +26,8 @@ CASES = [
     (graphs.place_graph_nodes, graphs.PLACE_GRAPH_NODES_SQL),
     (graphs.place_graph_edges, graphs.PLACE_GRAPH_EDGES_SQL),
     (graphs.place_ancestors, graphs.PLACE_ANCESTORS_SQL),
+    (reports.postal_code_places, reports.POSTAL_CODE_PLACES_SQL),
+    (reports.division_id_defects, reports.DIVISION_ID_DEFECTS_SQL),
 ]
 
 
