@@ -1,0 +1,35 @@
+"""Distinct counts per group that stay accurate for small and large groups alike.
+
+A HyperLogLog++ sketch per group is one pass with a tiny shuffle and is
+accurate for large groups, but a single register collision in a group of a
+few dozen values already moves its estimate by several percent.  So the
+groups whose estimate is below ``exact_below`` are counted exactly, with a
+two-phase distinct over their rows only; the large groups keep the sketch.
+Null group keys form their own group, as in ``groupBy``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from placeweave.operators.hierarchy import bounded_broadcast
+
+
+def distinct_count_by_group(
+    df: DataFrame, group: str, value: Column, rsd: float = 0.005, exact_below: int = 10_000, name: str = "distinct"
+) -> DataFrame:
+    """``group, <name>`` with the number of distinct ``value`` per group, as a double."""
+    rows = df.select(F.col(group).alias("__g"), value.alias("__v"))
+    sketch = rows.groupBy("__g").agg(F.approx_count_distinct("__v", rsd).alias("__approx"))
+    small = bounded_broadcast(sketch.where(F.col("__approx") < exact_below).select(F.col("__g").alias("__s")))
+    exact = (
+        rows.join(small, rows["__g"].eqNullSafe(small["__s"]), "left_semi")
+        .distinct()
+        .groupBy(F.col("__g").alias("__e"))
+        .agg(F.count(F.lit(1)).alias("__exact"))
+    )
+    joined = sketch.join(exact, sketch["__g"].eqNullSafe(exact["__e"]), "left")
+    return joined.select(
+        F.col("__g").alias(group), F.coalesce(F.col("__exact"), F.col("__approx")).cast("double").alias(name)
+    )

@@ -410,10 +410,10 @@ def response_reencode(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_officials_by_state(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct (name, party) officials per state over the whole archive."""
+    from placeweave.operators.sketches import distinct_count_by_group
+
     o = build_officials(_archive(spark, root).select("value"))
-    return o.groupBy("state").agg(
-        F.approx_count_distinct(F.struct("name", "party"), rsd).cast("double").alias("distinct_officials")
-    )
+    return distinct_count_by_group(o, "state", F.struct("name", "party"), rsd, name="distinct_officials")
 
 
 def approx_hot_divisions(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:

@@ -244,10 +244,10 @@ def division_place_link(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_places_by_country(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct places per country code, from a HyperLogLog++ sketch per group."""
-    return _t(spark, root, "geo_places").groupBy("country_code").agg(
-        F.approx_count_distinct("geonameid", rsd).cast("double").alias("places")
-    )
+    """Approximate distinct places per country code: a sketch for large groups, exact for small ones."""
+    from placeweave.operators.sketches import distinct_count_by_group
+
+    return distinct_count_by_group(_t(spark, root, "geo_places"), "country_code", F.col("geonameid"), rsd, name="places")
 
 
 def approx_population_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
