@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placeweave.functions.contacts import list_to_text
 from placeweave.functions.divisions import division_columns, division_level
 from placeweave.functions.text import request_url
 from placeweave.operators.officials import build_officials, explode_officials, flatten_officials, offices_holding

@@ -2,7 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from placeweave.functions.records import export_json_records, export_urlencoded_records
+from placeweave.functions.records import export_urlencoded_records
 from placeweave.plans.civic import compact_json_lines, reencode_responses
 from placeweave.plans.records import ingest_address_records, ingest_place_records, json_records_export, urlencoded_export
 from placeweave.sources.tables import read_table
