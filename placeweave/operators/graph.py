@@ -2,8 +2,8 @@
 
 Each round is a few joins and aggregations; the rounds run until nothing
 changes, which the driver learns from one small count per round.  The state
-carried between rounds is checkpointed to the reliable checkpoint folder, so
-the lineage stays short and a lost executor costs at most one round.
+carried between rounds is saved as a table in the shared checkpoint folder,
+so the lineage stays short and a lost executor costs at most one round.
 
 Hot vertices (one vertex touching a third of all edges) meet a single-row
 label on the other side of each join, which adaptive execution splits as a
@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeweave.session import save_table
+
 
 def _save(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return save_table(df, "graph-round")
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

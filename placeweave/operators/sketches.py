@@ -2,10 +2,12 @@
 
 A HyperLogLog++ sketch per group is one pass with a tiny shuffle and is
 accurate for large groups, but a single register collision in a group of a
-few dozen values already moves its estimate by several percent.  So the
-groups whose estimate is below ``exact_below`` are counted exactly, with a
-two-phase distinct over their rows only; the large groups keep the sketch.
-Null group keys form their own group, as in ``groupBy``.
+few dozen values already moves its estimate by several percent.  So a cheap
+sketch first sorts groups into small and large (a group near the line may
+land on either side, which costs nothing); small groups are counted exactly
+with a two-phase distinct over their rows only, and large groups get an
+accurate sketch over their rows only.  Null group keys form their own
+group, as in ``groupBy``.
 """
 
 from __future__ import annotations
@@ -21,15 +23,13 @@ def distinct_count_by_group(
 ) -> DataFrame:
     """``group, <name>`` with the number of distinct ``value`` per group, as a double."""
     rows = df.select(F.col(group).alias("__g"), value.alias("__v"))
-    sketch = rows.groupBy("__g").agg(F.approx_count_distinct("__v", rsd).alias("__approx"))
-    small = bounded_broadcast(sketch.where(F.col("__approx") < exact_below).select(F.col("__g").alias("__s")))
-    exact = (
-        rows.join(small, rows["__g"].eqNullSafe(small["__s"]), "left_semi")
-        .distinct()
-        .groupBy(F.col("__g").alias("__e"))
-        .agg(F.count(F.lit(1)).alias("__exact"))
-    )
-    joined = sketch.join(exact, sketch["__g"].eqNullSafe(exact["__e"]), "left")
-    return joined.select(
-        F.col("__g").alias(group), F.coalesce(F.col("__exact"), F.col("__approx")).cast("double").alias(name)
-    )
+    rough = rows.groupBy("__g").agg(F.approx_count_distinct("__v", 0.05).alias("__rough"))
+    small = bounded_broadcast(rough.where(F.col("__rough") < exact_below).select(F.col("__g").alias("__k")))
+    large = bounded_broadcast(rough.where(F.col("__rough") >= exact_below).select(F.col("__g").alias("__k")))
+
+    def rows_of(keys: DataFrame) -> DataFrame:
+        return rows.join(keys, rows["__g"].eqNullSafe(keys["__k"]), "left_semi")
+
+    exact = rows_of(small).distinct().groupBy("__g").agg(F.count(F.lit(1)).cast("double").alias("__n"))
+    fine = rows_of(large).groupBy("__g").agg(F.approx_count_distinct("__v", rsd).cast("double").alias("__n"))
+    return exact.unionByName(fine).select(F.col("__g").alias(group), F.col("__n").alias(name))

@@ -157,13 +157,14 @@ def latest_usable(lines: DataFrame, value: str = "value") -> DataFrame:
 def compact_archive(lines: DataFrame, out: str) -> DataFrame:
     """Write the latest usable response of each division as a new JSON-lines folder.
 
-    The chosen rows are saved to the reliable checkpoint folder first, so the
+    The chosen rows are saved to the shared checkpoint folder first, so the
     folder written and the rows returned are the same.  Fails if ``out``
     exists.
     """
+    from placeweave.session import save_table
     from placeweave.sinks.files import sink_archive_batch
 
-    latest = latest_usable(lines).checkpoint(eager=True)
+    latest = save_table(latest_usable(lines), "latest")
     sink_archive_batch(latest, out)
     return latest
 

@@ -22,7 +22,7 @@ from placeweave.operators.graph import bfs_hops, connected_components, shortest_
 from placeweave.operators.responses import classify_lines, first_division_key
 from placeweave.plans.civic import latest_usable
 from placeweave.plans.geography import build_place_tables
-from placeweave.session import scratch_path
+from placeweave.session import save_table, scratch_path
 from placeweave.sources.tables import read_gazetteer, read_table
 
 CIVIC_NODE_TYPES = ["division", "office", "official"]
@@ -144,7 +144,7 @@ def official_identity_clusters_of(lines: DataFrame) -> DataFrame:
             lambda c: F.concat(F.lit("channel:"), F.lower(c["type"]), F.lit("|"), c["id"]),
         ),
     )
-    pairs = people.select("official", F.explode_outer(contacts).alias("contact")).distinct().checkpoint(eager=True)
+    pairs = save_table(people.select("official", F.explode_outer(contacts).alias("contact")).distinct(), "contacts")
     links = pairs.where(F.col("contact").isNotNull())
     hubs = links.groupBy("contact").agg(F.min("official").alias("hub"))
     stars = links.join(hubs, "contact").select(F.col("official").alias("src"), F.col("hub").alias("dst"))

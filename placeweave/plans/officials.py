@@ -19,7 +19,7 @@ from placeweave import schemas
 from placeweave.functions.records import parse_urlencoded_args
 from placeweave.operators.officials import explode_officials, official_columns
 from placeweave.operators.responses import classify_lines
-from placeweave.session import scratch_path
+from placeweave.session import save_table, scratch_path
 from placeweave.sinks.files import path_exists, sink_csv_overwrite, sink_json_lines
 from placeweave.sources.files import scan_json_lines
 from placeweave.sources.tables import read_table
@@ -91,9 +91,9 @@ def run_officials_transform(
         csv_rows = sink_csv_overwrite(officials, csv_out, files=files)
         json_rows = sink_json_lines(officials, json_out, files=files)
         counts = obs.get
-        # Rejects are saved to the reliable checkpoint folder before the
+        # Rejects are saved to the shared checkpoint folder before the
         # persisted outcome is released, so they outlive this run's cache.
-        rejects = outcome.where(F.col("reason").isNotNull()).select(*keep, "reason").checkpoint(eager=True)
+        rejects = save_table(outcome.where(F.col("reason").isNotNull()).select(*keep, "reason"), "rejects")
     finally:
         outcome.unpersist()
     return OfficialsRun(csv_rows, json_rows, int(counts["lines"]), int(counts["usable"]), rejects)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -49,3 +49,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint root for job outputs."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def save_table(df: DataFrame, name: str = "saved") -> DataFrame:
+    """Write ``df`` as a parquet table under the checkpoint root and read it back.
+
+    The plan runs exactly once (an eager ``checkpoint()`` would run it a
+    second time to write its files), the lineage ends at the table, and the
+    table lives in the shared folder, so losing an executor loses nothing.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
