@@ -80,3 +80,48 @@ def test_fetch_pauses_after_each_call_per_task(spark):
     start = time.time()
     fetch(requests, RecordedReplies(replies, "division"), F.col("ocd_id"), delay=0.5, partitions=1)
     assert time.time() - start >= 1.5
+
+
+class _LoggingClient:
+    """A made-up service that answers 200 to everything and logs each call to a file."""
+
+    def __init__(self, log):
+        self.log = log
+
+    def open(self):
+        return self
+
+    def call(self, row):
+        with open(self.log, "a") as fh:
+            fh.write(row["ocd_id"] + "\n")
+        return 200, '{"divisions": {}}', None
+
+    def close(self):
+        pass
+
+
+class _LoggingTransport:
+    def __init__(self, log):
+        self.log = log
+
+    def attach(self, requests, key):
+        return requests
+
+    def client_factory(self):
+        return _LoggingClient(self.log)
+
+
+def test_each_request_is_called_once_however_often_the_result_is_used(spark, tmp_folder):
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    log = f"{tmp_folder}/calls.log"
+    requests = spark.createDataFrame([(f"id{i}",) for i in range(20)], "ocd_id string")
+    got = fetch(requests, _LoggingTransport(log), F.col("ocd_id"), delay=0)
+    assert got.count() == 20
+    assert got.where("status = 200").count() == 20
+    got.collect()
+    with open(log) as fh:
+        assert sorted(fh.read().split()) == sorted(f"id{i}" for i in range(20))
