@@ -238,7 +238,7 @@ def official_channels(spark: SparkSession, root: str) -> DataFrame:
         F.col("official.name").alias("official"),
         F.col("pos").cast("int").alias("position"),
         F.explode(F.col("official.channels")).alias("ch"),
-    ).where(F.col("ch").isNotNull())
+    )
     return ch.select(
         "ocd_id", "official", "position",
         F.col("ch.type").alias("type"), F.lower("ch.type").alias("type_lower"), F.col("ch.id").alias("handle"),

@@ -280,7 +280,8 @@ def export_property_graph(
 
     Folders are ``<root>/nodes/type=<t>`` and ``<root>/edges/type=<t>``, each
     with a header.  Rows per type are counted during the writes.  Returns
-    ``(kind, type, rows)`` for every requested type.
+    ``(kind, type, rows)`` for every folder written, that is every requested
+    type with at least one row.
     """
     from pyspark.sql import Observation
 
@@ -294,7 +295,7 @@ def export_property_graph(
             f"{root}/{kind}s"
         )
         got = obs.get
-        out.extend((kind, t, int(got[t])) for t in types)
+        out.extend((kind, t, int(got[t])) for t in types if int(got[t]) > 0)
     return spark.createDataFrame(out, "kind string, type string, rows bigint")
 
 

@@ -317,3 +317,38 @@ def civic_graph(values):
                     edges.add((office, oid(people[p]), "held_by"))
     edges = {e for e in edges if e[0] in types and e[1] in types}
     return {k: (types[k], names[k]) for k in types}, edges
+
+
+def official_changes(rows):
+    """rows: (batch, fetched_at, value); added/removed (name, office) pairs between consecutive fetches."""
+    fetches = {}
+    for batch, fetched_at, value in set(rows):
+        if reason(value) is None:
+            fetches.setdefault(first_key(value), []).append((fetched_at, batch, value.encode(), value))
+    out = []
+    for key, items in fetches.items():
+        items.sort(key=lambda t: t[:3])
+        sets = [{(o[7], o[6]) for o in officials(v)} for *_, v in items]
+        for i in range(1, len(items)):
+            for name, office in sets[i] - sets[i - 1]:
+                out.append((key, items[i][0], name, office, "added"))
+            for name, office in sets[i - 1] - sets[i]:
+                out.append((key, items[i][0], name, office, "removed"))
+    return out
+
+
+def canonical(line):
+    """Sorted-key compact JSON of a line, or None when it is not valid JSON or repeats a key."""
+    def no_repeats(pairs):
+        keys = [k for k, _ in pairs]
+        if len(keys) != len(set(keys)):
+            raise ValueError("repeated key")
+        return dict(pairs)
+
+    if line is None or not line.strip():
+        return None
+    try:
+        doc = json.loads(line, object_pairs_hook=no_repeats)
+    except ValueError:
+        return None
+    return json.dumps(doc, sort_keys=True, separators=(",", ":"), ensure_ascii=False)

@@ -99,3 +99,24 @@ def test_civic_entities_and_relationships(spark, data_root, folder):
     entities, edges = civic_graph(latest)
     assert {r["id"]: (r["type"], r["name"]) for r in entities.collect()} == expected_entities
     assert {tuple(r) for r in edges.collect()} == expected_edges
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_official_changes_between_consecutive_fetches(spark, data_root, folder):
+    from placeweave.plans.civic import official_changes_of
+
+    lines = _lines(spark, data_root, folder)
+    rows = [(r["batch"], r["fetched_at"], r["value"]) for r in lines.collect()]
+    expected = _sorted(civic_oracle.official_changes(rows))
+    got = _sorted(tuple(r) for r in official_changes_of(lines).collect())
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_compact_json_is_canonical(spark, data_root, folder):
+    from placeweave.plans.civic import compact_json_lines
+
+    lines = _lines(spark, data_root, folder).select("value")
+    got = _sorted((r["value"],) for r in compact_json_lines(lines).collect())
+    expected = _sorted((civic_oracle.canonical(r["value"]),) for r in lines.collect())
+    assert got == expected

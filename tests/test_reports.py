@@ -88,7 +88,8 @@ def test_property_graph_and_rdf_exports_are_whole(spark, sf0001, tmp_folder):
     written = graphs.export_property_graph(nodes, edges, tmp_folder, types, kinds)
     counts = {(r["kind"], r["type"]): r["rows"] for r in written.collect()}
     node_counts = {r["type"]: r["count"] for r in nodes.groupBy("type").count().collect()}
-    assert all(counts[("node", t)] == node_counts.get(t, 0) for t in types)
+    assert all(counts.get(("node", t), 0) == node_counts.get(t, 0) for t in types)
+    assert all(rows > 0 for rows in counts.values())
     back_nodes = spark.read.option("header", "true").csv(f"{tmp_folder}/nodes")
     back_edges = spark.read.option("header", "true").csv(f"{tmp_folder}/edges")
     assert back_nodes.count() == nodes.count() and back_edges.count() == edges.count()
