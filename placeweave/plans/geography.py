@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave import schemas
-from placeweave.functions.codes import code_leaf, code_prefix, digits_to_int, dotted_key
+from placeweave.functions.codes import code_leaf, digits_to_int, dotted_key
 from placeweave.operators.filters import filter_code_prefix, filter_country, filter_required
-from placeweave.operators.hierarchy import ParentLevel, bounded_broadcast, link_parents
+from placeweave.operators.hierarchy import ParentLevel, bounded_broadcast, join_prefix_parent, link_parents
 from placeweave.operators.topk import top_by_population
 from placeweave.session import scratch_path
 from placeweave.sinks.files import path_exists, write_csv_counted
@@ -44,7 +44,7 @@ def build_countries(country_info: DataFrame) -> DataFrame:
 def build_states(admin1_codes: DataFrame, countries: DataFrame) -> DataFrame:
     """First-level divisions joined to the country named by the code's first two characters."""
     c = bounded_broadcast(countries.select(F.col("code").alias("country_code"), F.col("id").alias("country_id")))
-    joined = admin1_codes.join(c, code_prefix("code", 2) == F.col("country_code"), "inner")
+    joined = join_prefix_parent(admin1_codes, "code", c, "country_code")
     return joined.select(
         F.col("geonameid").alias("id"),
         F.col("code"),
