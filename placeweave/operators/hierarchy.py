@@ -17,6 +17,7 @@ query execution re-plans on the measured sizes and splits skewed keys.
 
 from __future__ import annotations
 
+import weakref
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+# Size decisions already made for a parent DataFrame object, so a parent
+# shared by several children is counted once.
+_SMALL_PARENTS: "weakref.WeakKeyDictionary[DataFrame, tuple[int, bool]]" = weakref.WeakKeyDictionary()
+
+
+def _is_small(parent: DataFrame, max_rows: int) -> bool:
+    known = _SMALL_PARENTS.get(parent)
+    if known is not None and known[0] == max_rows:
+        return known[1]
+    small = parent.limit(max_rows + 1).count() <= max_rows
+    _SMALL_PARENTS[parent] = (max_rows, small)
+    return small
+
+
 def link_parents(child: DataFrame, levels: list[ParentLevel], max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join ``child`` to each parent level in turn, adding one id column per level."""
     out = child
@@ -56,7 +71,8 @@ def link_parents(child: DataFrame, levels: list[ParentLevel], max_broadcast_rows
         parent = level.parent.select(
             F.col(level.key).alias(pkey), F.col(level.parent_id).alias(level.id_alias)
         )
-        parent = bounded_broadcast(parent, max_broadcast_rows)
+        if _is_small(level.parent, max_broadcast_rows):
+            parent = F.broadcast(parent)
         out = out.withColumn(ckey, level.child_key)
         out = out.join(parent, F.col(ckey) == F.col(pkey), "inner" if level.required else "left")
         out = out.drop(ckey, pkey)
