@@ -1,7 +1,8 @@
 """Iterative graph algorithms over edge DataFrames.
 
 Each round is a few joins and aggregations; the rounds run until nothing
-changes, which the driver learns from one small count per round.  The state
+changes, which the driver learns from a count observed while the round's
+result is written, so a round is a single job.  The state
 carried between rounds is saved as a table in the shared checkpoint folder,
 so the lineage stays short and a lost executor costs at most one round.
 
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.session import save_table
+from placeweave.session import save_table, save_table_observed
 
 
 def _save(df: DataFrame) -> DataFrame:
@@ -56,10 +57,11 @@ def connected_components(
         jumped = stepped.join(held, stepped["label"] == held["via"], "left").select(
             "id", F.least("label", "jump").alias("label"), "before"
         )
-        jumped = _save(jumped)
-        changed = jumped.where(~F.col("label").eqNullSafe(F.col("before"))).limit(1).count()
+        jumped, seen = save_table_observed(
+            jumped, "graph-round", changed=F.count_if(~F.col("label").eqNullSafe(F.col("before")))
+        )
         labels = jumped.select("id", "label")
-        if changed == 0:
+        if seen["changed"] == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
@@ -77,8 +79,11 @@ def bfs_hops(edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFra
     frontier = dist
     for hop in range(1, max_rounds + 1):
         reached = frontier.join(e, frontier["id"] == e["src"]).select(F.col("dst").alias("id")).distinct()
-        new = _save(reached.join(dist, "id", "left_anti").select("id", F.lit(hop).alias("hops")))
-        if new.limit(1).count() == 0:
+        new, seen = save_table_observed(
+            reached.join(dist, "id", "left_anti").select("id", F.lit(hop).alias("hops")), "graph-round",
+            rows=F.count(F.lit(1)),
+        )
+        if seen["rows"] == 0:
             return dist
         dist = _save(dist.unionByName(new))
         frontier = new
@@ -108,8 +113,11 @@ def shortest_ancestors(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
             "node_id", F.col("parent").alias("ancestor_id")
         )
         ext = ext.where(F.col("node_id") != F.col("ancestor_id")).distinct()
-        new = _save(ext.join(paths, ["node_id", "ancestor_id"], "left_anti").withColumn("depth", F.lit(depth)))
-        if new.limit(1).count() == 0:
+        new, seen = save_table_observed(
+            ext.join(paths, ["node_id", "ancestor_id"], "left_anti").withColumn("depth", F.lit(depth)), "graph-round",
+            rows=F.count(F.lit(1)),
+        )
+        if seen["rows"] == 0:
             return paths
         paths = _save(paths.unionByName(new))
         frontier = new

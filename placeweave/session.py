@@ -61,3 +61,17 @@ def save_table(df: DataFrame, name: str = "saved") -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def save_table_observed(df: DataFrame, name: str, **metrics) -> tuple[DataFrame, dict]:
+    """:func:`save_table`, also returning aggregate ``metrics`` gathered during the write.
+
+    ``metrics`` maps names to aggregate columns (such as ``F.count_if(...)``);
+    they are computed by the same job that writes the table.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation()
+    observed = df.observe(obs, *[col.alias(key) for key, col in metrics.items()])
+    saved = save_table(observed, name)
+    return saved, obs.get
