@@ -437,11 +437,13 @@ def official_changes_of(lines: DataFrame, value: str = "value") -> DataFrame:
     """Officials added or removed between consecutive usable fetches of each division.
 
     Fetches of one division are ordered by ``fetched_at``, then batch, then
-    value; exact repeats collapse.  The repeats are removed on a shuffle by
-    ``(ocd_id, fetched_at, batch)``, which the value-order rank reuses, so
-    bodies cross the network once.  Only narrow keys are then numbered per
-    division, and each fetch's set of ``(name, office)`` pairs is compared with
-    the previous fetch's set by anti joins rather than by pairing rows.
+    value; exact repeats collapse.  A division may hold a large share of all
+    fetches, so its fetches are never ranked in one task: each fetch finds
+    its predecessor within its hour (a window per division and hour), and the
+    first fetch of an hour takes the last fetch of the division's previous
+    non-empty hour (a window over one narrow row per division and hour).
+    Each fetch's set of ``(name, office)`` pairs is then compared with its
+    predecessor's set by anti joins, never by pairing rows.
     """
     classified = classify_lines(lines, value, keep=["batch", "fetched_at", value])
     keyed = classified.select(
@@ -450,28 +452,33 @@ def official_changes_of(lines: DataFrame, value: str = "value") -> DataFrame:
     )
     fetches = keyed.repartition("ocd_id", "fetched_at", "batch").distinct()
     tie = Window.partitionBy("ocd_id", "fetched_at", "batch").orderBy(value)
-    fetches = fetches.withColumn("vrank", F.dense_rank().over(tie))
-    keys = ["ocd_id", "fetched_at", "batch", "vrank"]
-    order = Window.partitionBy("ocd_id").orderBy("fetched_at", "batch", "vrank")
-    numbered = fetches.select(*keys).withColumn("seq", F.row_number().over(order))
-    people = build_officials(fetches, value, keep=keys).select(*keys, "name", "office")
-    sets = people.join(numbered, keys).select("ocd_id", "seq", "name", "office").distinct()
-    previous = sets.withColumn("seq", F.col("seq") + 1)
+    fetches = fetches.withColumn("vrank", F.dense_rank().over(tie)).withColumn("hour", F.date_trunc("hour", "fetched_at"))
+    key = F.struct("fetched_at", "batch", "vrank")
+    narrow = fetches.select("ocd_id", "hour", key.alias("k"))
+    in_hour = Window.partitionBy("ocd_id", "hour").orderBy("k")
+    with_prev = narrow.withColumn("prev", F.lag("k").over(in_hour))
+    last_of_hour = narrow.groupBy("ocd_id", "hour").agg(F.max("k").alias("last"))
+    by_hour = Window.partitionBy("ocd_id").orderBy("hour")
+    hour_prev = last_of_hour.select("ocd_id", "hour", F.lag("last").over(by_hour).alias("hour_prev"))
+    links = with_prev.join(hour_prev, ["ocd_id", "hour"]).select(
+        "ocd_id", "k", F.coalesce("prev", "hour_prev").alias("prev")
+    ).where(F.col("prev").isNotNull())
+
+    people = build_officials(fetches.withColumn("k", key), value, keep=["ocd_id", "k"]).select("ocd_id", "k", "name", "office")
+    sets = people.distinct()
+    current = sets.join(links.select("ocd_id", "k"), ["ocd_id", "k"], "left_semi")
+    previous = sets.withColumnRenamed("k", "prev").join(links, ["ocd_id", "prev"]).select("ocd_id", "k", "name", "office")
 
     def same(a: DataFrame, b: DataFrame):
         return (
-            (a["ocd_id"] == b["ocd_id"]) & (a["seq"] == b["seq"])
+            (a["ocd_id"] == b["ocd_id"]) & (a["k"] == b["k"])
             & a["name"].eqNullSafe(b["name"]) & a["office"].eqNullSafe(b["office"])
         )
 
-    added = sets.where(F.col("seq") >= 2).alias("s").join(previous.alias("p"), same(sets.alias("s"), previous.alias("p")), "left_anti")
-    added = added.withColumn("change", F.lit("added"))
-    current = numbered.select("ocd_id", "seq", "fetched_at")
-    removed = previous.join(current.select("ocd_id", "seq"), ["ocd_id", "seq"], "left_semi")
-    removed = removed.alias("p").join(sets.alias("s"), same(removed.alias("p"), sets.alias("s")), "left_anti")
-    removed = removed.withColumn("change", F.lit("removed"))
-    changes = added.unionByName(removed)
-    return changes.join(current, ["ocd_id", "seq"]).select("ocd_id", "fetched_at", "name", "office", "change")
+    added = current.alias("c").join(previous.alias("p"), same(current.alias("c"), previous.alias("p")), "left_anti")
+    removed = previous.alias("p").join(current.alias("c"), same(previous.alias("p"), current.alias("c")), "left_anti")
+    changes = added.withColumn("change", F.lit("added")).unionByName(removed.withColumn("change", F.lit("removed")))
+    return changes.select("ocd_id", F.col("k.fetched_at").alias("fetched_at"), "name", "office", "change")
 
 
 def official_changes(spark: SparkSession, root: str) -> DataFrame:
