@@ -125,3 +125,11 @@ def test_each_request_is_called_once_however_often_the_result_is_used(spark, tmp
     got.collect()
     with open(log) as fh:
         assert sorted(fh.read().split()) == sorted(f"id{i}" for i in range(20))
+
+
+def test_a_recorded_reply_without_status_is_a_failure(spark):
+    # Made-up reply for the test: a 200 for "a" and a reply with no status for "b".
+    replies = spark.createDataFrame([("a", "division", 200, "{}", 1), ("b", "division", None, None, 1)], API_REPLIES)
+    requests = spark.createDataFrame([("a",), ("b",)], "ocd_id string")
+    got = fetch(requests, RecordedReplies(replies, "division"), F.col("ocd_id"), delay=0, partitions=1)
+    assert sorted((r["ocd_id"], r["status"]) for r in got.collect()) == [("a", 200), ("b", None)]
