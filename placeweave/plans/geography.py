@@ -241,13 +241,14 @@ def export_release(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     """Publish each place table as the folder ``<table>.csv`` under ``root``.
 
     Works on any Hadoop-compatible file system.  Rows are counted while they
-    are written, so the manifest needs no second pass over the data.
+    are written, so the manifest needs no second pass over the data.  Each
+    release goes to a new root; an existing table folder is an error.
     Returns the manifest ``(table, file, rows)``.
     """
     root = root.rstrip("/")
     manifest = []
     for name in schemas.PLACE_TABLE_ORDER:
-        rows = write_csv_counted(tables[name], f"{root}/{RELEASE_FILES[name]}", files=files, mode="overwrite")
+        rows = write_csv_counted(tables[name], f"{root}/{RELEASE_FILES[name]}", files=files, mode="errorifexists")
         manifest.append((name, RELEASE_FILES[name], rows))
     return spark.createDataFrame(manifest, "table string, file string, rows bigint")
 

@@ -20,7 +20,7 @@ from placeweave.functions.records import parse_urlencoded_args
 from placeweave.operators.officials import explode_officials, official_columns
 from placeweave.operators.responses import classify_lines
 from placeweave.session import save_table, scratch_path
-from placeweave.sinks.files import path_exists, sink_csv_overwrite, sink_json_lines
+from placeweave.sinks.files import path_exists, sink_csv, sink_json_lines
 from placeweave.sources.files import scan_json_lines
 from placeweave.sources.tables import read_table
 
@@ -78,17 +78,23 @@ def officials_outcome(lines: DataFrame, value: str = "value", keep: list[str] |
 def run_officials_transform(
     lines: DataFrame, csv_out: str, json_out: str, files: int | None = None, value: str = "value"
 ) -> OfficialsRun:
-    """Write the officials of ``lines`` to ``csv_out`` and ``json_out``, replacing both.
+    """Write the officials of ``lines`` to new folders ``csv_out`` and ``json_out``.
 
-    Contact lists are text in both outputs.  Returns the row counts and the
-    unusable lines with their reason.
+    Contact lists are text in both outputs.  An existing output folder is an
+    error, checked before anything is written: the job never deletes a path
+    it was given.  Returns the row counts and the unusable lines with their
+    reason.
     """
+    spark = lines.sparkSession
+    taken = [p for p in (csv_out, json_out) if path_exists(spark, p)]
+    if taken:
+        raise FileExistsError(f"output already exists: {taken}")
     keep = [c for c in lines.columns if c in ("batch", "fetched_at")]
     outcome, obs = officials_outcome(lines, value, keep=keep)
     outcome = outcome.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         officials = outcome.where(F.col("pos").isNotNull()).select(*schemas.OFFICIALS_COLUMNS)
-        csv_rows = sink_csv_overwrite(officials, csv_out, files=files)
+        csv_rows = sink_csv(officials, csv_out, files=files)
         json_rows = sink_json_lines(officials, json_out, files=files)
         counts = obs.get
         # Rejects are saved to the shared checkpoint folder before the
@@ -125,8 +131,9 @@ def run_officials_entry(spark: SparkSession, args: str | dict[str, str]) -> Data
     """The officials job from caller arguments, as a dict or URL-encoded ``key=value`` text.
 
     Keys: ``repinfoResponsesJsonlPath`` (a file, folder or glob of batch
-    folders), ``officialsCsvOutputPath`` and ``officialsJsonlOutputPath``.
-    A missing archive location is an error and nothing is written.  Returns
+    folders), ``officialsCsvOutputPath`` and ``officialsJsonlOutputPath``
+    (both new folders).  A missing archive location is an error and nothing
+    is written.  Returns
     one row per output: ``(output, rows)``.
     """
     params = parse_urlencoded_args(args) if isinstance(args, str) else dict(args)

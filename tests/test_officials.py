@@ -100,9 +100,10 @@ def test_job_writes_both_outputs_and_counts(spark, sf0001, tmp_folder):
     assert csv.columns == schemas.OFFICIALS_COLUMNS and csv.count() == expected
     js = spark.read.schema(schemas.OFFICIALS).json(f"{tmp_folder}/json")
     assert dict(js.dtypes)["phones"] == "string" and js.count() == expected
-    # A second run replaces the outputs.
-    again = run_officials_transform(lines, f"{tmp_folder}/csv", f"{tmp_folder}/json")
-    assert spark.read.option("header", "true").csv(f"{tmp_folder}/csv").count() == again.csv_rows
+    # A second run into the same folders deletes nothing; it refuses to start.
+    with pytest.raises(FileExistsError):
+        run_officials_transform(lines, f"{tmp_folder}/csv", f"{tmp_folder}/json2")
+    assert spark.read.option("header", "true").csv(f"{tmp_folder}/csv").count() == expected
 
 
 def test_entry_takes_urlencoded_arguments_and_refuses_missing_archive(spark, sf0001, tmp_folder):
