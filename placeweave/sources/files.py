@@ -85,3 +85,30 @@ def scan_optional_archive(spark: SparkSession, path: str | None) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], LINES)
         raise
+
+
+def read_gazetteer_files(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+    """The six raw gazetteer files as published, bound to the declared table schemas.
+
+    ``paths`` maps ``continent_codes`` (comma-separated with a header),
+    ``country_info`` (tab-separated with a header), ``admin1_codes``,
+    ``admin2_codes`` and ``geo_places`` (headerless tab-separated) and
+    ``postal_codes`` (tab-separated, first line skipped) to their files.
+    Header files are bound by position, since their column names contain
+    spaces, hyphens and parentheses.
+    """
+    from placeweave import schemas
+    from placeweave.sources.tables import conform_schema
+
+    def by_position(df: DataFrame, schema: StructType) -> DataFrame:
+        names = schema.fieldNames()
+        return conform_schema(df.toDF(*names[: len(df.columns)]), schema)
+
+    return {
+        "continent_codes": by_position(scan_csv_inferred(spark, paths["continent_codes"]), schemas.CONTINENT_CODES),
+        "country_info": by_position(scan_tsv_inferred(spark, paths["country_info"]), schemas.COUNTRY_INFO),
+        "admin1_codes": scan_tsv_declared(spark, paths["admin1_codes"], schemas.ADMIN1_CODES),
+        "admin2_codes": scan_tsv_declared(spark, paths["admin2_codes"], schemas.ADMIN2_CODES),
+        "geo_places": scan_tsv_declared(spark, paths["geo_places"], schemas.GEO_PLACES),
+        "postal_codes": scan_tsv_skip_header(spark, paths["postal_codes"], schemas.POSTAL_CODES),
+    }

@@ -135,3 +135,32 @@ def test_short_and_long_rows_are_padded_and_cut(spark, tmp_folder):
         fh.write("NA\n" "EU\tEurope\textra\n")
     got = sorted(tuple(r) for r in scan_tsv_declared(spark, path, schemas.ddl("code string, name string")).collect())
     assert got == [("EU", "Europe"), ("NA", None)]
+
+
+def test_whole_job_from_raw_published_files(spark, sf0001, tmp_folder):
+    from pyspark.sql import functions as F
+
+    from placeweave.sources.files import read_gazetteer_files
+    from placeweave.sources.tables import read_gazetteer
+
+    raw = read_gazetteer(spark, sf0001)
+    paths = {}
+
+    def as_text(df, sep):
+        return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
+
+    # Publish each table the way the gazetteer files come: two with a header, the rest without.
+    for name, df in raw.items():
+        path = f"{tmp_folder}/raw/{name}"
+        sep = "," if name == "continent_codes" else "\t"
+        header = {"continent_codes": "Code,Name", "country_info": "\t".join(c.upper() for c in df.columns),
+                  "postal_codes": "\t".join(df.columns)}.get(name)
+        lines = df.select(as_text(df, sep).alias("value"))
+        if header is not None:
+            lines = spark.createDataFrame([(header,)], "value string").unionByName(lines).coalesce(1)
+        lines.write.text(path)
+        paths[name] = path
+    files = read_gazetteer_files(spark, paths)
+    from_files = {r["table"]: r["rows"] for r in g.run_geography_transform(spark, files, f"{tmp_folder}/a").collect()}
+    from_tables = {r["table"]: r["rows"] for r in g.run_geography_transform(spark, raw, f"{tmp_folder}/b").collect()}
+    assert from_files == from_tables
