@@ -53,3 +53,25 @@ def test_extract_from_files(spark, sf0001, tmp_folder):
     wanted = read_table(spark, sf0001, "division_ids").count()
     assert run.requests.count() == wanted  # nothing archived yet: every row is requested
     assert spark.read.text(f"{tmp_folder}/archive/*").count() == run.written
+
+
+def test_empty_object_gives_no_ids_and_unknown_fields_are_accepted(spark):
+    from placeweave.operators.responses import archived_division_ids, classify_lines
+
+    lines = spark.createDataFrame(
+        [("{}",), ('{"divisions": {"ocd-division/country:us": {"name": "U"}}, "offices": [], "officials": [], "etag": "x"}',)],
+        "value string",
+    )
+    assert [r["id"] for r in archived_division_ids(lines).collect()] == ["ocd-division/country:us"]
+    assert [r["reason"] for r in classify_lines(lines).collect()] == ["no_divisions", None]
+
+
+def test_csv_round_trip_trims_outer_blanks_and_nulls_empty_text(spark, tmp_folder):
+    from placeweave.sinks.files import sink_csv
+
+    # Made-up values for the test: a comma, a quote, outer blanks and an empty string.
+    df = spark.createDataFrame([(1, "a, b"), (2, 'say "hi"'), (3, "  padded  "), (4, "")], "id int, text string")
+    sink_csv(df, f"{tmp_folder}/t")
+    back = spark.read.option("header", "true").schema("id int, text string").csv(f"{tmp_folder}/t")
+    got = dict((r["id"], r["text"]) for r in back.collect())
+    assert got == {1: "a, b", 2: 'say "hi"', 3: "padded", 4: None}
