@@ -328,7 +328,9 @@ def wasted_refetches(spark: SparkSession, root: str) -> DataFrame:
 def batch_start(batch: Column) -> Column:
     """The UTC start time in a batch name ``extract-YYYYMMDDTHHMM``, else null."""
     stamp = F.regexp_extract(batch, r"^extract-([0-9]{8}T[0-9]{4})$", 1)
-    return F.when(stamp != "", F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmm")))
+    # The zone designator pins the time to UTC whatever the session time zone is.
+    utc = F.concat(stamp, F.lit("Z"))
+    return F.when(stamp != "", F.try_to_timestamp(utc, F.lit("yyyyMMdd'T'HHmmX")))
 
 
 def late_fetch_rows(spark: SparkSession, root: str) -> DataFrame:
