@@ -396,3 +396,31 @@ SELECT id AS ocd_id, defect FROM (
   UNION ALL SELECT id, 'odd_characters' FROM division_ids WHERE length(regexp_replace(trim(id), '[a-z0-9_:/.-]', '', 'g')) > 0
   UNION ALL SELECT id, 'extra_level' FROM division_ids WHERE regexp_matches(id, '/[a-z_]+_district:')
   UNION ALL SELECT id, 'no_country' FROM division_ids WHERE NOT contains(id, 'country:'))"""
+
+
+def unlinked_places(spark: SparkSession, root: str) -> DataFrame:
+    """Places that can never enter the cities table, with why.
+
+    ``no_country`` when the country code matches no country, ``no_state``
+    when country code and first-level code match no state.  Repeated rows
+    are listed as often as they occur.
+    """
+    countries = build_countries(_t(spark, root, "country_info"))
+    states = build_states(_t(spark, root, "admin1_codes"), countries)
+    places = _t(spark, root, "geo_places").select("geonameid", "country_code", "admin1_code")
+    iso = countries.select(F.col("code").alias("__iso"), F.lit(True).alias("__has_country")).distinct()
+    codes = states.select(F.col("code").alias("__code"), F.lit(True).alias("__has_state")).distinct()
+    marked = places.join(iso, F.col("country_code") == F.col("__iso"), "left").join(
+        codes, dotted_key("country_code", "admin1_code") == F.col("__code"), "left"
+    )
+    reason = F.when(F.col("__has_country").isNull(), "no_country").when(F.col("__has_state").isNull(), "no_state")
+    return marked.select("geonameid", "country_code", "admin1_code", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+UNLINKED_PLACES_SQL = f"""{_PLACE_CTES}
+SELECT g.geonameid, g.country_code, g.admin1_code,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM countries c WHERE c.code = g.country_code) THEN 'no_country'
+            ELSE 'no_state' END AS reason
+FROM geo_places g
+WHERE NOT EXISTS (SELECT 1 FROM countries c WHERE c.code = g.country_code)
+   OR NOT EXISTS (SELECT 1 FROM states s WHERE s.code = g.country_code || '.' || g.admin1_code)"""

@@ -28,6 +28,7 @@ CASES = [
     (graphs.place_ancestors, graphs.PLACE_ANCESTORS_SQL),
     (reports.postal_code_places, reports.POSTAL_CODE_PLACES_SQL),
     (reports.division_id_defects, reports.DIVISION_ID_DEFECTS_SQL),
+    (reports.unlinked_places, reports.UNLINKED_PLACES_SQL),
 ]
 
 
