@@ -1,7 +1,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from placeweave.operators.officials import build_officials
 from placeweave.operators.responses import archived_division_ids
