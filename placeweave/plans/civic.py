@@ -23,6 +23,7 @@ from placeweave.operators.responses import (
     first_division_key,
     office_entries,
     probe_json,
+    usable_with_first_key,
 )
 from placeweave.operators.topk import first_n_by
 from placeweave.sources.tables import read_table
@@ -143,13 +144,7 @@ def latest_usable(lines: DataFrame, value: str = "value") -> DataFrame:
     aggregated on the map side, so a hot division costs one row per
     partition in the shuffle, not one per line.
     """
-    classified = classify_lines(lines, value, keep=["batch", "fetched_at", value])
-    keyed = classified.select(
-        "batch",
-        "fetched_at",
-        value,
-        F.explode(F.when(F.col("reason").isNull(), F.array(first_division_key(F.col("doc"))))).alias("ocd_id"),
-    )
+    keyed = usable_with_first_key(lines.select("batch", "fetched_at", value), value)
     best = keyed.groupBy("ocd_id").agg(F.max(F.struct("fetched_at", "batch", value)).alias("m"))
     return best.select("ocd_id", "m.batch", "m.fetched_at", F.col(f"m.{value}").alias("value"))
 
@@ -447,11 +442,7 @@ def official_changes_of(lines: DataFrame, value: str = "value") -> DataFrame:
     Each fetch's set of ``(name, office)`` pairs is then compared with its
     predecessor's set by anti joins, never by pairing rows.
     """
-    classified = classify_lines(lines, value, keep=["batch", "fetched_at", value])
-    keyed = classified.select(
-        "batch", "fetched_at", value,
-        F.explode(F.when(F.col("reason").isNull(), F.array(first_division_key(F.col("doc"))))).alias("ocd_id"),
-    )
+    keyed = usable_with_first_key(lines.select("batch", "fetched_at", value), value)
     fetches = keyed.repartition("ocd_id", "fetched_at", "batch").distinct()
     tie = Window.partitionBy("ocd_id", "fetched_at", "batch").orderBy(value)
     fetches = fetches.withColumn("vrank", F.dense_rank().over(tie)).withColumn("hour", F.date_trunc("hour", "fetched_at"))
