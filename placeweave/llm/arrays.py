@@ -7,6 +7,7 @@ Python loop runs over characters, words or rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,6 +52,21 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text, bounds - bounds[0]
 
 
+def parts(batch: pa.RecordBatch, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of a batch with about ``most`` bytes of ``text`` each; a longer row stands alone."""
+    for low, high in row_groups(column_bytes(batch["text"])[1], most):
+        yield batch.slice(low, high - low)
+
+
+def row_groups(bounds: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Borders of consecutive rows with about ``most`` bytes together; a longer row stands alone."""
+    low = 0
+    while low < len(bounds) - 1:
+        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + most, side="right")) - 1)
+        yield low, high
+        low = high
+
+
 @dataclass
 class Words:
     """The words of a batch in order: byte borders, hash, and the row each belongs to.
@@ -164,3 +180,8 @@ def distinct_per_row(values: np.ndarray, row: np.ndarray, rows: int) -> tuple[np
 def as_signed(values: np.ndarray) -> pa.Array:
     """Unsigned 64-bit hashes as a bigint column with the same bits."""
     return pa.array(values.view(np.int64))
+
+
+def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A list column whose rows are the values between consecutive bounds."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))

@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from placeweave.llm.arrays import column_bytes, span_hashes, words
+from placeweave.llm.arrays import column_bytes, row_groups, span_hashes, words
 from placeweave.sources.tables import read_table
 
 #: Texts with more tokens than this do not fit into one training sequence.
@@ -63,7 +63,7 @@ class PieceCounter:
         """Bytes and tokens of every text of a column; null counts as empty."""
         text, bounds = column_bytes(column)
         tokens = np.zeros(len(column), dtype=np.int64)
-        for low, high in _row_groups(bounds, SPLIT_BYTES):
+        for low, high in row_groups(bounds, SPLIT_BYTES):
             part = text[bounds[low] : bounds[high]]
             found = words(part, bounds[low : high + 1] - bounds[low])
             cut = _word_ends(part, found.start, found.end)
@@ -122,15 +122,6 @@ def _word_ends(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return np.where(_LETTER_OR_DIGIT[text[cut - 1]], cut, end) if len(cut) else cut
 
 
-def _row_groups(bounds: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
-    """Consecutive rows of about ``most`` bytes; a longer row stands alone."""
-    low = 0
-    while low < len(bounds) - 1:
-        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + most, side="right")) - 1)
-        yield low, high
-        low = high
-
-
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` of every row of ``docs``.
 
