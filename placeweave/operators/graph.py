@@ -30,27 +30,29 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return both.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))).distinct()
 
 
-def connected_components(
-    vertices: DataFrame, edges: DataFrame, max_rounds: int = 100
-) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest label in its connected component.
 
     ``vertices`` has ``id`` and ``label``; vertices with a null label (such as
     contact vertices of a bipartite graph) take labels from their neighbours
     but never offer one of their own.  ``edges`` has ``src`` and ``dst`` and
-    is treated as undirected.  Each round takes the smallest label among the
-    neighbours and then jumps to the label of that label's vertex, so long
-    paths collapse in a logarithmic number of rounds.  Returns ``id, label``.
+    is treated as undirected.  Each round offers every vertex the smallest
+    label among its neighbours, and offers the same label to the vertex that
+    its own label names, so whole trees of labels move at once.  Then each
+    vertex takes the label of the vertex that its label names.  Paths in any
+    order of labels collapse in a logarithmic number of rounds.  Returns
+    ``id, label``.
     """
     e = _save(undirected(edges))
     labels = _save(vertices.select("id", "label"))
-    for _ in range(max_rounds):
+    while True:
         offered = e.join(labels.where(F.col("label").isNotNull()), e["src"] == labels["id"]).select(
             F.col("dst").alias("id"), F.col("label").alias("offer")
         )
-        best = offered.groupBy("id").agg(F.min("offer").alias("offer"))
-        stepped = labels.join(best, "id", "left").select(
-            "id", F.least("label", "offer").alias("label"), F.col("label").alias("before")
+        stepped = labels.join(offered.groupBy("id").agg(F.min("offer").alias("offer")), "id", "left")
+        passed = stepped.where(F.col("offer") < F.col("label")).groupBy(F.col("label").alias("id"))
+        stepped = stepped.join(passed.agg(F.min("offer").alias("passed")), "id", "left").select(
+            "id", F.least("label", "offer", "passed").alias("label"), F.col("label").alias("before")
         )
         # Pointer jumping: adopt the label currently held by the vertex named by our label.
         held = labels.select(F.col("id").alias("via"), F.col("label").alias("jump"))
@@ -62,10 +64,7 @@ def connected_components(
         )
         labels = jumped.select("id", "label")
         if seen["changed"] == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels
+            return labels
 
 
 def bfs_hops(edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:
