@@ -29,7 +29,8 @@ from placeweave.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Matches whose encoding a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+
 _NONE = 1 << 60
 
 
@@ -43,7 +44,7 @@ class Vocabulary:
         self.merged: dict[tuple[int, int], int] = {}
         self.left: dict[int, int] = {}
         self.right: dict[int, int] = {}
-        self._apart: dict[tuple[int, int], bool] = {}
+        self.apart = _Apart(self)
         for token, rank in sorted(ranks.items(), key=lambda x: x[1]):
             if len(token) > 1 and len(halves := self._merge(token, rank)) == 2:
                 self.left[rank], self.right[rank] = halves
@@ -67,33 +68,32 @@ class Vocabulary:
             parts[at : at + 2] = [best]
         return parts
 
-    def stay_apart(self, first: int, second: int) -> bool:
-        """Whether BPE encodes the joined bytes of two tokens as just these two."""
-        pair = first, second
-        known = self._apart.get(pair)
-        if known is None:
-            if len(self._apart) > REMEMBERED:
-                self._apart.clear()
-            known = self._apart[pair] = self._look_apart(first, second)
-        return known
-
-    def _look_apart(self, first: int, second: int) -> bool:
-        """:meth:`stay_apart`, worked out.
-
-        Undo the merges of both, latest first, and look whether the parts that
-        touch would have merged with each other before that.
-        """
-        limit = _NONE
-        merged, left, right = self.merged, self.left, self.right
+
+class _Apart(dict):
+    """Whether BPE encodes the joined bytes of two tokens as just these two, by pair."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self.vocabulary = vocabulary
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        """Undo the merges of both tokens, latest first, and look whether the
+        parts that touch would have merged with each other before that."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        merged, left, right = self.vocabulary.merged, self.vocabulary.left, self.vocabulary.right
+        (first, second), limit, apart = pair, _NONE, False
         while merged.get((first, second), _NONE) >= limit:
             # Of equal tokens the left one was merged first.
             if (first > second and first in right) or second not in left:
                 if first not in right:
-                    return True
+                    apart = True
+                    break
                 limit, first = first, right[first]
             else:
                 limit, second = second + 1, left[second]
-        return False
+        self[pair] = apart
+        return apart
 
 
 class PrefixEncoding:
@@ -109,19 +109,23 @@ class PrefixEncoding:
     def append(self, more: bytes) -> None:
         """Add bytes at the end."""
         self.data += more
-        while len(self.last) < len(self.data):
-            self.last.append(self._last_token(len(self.last) + 1))
+        self._extend(len(self.data))
+
+    def _extend(self, size: int) -> None:
+        """Find the last token of each further prefix of up to ``size`` bytes.
 
-    def _last_token(self, end: int) -> int:
-        """The token that ends the prefix of ``end`` bytes, from those of all shorter prefixes."""
+        Only one token fits, so the short ones, which are likelier, are tried first.
+        """
         data, last, voc = self.data, self.last, self.vocabulary
-        for begin in range(max(0, end - voc.longest), end):
-            token = voc.ranks.get(data[begin:end])
-            if token is not None and (
-                voc.stay_apart(last[begin - 1], token) if begin else end == 1 or token in voc.left
-            ):
-                return token
-        raise ValueError(f"no token can end the prefix of {end} bytes")
+        rank, apart, longest = voc.ranks.get, voc.apart, voc.longest
+        for end in range(len(last) + 1, size + 1):
+            for begin in range(end - 1, max(0, end - longest) - 1, -1):
+                token = rank(data[begin:end])
+                if token is not None and (apart[last[begin - 1], token] if begin else end == 1 or token in voc.left):
+                    last.append(token)
+                    break
+            else:
+                raise ValueError(f"no token can end the prefix of {end} bytes")
 
     def replace(self, begin: int, end: int, new: bytes) -> None:
         """Put ``new`` in place of the bytes from ``begin`` to ``end``.
@@ -135,10 +139,9 @@ class PrefixEncoding:
         del self.last[begin:]
         same = 0
         while len(self.last) < len(self.data) and same < self.vocabulary.longest:
-            token = self._last_token(len(self.last) + 1)
-            self.last.append(token)
+            self._extend(len(self.last) + 1)
             old = len(self.last) - 1 - begin - len(new)
-            same = same + 1 if old >= 0 and before[old] == token else 0
+            same = same + 1 if old >= 0 and before[old] == self.last[-1] else 0
         self.last += before[len(self.last) - begin - len(new) :] if len(self.last) < len(self.data) else []
 
     def ids(self) -> list[int]:
