@@ -19,10 +19,12 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from placeweave.llm.arrays import as_lists, parts
 from placeweave.sources.tables import read_table
 
 #: The split pattern that belongs to the rank files.
@@ -238,10 +240,11 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(rank_file)
         for batch in batches:
-            ids = [[*map(int, codec.encode(text.as_py() or "").split())] for text in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"]
-            )
+            for part in parts(batch):
+                ids = [codec.encode(text.as_py() or "") for text in part["text"]]
+                bounds = np.cumsum([0, *(x.count(" ") + 1 if x else 0 for x in ids)])
+                every = np.fromstring(" ".join(filter(None, ids)), dtype=np.int32, sep=" ")
+                yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), as_lists(every, bounds)], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 

@@ -83,7 +83,7 @@ def _winners(digests: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of every group of equal texts."""
     dropped = exact_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(save_table(dropped, "dropped-copies"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(save_table(dropped, "dropped-copies").hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
 def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
