@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.llm.arrays import as_signed, column_bytes, distinct_per_row, mix, parts, words
+from placeweave.llm.hash_filter import hash_filter, passes
 from placeweave.session import save_table
 from placeweave.sources.tables import read_table
 
@@ -35,8 +36,6 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 CONTEXT_CHARS = 60
 #: A word discloses an entity from this many different surroundings, and this share of its documents, on.
 LEAST_CONTEXTS, LEAST_DISCLOSURE = 3, 0.5
-#: Bits of the filter that most words of the corpus stop at; a power of two.
-FILTER_BITS = 1 << 26
 
 _SEPARATORS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
@@ -88,6 +87,14 @@ def _spans(rows: list[list[tuple[int, int, int]]]) -> pa.Array:
     return pa.array([[dict(zip(("start", "kind", "end"), s)) for s in row] for row in rows], pa.list_(kind))
 
 
+def _surroundings(text: str, start: int, end: int) -> str:
+    """The whole words within ``CONTEXT_CHARS`` before and after a span."""
+    low, high = max(0, start - CONTEXT_CHARS), end + CONTEXT_CHARS
+    before = text[low:start].partition(" ")[2] if low else text[:start]
+    after = text[end:high].rpartition(" ")[0] if high < len(text) else text[end:]
+    return f"{before} {after}"
+
+
 def _find_entities(docs: DataFrame) -> DataFrame:
     """``row, doc_id, spans`` and the hashed surroundings ``entity, place, term`` of every text."""
 
@@ -98,10 +105,7 @@ def _find_entities(docs: DataFrame) -> DataFrame:
                 spans = [entity_spans(t) for t in texts]
                 owner = [k for k, row in enumerate(spans) for _ in row]
                 entities = [f"{kind}:{texts[k][a:b]}" for k, row in enumerate(spans) for a, kind, b in row]
-                around = [
-                    f"{texts[k][max(0, a - CONTEXT_CHARS) : a].partition(' ')[2]} {texts[k][b : b + CONTEXT_CHARS].rpartition(' ')[0]}"
-                    for k, row in enumerate(spans) for a, _, b in row
-                ]
+                around = [_surroundings(texts[k], a, b) for k, row in enumerate(spans) for a, _, b in row]
                 near = words(*column_bytes(pa.array(around, pa.string())), separators=_SEPARATORS)
                 total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(near.hash))))
                 place = total[near.first[1:]] - total[near.first[:-1]]
@@ -124,16 +128,6 @@ def _find_entities(docs: DataFrame) -> DataFrame:
     )
 
 
-def term_filter(terms: DataFrame) -> np.ndarray:
-    """One bit for the hash of every ``term``, packed into at most ``FILTER_BITS / 64`` numbers."""
-    place = F.pmod("term", F.lit(FILTER_BITS))
-    packed = terms.select(F.floor(place / 64).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(term, {FILTER_BITS}) % 64 as int))").alias("bit"))
-    rows = packed.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    out = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    out[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64)
-    return out
-
-
 def _occurrences(docs: DataFrame, bits: np.ndarray) -> DataFrame:
     """``row, term, start, end`` in code points, for the words that the filter lets through."""
     known = docs.sparkSession.sparkContext.broadcast(bits)
@@ -143,8 +137,7 @@ def _occurrences(docs: DataFrame, bits: np.ndarray) -> DataFrame:
             for part in parts(batch):
                 text, bounds = column_bytes(part["text"])
                 found = words(text, bounds, separators=_SEPARATORS)
-                place = (found.hash % np.uint64(FILTER_BITS)).astype(np.int64)
-                hit = np.flatnonzero(known.value[place >> 6] >> (place & 63) & 1)
+                hit = np.flatnonzero(passes(known.value, found.hash))
                 points = np.concatenate(([0], np.cumsum((text & 0xC0) != 0x80)))
                 row = np.searchsorted(found.first, hit, side="right") - 1
                 base = points[bounds[row]]
@@ -174,7 +167,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     pairs = near.groupBy("term", "entity").agg(F.count_distinct("place").alias("places"), F.count_distinct("row").alias("together"))
     pairs = save_table(pairs.where(F.col("places") >= LEAST_CONTEXTS).groupBy("term").agg(F.max("together").alias("together")), "near-terms")
 
-    found = save_table(_occurrences(docs, term_filter(pairs)), "near-term-occurrences")
+    found = save_table(_occurrences(docs, hash_filter(pairs, "term")), "near-term-occurrences")
     held = found.select("row", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
     telling = held.join(pairs, "term").where(F.col("together") >= LEAST_DISCLOSURE * F.col("documents")).select("term")
     span = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")

@@ -142,9 +142,9 @@ def fit_quality(docs: DataFrame) -> np.ndarray:
                 x = [row.tobytes() for row in hashed_features(part["text"])]
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), part["votes"]], ["x", "votes"])
 
-    rows = sample.select("text", "votes").mapInArrow(describe, "x binary, votes string").toPandas()
-    x = np.frombuffer(b"".join(rows["x"]), dtype=np.float32).reshape(-1, FEATURES).astype(float)
-    return logistic_weights(x, np.array([likely[v] for v in rows["votes"]]), penalty=0.1)
+    rows = sample.select("text", "votes").mapInArrow(describe, "x binary, votes string").toArrow()
+    x = np.frombuffer(b"".join(rows["x"].to_pylist()), dtype=np.float32).reshape(-1, FEATURES).astype(float)
+    return logistic_weights(x, np.array([likely[v] for v in rows["votes"].to_pylist()]), penalty=0.1)
 
 
 def score_quality(docs: DataFrame) -> DataFrame:

@@ -141,7 +141,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     columns are ignored.
     """
     common = save_table(repeated_lines(docs, min_documents), "repeated-lines").withColumnRenamed("doc_id", "id")
-    marked = docs.select("doc_id", "text").join(common, F.col("doc_id").eqNullSafe(F.col("id")), "left")
+    # Texts and their common lines meet by a shuffle at every size: the lines grow with the texts.
+    marked = docs.select("doc_id", "text").join(common.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("id")), "left")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

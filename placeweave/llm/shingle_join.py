@@ -5,14 +5,15 @@ Shingles are hashed into one more group than that number (and a few spare
 ones), so similar sets agree completely in at least one group.  Sets that
 agree in a group share a bucket, and only those are compared.
 
-A bucket first links every set with its smallest member.  Sets of one bucket
-that still belong to different classes are searched with an R-tree: a set is
+Each bucket has a hub, one of its members, and every set is compared with one
+hub.  That joins most copies; sets still apart get other hubs in some further
+rounds.  Sets of one bucket that even so belong to different classes are searched with an R-tree: a set is
 a point whose coordinates count its shingles per group, and the summed minima
 of two points, or of two boxes around points, bound how many shingles are
 common.  Pairs that survive the bound are compared shingle by shingle.
 
 No step forms all pairs of a group of copies: equal sets are one point, and
-near copies hang on the smallest member of their bucket.  Sets are named by
+near copies hang on the hubs of their buckets.  Sets are named by
 64-bit hashes of their contents.
 """
 
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.llm.arrays import as_lists, as_signed, column_bytes, distinct_per_row, mix, ngrams, parts, words
+from placeweave.llm.hash_filter import hash_filter, passes
 from placeweave.operators.graph import connected_components
 from placeweave.session import save_table
 from placeweave.sources.tables import read_table
@@ -33,9 +35,11 @@ from placeweave.sources.tables import read_table
 _U = np.uint64
 
 #: Coordinates of a point: the counts of shingles in this many groups.
-COORDINATES = 32
+COORDINATES = 128
 #: Sizes of one class of sets lie within this factor.
 SIZE_STEP = 1.3
+#: Times that every set still apart is compared with one other of its buckets, before the full search.
+HUB_ROUNDS = 2
 #: Rows of a bucket that one task compares with as many others at a time.
 BLOCK_ROWS = 2000
 #: Boxes of the R-tree hold this many points or boxes.
@@ -97,8 +101,12 @@ def shingle_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct_per_row(found, row, len(column))
 
 
-def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``doc_id, size, name, counts, keys, near_keys`` of the shingle set of every text."""
+def describe_sets(docs: DataFrame, n: int, percent: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """``doc_id, size, name, counts, keys, near_keys`` of the shingle set of every text.
+
+    With a hash filter ``wanted``, only the keys that it lets through are returned.
+    """
+    bits = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = Buckets(percent)
@@ -112,6 +120,8 @@ def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 place = row * COORDINATES + (values % _U(COORDINATES)).astype(np.int64)
                 counts = np.bincount(place, minlength=len(size) * COORDINATES).astype(np.int32)
                 own, near = (buckets.keys(values, bounds, *visit) for visit in buckets.visits(size))
+                if bits.value is not None:
+                    own, near = _passing(bits.value, *own), _passing(bits.value, *near)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part["doc_id"].cast(pa.int64()), pa.array(size), as_signed(name),
@@ -127,6 +137,11 @@ def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     )
 
 
+def _passing(bits: np.ndarray, keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    held = passes(bits, keys)
+    return keys[held], np.concatenate(([0], np.cumsum(held)))[bounds]
+
+
 def _shingles(docs: DataFrame, n: int) -> DataFrame:
     """``name, shingles`` for rows of ``name, text``."""
 
@@ -156,56 +171,87 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     and blank texts have no shingles and stand alone.  Rows that repeat a
     ``doc_id`` each give a row; other columns are ignored.
     """
-    sets = save_table(describe_sets(docs, n, percent), "shingle-sets")
-    held = sets.select("name", F.explode(F.concat("keys", "near_keys")).alias("key"))
-    mixed = held.groupBy("key").agg(F.min("name").alias("least"), F.max("name").alias("most"))
-    mixed = mixed.where(F.col("least") < F.col("most")).select("key", "least")
-    buckets = save_table(held.join(mixed, "key").distinct(), "shingle-buckets")
+    # Keys are many; they are shuffled once and hashed anew for the few buckets that hold different sets.
+    mixed = _keys(describe_sets(docs, n, percent)).groupBy("key").agg(F.min("name").alias("least"), F.max("name").alias("most"))
+    mixed = save_table(mixed.where(F.col("least") < F.col("most")).select("key"), "mixed-buckets")
+    sets = save_table(describe_sets(docs, n, percent, hash_filter(mixed, "key")), "shingle-sets")
+    buckets = save_table(_keys(sets).join(mixed, "key").distinct(), "shingle-buckets")
 
     involved = buckets.select("name").distinct()
     points = sets.join(involved, "name").groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.any_value("counts").alias("counts"))
     points = save_table(points, "shingle-points")
     texts = docs.select("doc_id", "text").join(points.select("doc_id", "name"), "doc_id").dropDuplicates(["name"])
-    compared = save_table(_shingles(texts, n).join(points.select("name", "counts"), "name"), "shingles")
+    compared = save_table(_shingles(texts, n), "shingles")
 
-    stars = buckets.where(F.col("name") != F.col("least")).select(F.col("least").alias("src"), F.col("name").alias("dst"))
-    links = _similar_pairs(stars.distinct(), compared, percent)
-    labels = connected_components(points.select(F.col("name").alias("id"), F.col("name").alias("label")), links)
+    labels = points.select("name", F.col("name").alias("label"))
+    for attempt in range(HUB_ROUNDS):
+        labels = _joined(labels, _hub_pairs(buckets, labels, attempt), points, compared, percent)
+    labels = _joined(labels, _open_pairs(buckets, labels, points, percent), points, compared, percent)
+    return _smallest_ids(sets, labels)
 
-    rest = save_table(_open_pairs(buckets, labels, points, percent), "open-pairs")
-    bridges = _similar_pairs(rest, compared, percent)
-    source = labels.select(F.col("id").alias("src"), F.col("label").alias("from"))
-    target = labels.select(F.col("id").alias("dst"), F.col("label").alias("to"))
+
+def _keys(sets: DataFrame) -> DataFrame:
+    return sets.select("name", F.explode(F.concat("keys", "near_keys")).alias("key"))
+
+
+def _joined(labels: DataFrame, pairs: DataFrame, points: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """``name, label`` after joining the classes of those of the pairs ``src, dst`` that are similar."""
+    links = _similar_pairs(pairs, points, compared, percent)
+    source = labels.select(F.col("name").alias("src"), F.col("label").alias("from"))
+    target = labels.select(F.col("name").alias("dst"), F.col("label").alias("to"))
     joined = connected_components(
         labels.select(F.col("label").alias("id"), "label").distinct(),
-        bridges.join(source, "src").join(target, "dst").select(F.col("from").alias("src"), F.col("to").alias("dst")),
+        links.join(source, "src").join(target, "dst").select(F.col("from").alias("src"), F.col("to").alias("dst")),
     ).select(F.col("id").alias("label"), F.col("label").alias("class"))
-    return _smallest_ids(sets, labels.join(joined, "label").select(F.col("id").alias("name"), "class"))
+    return save_table(labels.join(joined, "label").select("name", F.col("class").alias("label")), "shingle-classes")
+
+
+def _hub_pairs(buckets: DataFrame, labels: DataFrame, attempt: int) -> DataFrame:
+    """Each set with the hub of another class that it shares most buckets with, if there is any.
+
+    The members of a bucket meet the same one, its hub, which changes with ``attempt``.
+    """
+    rows = buckets.select("key", "name").join(labels, "name")
+    order = F.xxhash64(F.lit(attempt), "name")
+    hubs = rows.groupBy("key").agg(
+        F.min(F.struct(order.alias("order"), "name", "label")).alias("hub"),
+        F.min("label").alias("least"), F.max("label").alias("most"),
+    )
+    apart = rows.join(hubs.where(F.col("least") < F.col("most")).select("key", "hub"), "key")
+    shared = apart.where(F.col("hub.label") != F.col("label")).groupBy("name", "hub").count()
+    nearest = shared.groupBy("name").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
+    return nearest.select(F.least("hub.name", "name").alias("src"), F.greatest("hub.name", "name").alias("dst")).distinct()
 
 
 def _smallest_ids(sets: DataFrame, classes: DataFrame) -> DataFrame:
     """Name each document's class by its smallest ``doc_id``."""
     full = sets.where(F.col("size") > 0).select("doc_id", "size", "name")
-    full = full.join(classes, "name", "left").select("doc_id", "size", F.coalesce("class", "name").alias("class"))
+    full = full.join(classes, "name", "left").select("doc_id", "size", F.coalesce("label", "name").alias("class"))
     full = full.join(full.groupBy("class").agg(F.min("doc_id").alias("component_id")), "class")
     alone = sets.where(F.col("size") == 0).select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     return full.select("doc_id", F.col("size").alias("n_shingles"), "component_id").unionByName(alone)
 
 
-def _similar_pairs(pairs: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``src, dst`` whose sets are similar, by their shingles."""
-    one = compared.select(F.col("name").alias("src"), F.col("shingles").alias("a"), F.col("counts").alias("p"))
-    two = compared.select(F.col("name").alias("dst"), F.col("shingles").alias("b"), F.col("counts").alias("q"))
-    bound = F.aggregate(F.zip_with("p", "q", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    sizes = F.size("a") + F.size("b")
+def _similar_pairs(pairs: DataFrame, points: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``src, dst`` whose sets are similar: first bounded by their counts, then by their shingles."""
+
+    def both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+        one = sets.select(F.col("name").alias("src"), F.col(column).alias("a"))
+        return pairs.join(one, "src").join(sets.select(F.col("name").alias("dst"), F.col(column).alias("b")), "dst")
+
+    def total(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0), lambda sum_, x: sum_ + x)
+
+    bound = total(F.zip_with("a", "b", lambda x, y: F.least(x, y)))
+    near = both(pairs, points, "counts").where(similar(bound, total(F.col("a")) + total(F.col("b")), percent))
+    found = both(save_table(near.select("src", "dst"), "candidate-pairs"), compared, "shingles")
     common = F.size(F.array_intersect("a", "b"))
-    found = pairs.join(one, "src").join(two, "dst")
-    return found.where(F.when(similar(bound, sizes, percent), similar(common, sizes, percent))).select("src", "dst")
+    return found.where(similar(common, F.size("a") + F.size("b"), percent)).select("src", "dst")
 
 
 def _open_pairs(buckets: DataFrame, labels: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Pairs of one bucket but different classes that can be similar by their counts."""
-    rows = buckets.select("key", "name").join(labels.withColumnRenamed("id", "name"), "name")
+    rows = buckets.select("key", "name").join(labels, "name")
     open_keys = rows.groupBy("key").agg(
         F.min("label").alias("least"), F.max("label").alias("most"), F.count(F.lit(1)).alias("rows")
     )
@@ -280,7 +326,7 @@ def drop_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
     """``docs`` with the smallest ``doc_id`` of every class of near-duplicates."""
     found = similar_documents(docs, n, percent)
     dropped = save_table(found.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "dropped-similar")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -37,8 +37,8 @@ FUZZY_LETTERS = 5
 THRESHOLD = 0.3
 #: Bytes on either side of a match that are searched for quotation marks.
 CONTEXT_BYTES = 60
-#: Automaton states and words that a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Words, and states of the automaton, that a task remembers before it starts afresh.
+REMEMBERED, STATES = 500_000, 50_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _QUOTES = re.compile("[\"“”„«»]")
@@ -66,48 +66,60 @@ class FuzzyLexicon:
                 self.stems.add(node)
             else:
                 self.ends[node] = len(term)
-        self.steps: dict[tuple[frozenset, str], frozenset] = {}
-        self.start = self._closed({0: 0})
-
-    def _closed(self, nodes: dict[int, int]) -> frozenset:
-        """Add what a missing letter leads to."""
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no other states than those before and after the first letter."""
+        self.states: list[frozenset[int]] = []
+        self.numbers: dict[frozenset[int], int] = {}
+        self.steps: list[dict[str, int]] = []
+        self._number({})
+        self._number({0: 0})
+
+    def _number(self, nodes: dict[int, int]) -> int:
+        """The number of the state with these nodes and edits, and what a missing letter adds."""
         for node, edits in [*nodes.items()]:
             if edits == 0:
                 for child in self.children[node].values():
                     nodes.setdefault(child, 1)
-        return frozenset(nodes.items())
-
-    def _step(self, state: frozenset, letter: str) -> frozenset:
-        found = self.steps.get((state, letter))
-        if found is None:
-            nodes: dict[int, int] = {}
-            for node, edits in state:
-                reached = [(self.children[node][letter], edits)] if letter in self.children[node] else []
-                if edits == 0:  # one letter too many, or another letter
-                    reached += [(node, 1), *((child, 1) for child in self.children[node].values())]
-                for to, used in reached:
-                    nodes[to] = min(used, nodes.get(to, used))
-            if len(self.steps) > REMEMBERED:
-                self.steps.clear()
-            found = self.steps[state, letter] = self._closed(nodes)
+        state = frozenset(2 * node + edits for node, edits in nodes.items())
+        if state not in self.numbers:
+            self.numbers[state] = len(self.states)
+            self.states.append(state)
+            self.steps.append({})
+        return self.numbers[state]
+
+    def _step(self, state: int, letter: str) -> int:
+        """The state after one more letter, where it is not known yet."""
+        nodes: dict[int, int] = {}
+        for node, edits in (divmod(x, 2) for x in self.states[state]):
+            reached = [(self.children[node][letter], edits)] if letter in self.children[node] else []
+            if edits == 0:  # one letter too many, or another letter
+                reached += [(node, 1), *((child, 1) for child in self.children[node].values())]
+            for to, used in reached:
+                nodes[to] = min(used, nodes.get(to, used))
+        found = self.steps[state][letter] = self._number(nodes)
         return found
 
     def match(self, word: str) -> int:
         """How a word matches: ``EXACT``, by its ``STEM``, ``FUZZY`` or ``NONE``."""
-        state, node = self.start, 0
+        if len(self.states) > STATES:
+            self._forget()
+        state, node = 1, 0
         for letter in word:
             if node is not None:
                 if node in self.stems:
                     return STEM
                 node = self.children[node].get(letter)
-            state = self._step(state, letter)
-            if not state:
+            step = self.steps[state].get(letter)
+            state = self._step(state, letter) if step is None else step
+            if state == 0:
                 return NONE
         if node in self.ends:
             return EXACT
         if node in self.stems:
             return STEM
-        return FUZZY if len(word) >= FUZZY_LETTERS and any(self.ends.get(n, 0) >= FUZZY_LETTERS for n, _ in state) else NONE
+        return FUZZY if len(word) >= FUZZY_LETTERS and any(self.ends.get(x // 2, 0) >= FUZZY_LETTERS for x in self.states[state]) else NONE
 
 
 class ToxicityModel:
@@ -190,8 +202,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             for part in parts(batch):
                 yield pa.RecordBatch.from_arrays([pa.array([*model.value.features(part["text"])]), part["toxic"]], ["x", "toxic"])
 
-    known = rows.where("half = 1").select("text", "toxic").mapInArrow(describe, "x array<double>, toxic int").toPandas()
-    return ToxicityModel(terms, logistic_weights(np.array(known["x"].tolist()).reshape(-1, 13), known["toxic"].to_numpy(float)))
+    known = rows.where("half = 1").select("text", "toxic").mapInArrow(describe, "x array<double>, toxic int").toArrow()
+    return ToxicityModel(terms, logistic_weights(np.array(known["x"].to_pylist()).reshape(-1, 13), known["toxic"].to_numpy().astype(float)))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
