@@ -43,4 +43,4 @@ def digits_to_int(c: ColumnOrName) -> Column:
     empty string or a value too large for an int) gives null.
     """
     c = _col(c)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))

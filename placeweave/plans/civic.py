@@ -348,7 +348,7 @@ def late_fetch_rows(spark: SparkSession, root: str) -> DataFrame:
 def accepted_body(status: Column, body: Column) -> Column:
     """A reply is accepted when it has status 200 and a JSON object body with ``divisions``."""
     keys = F.json_object_keys(body)
-    return (status == 200) & F.coalesce(F.array_contains(keys, "divisions"), F.lit(False))
+    return F.coalesce((status == 200) & F.array_contains(keys, "divisions"), F.lit(False))
 
 
 def reply_status_summary(spark: SparkSession, root: str) -> DataFrame:
