@@ -101,6 +101,12 @@ def shingle_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct_per_row(found, row, len(column))
 
 
+def set_names(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of the contents of every set."""
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(~values))))
+    return mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
+
+
 def describe_sets(docs: DataFrame, n: int, percent: int, wanted: np.ndarray | None = None) -> DataFrame:
     """``doc_id, size, name, counts, keys, near_keys`` of the shingle set of every text.
 
@@ -114,8 +120,7 @@ def describe_sets(docs: DataFrame, n: int, percent: int, wanted: np.ndarray | No
             for part in parts(batch):
                 values, bounds = shingle_sets(part["text"], n)
                 size = np.diff(bounds)
-                total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(~values))))
-                name = mix(total[bounds[1:]] - total[bounds[:-1]] + size.astype(np.uint64))
+                name = set_names(values, bounds)
                 row = np.repeat(np.arange(len(size)), size)
                 place = row * COORDINATES + (values % _U(COORDINATES)).astype(np.int64)
                 counts = np.bincount(place, minlength=len(size) * COORDINATES).astype(np.int32)
@@ -142,18 +147,19 @@ def _passing(bits: np.ndarray, keys: np.ndarray, bounds: np.ndarray) -> tuple[np
     return keys[held], np.concatenate(([0], np.cumsum(held)))[bounds]
 
 
-def _shingles(docs: DataFrame, n: int) -> DataFrame:
-    """``name, shingles`` for rows of ``name, text``."""
+def _shingles(docs: DataFrame, n: int, wanted: np.ndarray) -> DataFrame:
+    """``name, shingles`` of the sets whose names the hash filter lets through, each once."""
+    bits = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch):
                 values, bounds = shingle_sets(part["text"], n)
-                yield pa.RecordBatch.from_arrays(
-                    [part["name"], as_lists(values.view(np.int64), bounds)], ["name", "shingles"]
-                )
+                name = set_names(values, bounds)
+                sets = pa.RecordBatch.from_arrays([as_signed(name), as_lists(values.view(np.int64), bounds)], ["name", "shingles"])
+                yield sets.filter(pa.array(passes(bits.value, name)))
 
-    return docs.select("name", "text").mapInArrow(collect, "name long, shingles array<long>")
+    return docs.select("text").mapInArrow(collect, "name long, shingles array<long>").dropDuplicates(["name"])
 
 
 def similar(common: Column | np.ndarray, sizes: Column | np.ndarray, percent: int):
@@ -178,15 +184,12 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     buckets = save_table(_keys(sets).join(mixed, "key").distinct(), "shingle-buckets")
 
     involved = buckets.select("name").distinct()
-    points = sets.join(involved, "name").groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.any_value("counts").alias("counts"))
+    points = sets.join(involved, "name").groupBy("name").agg(F.any_value("counts").alias("counts"))
     points = save_table(points, "shingle-points")
-    texts = docs.select("doc_id", "text").join(points.select("doc_id", "name"), "doc_id").dropDuplicates(["name"])
-    compared = save_table(_shingles(texts, n), "shingles")
-
     labels = points.select("name", F.col("name").alias("label"))
     for attempt in range(HUB_ROUNDS):
-        labels = _joined(labels, _hub_pairs(buckets, labels, attempt), points, compared, percent)
-    labels = _joined(labels, _open_pairs(buckets, labels, points, percent), points, compared, percent)
+        labels = _joined(labels, _hub_pairs(buckets, labels, attempt), points, docs, n, percent)
+    labels = _joined(labels, _open_pairs(buckets, labels, points, percent), points, docs, n, percent)
     return _smallest_ids(sets, labels)
 
 
@@ -194,9 +197,9 @@ def _keys(sets: DataFrame) -> DataFrame:
     return sets.select("name", F.explode(F.concat("keys", "near_keys")).alias("key"))
 
 
-def _joined(labels: DataFrame, pairs: DataFrame, points: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+def _joined(labels: DataFrame, pairs: DataFrame, points: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``name, label`` after joining the classes of those of the pairs ``src, dst`` that are similar."""
-    links = _similar_pairs(pairs, points, compared, percent)
+    links = _similar_pairs(pairs, points, docs, n, percent)
     source = labels.select(F.col("name").alias("src"), F.col("label").alias("from"))
     target = labels.select(F.col("name").alias("dst"), F.col("label").alias("to"))
     joined = connected_components(
@@ -232,7 +235,7 @@ def _smallest_ids(sets: DataFrame, classes: DataFrame) -> DataFrame:
     return full.select("doc_id", F.col("size").alias("n_shingles"), "component_id").unionByName(alone)
 
 
-def _similar_pairs(pairs: DataFrame, points: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+def _similar_pairs(pairs: DataFrame, points: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``src, dst`` whose sets are similar: first bounded by their counts, then by their shingles."""
 
     def both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
@@ -244,7 +247,10 @@ def _similar_pairs(pairs: DataFrame, points: DataFrame, compared: DataFrame, per
 
     bound = total(F.zip_with("a", "b", lambda x, y: F.least(x, y)))
     near = both(pairs, points, "counts").where(similar(bound, total(F.col("a")) + total(F.col("b")), percent))
-    found = both(save_table(near.select("src", "dst"), "candidate-pairs"), compared, "shingles")
+    near = save_table(near.select("src", "dst"), "candidate-pairs")
+    # Texts are read again rather than shuffled: few sets are left to compare.
+    names = near.select(F.explode(F.array("src", "dst")).alias("name"))
+    found = both(near, save_table(_shingles(docs, n, hash_filter(names, "name")), "shingles"), "shingles")
     common = F.size(F.array_intersect("a", "b"))
     return found.where(similar(common, F.size("a") + F.size("b"), percent)).select("src", "dst")
 
