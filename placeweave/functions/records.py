@@ -22,6 +22,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def one_json_value(text: Column | str) -> Column:
+    """Whether the text is one JSON value with nothing but white space around it.
+
+    Spark's JSON functions ignore what follows the first value.  Put into a
+    list, alone and before another item, only a single whole value makes the
+    lists one and two items long.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), _col(text), F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
+
+
 def export_json_records(df: DataFrame, columns: list[str] | None = None) -> Column:
     """One-line JSON object of the row: every column by name, nulls omitted, ISO-8601 dates."""
     columns = columns or df.columns
@@ -40,7 +52,7 @@ def ingest_json_records(df: DataFrame, column: str, schema: StructType) -> tuple
     """
     keep = [c for c in df.columns if c != column and c not in schema.fieldNames()]
     parsed = F.from_json(F.col(column), schema, {"dateFormat": ISO_DATE, "timestampFormat": ISO_TIMESTAMP})
-    is_object = F.json_object_keys(F.col(column)).isNotNull()
+    is_object = F.json_object_keys(F.col(column)).isNotNull() & one_json_value(column)
     flagged = df.withColumn("__is_object", is_object)
     rows = flagged.select(
         *keep, F.explode(F.when(F.col("__is_object"), F.array(parsed))).alias("__r")

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeweave import schemas
+from placeweave.functions.records import one_json_value
 
 REASONS = (
     "not_json", "no_divisions", "no_offices", "no_officials",
@@ -33,13 +34,15 @@ REASONS = (
 )
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _whole(value: Column | str) -> Column:
+    """The line, or null when it is not one JSON value and nothing else."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.when(one_json_value(value), value)
 
 
 def probe_json(value: Column | str) -> Column:
     """The top-level fields as raw JSON text; its corrupt field is set only for non-objects."""
-    return F.from_json(_col(value), schemas.RESPONSE_PROBE_DDL)
+    return F.from_json(_whole(value), schemas.RESPONSE_PROBE_DDL)
 
 
 def is_json_object(value: Column | str) -> Column:
@@ -50,7 +53,7 @@ def is_json_object(value: Column | str) -> Column:
 
 def decode_for_officials(value: Column | str) -> Column:
     """The fields the officials job reads, as a typed struct with a corrupt-record field."""
-    return F.from_json(_col(value), schemas.OFFICIALS_READ_DDL)
+    return F.from_json(_whole(value), schemas.OFFICIALS_READ_DDL)
 
 
 def unusable_reason(doc: Column, probe: Column) -> Column:
@@ -128,12 +131,12 @@ TOLERANT_DDL = (
 
 def decode_tolerant(value: Column | str) -> Column:
     """Top-level fields with every inner value kept as raw JSON text."""
-    return F.from_json(_col(value), TOLERANT_DDL)
+    return F.from_json(_whole(value), TOLERANT_DDL)
 
 
 def archived_division_ids(lines: DataFrame, value: str = "value") -> DataFrame:
     """Every key of every ``divisions`` object in the archive, duplicates kept."""
-    divisions = F.from_json(F.col(value), "struct<divisions:map<string,string>>")["divisions"]
+    divisions = F.from_json(_whole(value), "struct<divisions:map<string,string>>")["divisions"]
     return lines.select(F.explode(F.map_keys(divisions)).alias("id"))
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placeweave.functions.divisions import division_columns, division_level
+from placeweave.functions.records import one_json_value
+from placeweave.functions.sketches import approx_distinct
 from placeweave.functions.text import request_url
 from placeweave.operators.officials import build_officials, explode_officials, flatten_officials, offices_holding
 from placeweave.operators.responses import (
@@ -348,7 +350,7 @@ def late_fetch_rows(spark: SparkSession, root: str) -> DataFrame:
 def accepted_body(status: Column, body: Column) -> Column:
     """A reply is accepted when it has status 200 and a JSON object body with ``divisions``."""
     keys = F.json_object_keys(body)
-    return F.coalesce((status == 200) & F.array_contains(keys, "divisions"), F.lit(False))
+    return F.coalesce((status == 200) & F.array_contains(keys, "divisions") & one_json_value(body), F.lit(False))
 
 
 def reply_status_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -371,7 +373,7 @@ def compact_json_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     Parsing into a variant sorts object keys and rejects repeated keys; the
     variant is then written back as compact JSON.
     """
-    return lines.withColumn(value, F.to_json(F.try_parse_json(F.col(value))))
+    return lines.withColumn(value, F.when(one_json_value(value), F.to_json(F.try_parse_json(F.col(value)))))
 
 
 def compact_json(spark: SparkSession, root: str) -> DataFrame:
@@ -405,12 +407,11 @@ def response_reencode(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- approximate reports
 
 
-def approx_distinct_officials_by_state(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct (name, party) officials per state over the whole archive."""
-    from placeweave.operators.sketches import distinct_count_by_group
-
+def approx_distinct_officials_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct (name, party) officials per state over the whole archive, from one sketch per state."""
     o = build_officials(_archive(spark, root).select("value"))
-    return distinct_count_by_group(o, "state", F.struct("name", "party"), rsd, name="distinct_officials")
+    person = F.to_json(F.struct("name", "party"))  # a null party differs from every text
+    return o.groupBy("state").agg(approx_distinct(person).alias("distinct_officials"))
 
 
 def approx_hot_divisions(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.codes import code_leaf, code_prefix, dotted_key
 from placeweave.functions.divisions import division_columns
+from placeweave.functions.sketches import approx_distinct
 from placeweave.operators.topk import top_k_per_group, top_k_per_group_split
+from placeweave.plans.civic import current_officials
 from placeweave.plans.geography import PLACE_CTES as _PLACE_CTES
 from placeweave.plans.geography import build_counties, build_countries, build_states
 from placeweave.sources.tables import read_table
@@ -212,19 +214,44 @@ def county_slug(name_col) -> F.Column:
 
 def division_county_link(spark: SparkSession, root: str) -> DataFrame:
     """County-level division ids linked to the counties table by state and name."""
-    d = _division_ids(spark, root).where(
-        (F.col("country") == "us") & F.col("state").isNotNull() & F.col("county").isNotNull() & F.col("place").isNull()
-    )
+    d = _division_ids(spark, root).where(is_county_level())
+    j = d.join(_counties_by_slug(spark, root), (F.upper("state") == F.col("c_state")) & (F.col("county") == F.col("slug")), "left")
+    return j.select("ocd_id", "county_id", "fips").distinct()
+
+
+def is_county_level() -> F.Column:
+    """Whether the columns parsed from a division id name a US county and no place in it."""
+    return (F.col("country") == "us") & F.col("state").isNotNull() & F.col("county").isNotNull() & F.col("place").isNull()
+
+
+def _counties_by_slug(spark: SparkSession, root: str) -> DataFrame:
+    """The counties table with the state and name by which division ids refer to a county."""
     countries = build_countries(_t(spark, root, "country_info"))
     states = build_states(_t(spark, root, "admin1_codes"), countries)
-    counties = build_counties(_t(spark, root, "admin2_codes"), countries, states).select(
+    return build_counties(_t(spark, root, "admin2_codes"), countries, states).select(
         F.col("id").alias("county_id"),
+        "code",
+        F.col("name").alias("county_name"),
         "fips",
         F.get(F.split("code", "\\."), 1).alias("c_state"),
         county_slug(F.col("name")).alias("slug"),
     )
-    j = d.join(counties, (F.upper("state") == F.col("c_state")) & (F.col("county") == F.col("slug")), "left")
-    return j.select("ocd_id", "county_id", "fips").distinct()
+
+
+def officials_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Every US county with its current officials.
+
+    Officials meet counties by the state and name in their division id.
+    Counties without officials and officials without a county give a row
+    each, with nulls for what is missing.
+    """
+    officials = current_officials(spark, root).where(is_county_level())
+    counties = _counties_by_slug(spark, root).dropDuplicates(["county_id"])
+    j = counties.join(officials, (F.upper("state") == F.col("c_state")) & (F.col("county") == F.col("slug")), "full")
+    return j.select(
+        "county_id", "code", F.col("county_name").alias("county"), "fips",
+        F.col("ocdId").alias("ocd_id"), "office", F.col("name").alias("official"), "party",
+    )
 
 
 def division_place_link(spark: SparkSession, root: str) -> DataFrame:
@@ -243,11 +270,9 @@ def division_place_link(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- sketches
 
 
-def approx_places_by_country(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct places per country code: a sketch for large groups, exact for small ones."""
-    from placeweave.operators.sketches import distinct_count_by_group
-
-    return distinct_count_by_group(_t(spark, root, "geo_places"), "country_code", F.col("geonameid"), rsd, name="places")
+def approx_places_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct places per country code, from one sketch per country."""
+    return _t(spark, root, "geo_places").groupBy("country_code").agg(approx_distinct("geonameid").alias("places"))
 
 
 def approx_population_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

@@ -2,7 +2,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from placeweave.functions.records import export_urlencoded_records
+from placeweave.functions.records import export_urlencoded_records, one_json_value
+from placeweave.operators.responses import archived_division_ids, classify_lines
 from placeweave.plans.civic import compact_json_lines, reencode_responses
 from placeweave.plans.records import ingest_address_records, ingest_place_records, json_records_export, urlencoded_export
 from placeweave.sources.tables import read_table
@@ -42,6 +43,18 @@ def test_urlencoded_export_escapes_line_breaks(spark):
     assert df.select(export_urlencoded_records(df)).first()[0] == "address_id=1&line1=1+A+St%0D%0A%26+Co"
 
 
+def test_text_after_a_json_value_is_not_json(spark):
+    # Lines made up for this test; only the first two are one JSON value.
+    texts = ['{"a": [1, {"b": "]"}]}', ' 5 ', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1}, 2', '{"a":1}]', '{"a":1}, 5] x', '{"a":1', "", " ", None]
+    lines = spark.createDataFrame([(t,) for t in texts], "value string")
+    assert [r[0] for r in lines.select(one_json_value("value")).collect()] == [True, True] + [False] * 9
+    assert [r[0] for r in compact_json_lines(lines).collect()] == ['{"a":[1,{"b":"]"}]}', "5"] + [None] * 9
+    usable = '{"divisions": {"country:us": {}}, "offices": [], "officials": []}'
+    lines = spark.createDataFrame([(usable,), (usable + " x",)], "value string")
+    assert [r["reason"] for r in classify_lines(lines).collect()] == [None, "not_json"]
+    assert archived_division_ids(lines).count() == 1
+
+
 def test_compact_json_is_idempotent_and_ignores_key_order(spark):
     df = spark.createDataFrame(
         [('{"b": 1, "a": {"d": [1, 2], "c": "é"}}',), ('{"a": {"c": "é", "d": [1,2]}, "b": 1}',), ('{"a":1,"a":2}',), ("",), ("{bad",)],

@@ -1,10 +1,11 @@
 import math
+import re
 
 from pyspark.sql import functions as F
 
 import civic_oracle
 from placeweave.operators.officials import build_officials
-from placeweave.plans import civic, extract, graphs, reports
+from placeweave.plans import civic, extract, geography, graphs, reports
 from placeweave.sources.tables import read_table
 
 
@@ -26,6 +27,23 @@ def test_approximate_distinct_officials_within_five_percent(spark, sf001):
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
+def test_officials_meet_their_county(spark, sf001):
+    lines = [(r["batch"], r["fetched_at"], r["value"]) for r in read_table(spark, sf001, "response_archive").collect()]
+    officials = {}
+    for _, _, value in civic_oracle.latest(lines).values():
+        for ocd, country, state, county, place, _, office, name, party, *_ in civic_oracle.officials(value):
+            if country == "us" and state and county and not place:
+                officials.setdefault((state.upper(), county), []).append((ocd, office, name, party))
+    expected, met = [], set()
+    for c in {r["id"]: r for r in geography.counties_table(spark, sf001).collect()}.values():
+        slug = re.sub(" (county|parish)$", "", (c["name"] or "").lower()).replace(" ", "_")
+        key = (c["code"].split(".")[1], slug)
+        met.add(key)
+        expected += [(c["id"], c["code"], c["name"], c["fips"], *o) for o in officials.get(key, [(None,) * 4])]
+    expected += [(None,) * 4 + o for key, found in officials.items() if key not in met for o in found]
+    assert sorted(map(tuple, reports.officials_by_county(spark, sf001).collect()), key=repr) == sorted(expected, key=repr)
+
+
 def test_approximate_quantiles_within_one_percent_of_rank(spark, sf001):
     pops = {}
     for r in read_table(spark, sf001, "geo_places").where("population > 0").select("country_code", "population").collect():
