@@ -1,0 +1,93 @@
+"""Canonical JSON: one text for every JSON value.
+
+Spark's JSON functions round long numbers and sort keys by UTF-16 units, so
+each line is rewritten in an Arrow-batched function instead.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+
+import pandas as pd
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+#: Longest run of digits that a number with an exponent is written out to.
+LONGEST_NUMBER = 1000
+
+
+class _Number(str):
+    """A number in its canonical spelling."""
+
+
+def canonical_number(text: str) -> _Number:
+    """A JSON number without exponent or needless zeros, every digit kept.
+
+    Numbers that would need over ``LONGEST_NUMBER`` digits, and more than they
+    were written with, keep an exponent.
+    """
+    mantissa, _, exponent = text.lower().partition("e")
+    whole, _, fraction = mantissa.lstrip("-").partition(".")
+    written = (whole + fraction).lstrip("0")
+    digits = written.rstrip("0")
+    if not digits:
+        return _Number("0")
+    shift = int(exponent or 0) - len(fraction) + len(written) - len(digits)
+    sign = "-" if text.startswith("-") else ""
+    if len(digits) + abs(shift) > max(LONGEST_NUMBER, len(text)):
+        return _Number(f"{sign}{digits}e{shift}")
+    if shift >= 0:
+        return _Number(sign + digits + "0" * shift)
+    digits = digits.rjust(1 - shift, "0")
+    return _Number(f"{sign}{digits[:shift]}.{digits[shift:]}")
+
+
+def _object(pairs: list[tuple[str, object]]) -> dict[str, object]:
+    found = dict(pairs)
+    if len(found) < len(pairs):
+        raise ValueError("repeated key")
+    return found
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _text(value: str) -> str:
+    # Half of a surrogate pair has no UTF-8 form and stays escaped.
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", json.dumps(value, ensure_ascii=False))
+
+
+def _write(value: object) -> str:
+    if isinstance(value, _Number):
+        return value
+    if isinstance(value, str):
+        return _text(value)
+    if isinstance(value, dict):
+        # Code points sort as their UTF-8 bytes do.
+        return "{" + ",".join(f"{_text(k)}:{_write(value[k])}" for k in sorted(value)) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_write, value)) + "]"
+    return json.dumps(value)
+
+
+def canonical_text(line: str | None) -> str | None:
+    """The canonical form of a JSON text; null when it is no JSON, repeats a key or nests too deep to be read."""
+    if line is None:
+        return None
+    try:
+        return _write(
+            json.loads(
+                line, object_pairs_hook=_object, parse_constant=_no_constant,
+                parse_int=canonical_number, parse_float=canonical_number,
+            )
+        )
+    except (ValueError, RecursionError):
+        return None
+
+
+@F.pandas_udf(StringType())
+def canonical_json(lines: pd.Series) -> pd.Series:
+    """:func:`canonical_text` of a column."""
+    return lines.map(canonical_text)

@@ -10,7 +10,7 @@ in this order, that makes it unusable:
 ``no_offices``      ``offices`` missing or null
 ``no_officials``    ``officials`` missing or null
 ``empty_divisions`` ``divisions`` is an empty object
-``bad_type``        a field it reads has the wrong type (index lists of strings)
+``bad_type``        a field it reads has the wrong type (index lists of strings, a number as name)
 ``null_official``   ``officials`` holds a null entry
 ``no_country``      the first division key lacks ``country:``
 
@@ -22,6 +22,9 @@ Map keys keep document order, so "first division" means first as written.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +55,32 @@ def is_json_object(value: Column | str) -> Column:
 
 
 def decode_for_officials(value: Column | str) -> Column:
-    """The fields the officials job reads, as a typed struct with a corrupt-record field."""
-    return F.from_json(_whole(value), schemas.OFFICIALS_READ_DDL)
+    """The fields the officials job reads, texts as found, with a corrupt-record field."""
+    return F.from_json(_whole(value), schemas.OFFICIALS_FOUND_DDL)
+
+
+def _is_other(found: Column, *types: str) -> Column:
+    """Whether a value is there, is not null and has none of the types."""
+    return F.coalesce(~F.schema_of_variant(found).isin("VOID", *types), F.lit(False))
+
+
+def has_wrong_text(doc: Column) -> Column:
+    """Whether a text field of :func:`decode_for_officials` holds something else, or a list of texts does."""
+
+    def text(item: Column, *fields: str) -> Column:
+        return reduce(or_, (_is_other(item[f], "STRING") for f in fields))
+
+    def official(o: Column) -> Column:
+        lists = (_is_other(o[f], "ARRAY<VOID>", "ARRAY<STRING>") for f in ("phones", "urls", "emails"))
+        return reduce(or_, lists, text(o, "name", "party", "photoUrl")) | F.coalesce(
+            F.exists(o["channels"], lambda c: text(c, "type", "id")), F.lit(False)
+        )
+
+    return (
+        F.exists(F.map_values(doc["divisions"]), lambda d: text(d, "name"))
+        | F.exists(doc["offices"], lambda o: text(o, "name", "divisionId"))
+        | F.exists(doc["officials"], official)
+    )
 
 
 def unusable_reason(doc: Column, probe: Column) -> Column:
@@ -79,6 +106,7 @@ def unusable_reason(doc: Column, probe: Column) -> Column:
         .when(doc["offices"].isNull(), "no_offices")
         .when(doc["officials"].isNull(), "no_officials")
         .when(F.size(doc["divisions"]) == 0, "empty_divisions")
+        .when(has_wrong_text(doc), "bad_type")
         .when(F.exists(doc["officials"], lambda o: o.isNull()), "null_official")
         .when(~first_key.contains("country:"), "no_country")
     )
@@ -97,7 +125,9 @@ def classify_lines(lines: DataFrame, value: str = "value", keep: list[str] | Non
         "_probe", F.when(F.col("doc._corrupt_record").isNotNull(), probe_json(F.col(value)))
     )
     reason = unusable_reason(F.col("doc"), F.col("_probe"))
-    return probed.select(*keep, "doc", reason.alias("reason"))
+    # Lists of other things than texts cannot be cast; their lines are not usable anyway.
+    typed = F.expr(f"try_cast(doc AS {schemas.OFFICIALS_READ_DDL})")
+    return probed.select(*keep, typed.alias("doc"), reason.alias("reason"))
 
 
 def first_division_key(doc: Column) -> Column:

@@ -149,6 +149,15 @@ OFFICIALS_READ_DDL = (
     "_corrupt_record:string>"
 )
 
+# The same fields with every text, and every list of texts, as found, so that their types can be checked.
+OFFICIALS_FOUND_DDL = (
+    "struct<divisions:map<string, struct<name:variant>>, "
+    "offices:array<struct<name:variant, divisionId:variant, officialIndices:array<int>>>, "
+    "officials:array<struct<name:variant, party:variant, photoUrl:variant, phones:variant, "
+    "urls:variant, emails:variant, channels:array<struct<type:variant, id:variant>>>>, "
+    "_corrupt_record:string>"
+)
+
 # Every top-level field as raw text: fails only when the line is not a JSON object.
 RESPONSE_PROBE_DDL = (
     "struct<kind:string, divisions:string, offices:string, officials:string, "

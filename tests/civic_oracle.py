@@ -33,22 +33,22 @@ def _is_int(v):
     return isinstance(v, int) and not isinstance(v, bool)
 
 
-def _text_list_ok(v):
-    return v is None or (isinstance(v, list) and not _obj(v))
+def _text_ok(item, *fields):
+    return all(isinstance(_get(item, f), str | None) for f in fields)
 
 
 def _types_ok(divisions, offices, officials):
     if not _obj(divisions):
         return False
     for _, d in divisions:
-        if d is not None and not _obj(d):
+        if d is not None and not (_obj(d) and _text_ok(d, "name")):
             return False
     if not isinstance(offices, list) or _obj(offices) and offices:
         return False
     for o in offices:
         if o is None:
             continue
-        if not _obj(o):
+        if not _obj(o) or not _text_ok(o, "name", "divisionId"):
             return False
         idx = _get(o, "officialIndices")
         if idx is not None and (not isinstance(idx, list) or not all(i is None or _is_int(i) for i in idx)):
@@ -58,18 +58,18 @@ def _types_ok(divisions, offices, officials):
     for p in officials:
         if p is None:
             continue
-        if not _obj(p):
+        if not _obj(p) or not _text_ok(p, "name", "party", "photoUrl"):
             return False
         for f in ("phones", "urls", "emails"):
             v = _get(p, f)
-            if v is not None and (not isinstance(v, list) or any(_obj(x) and x for x in v)):
+            if v is not None and (not isinstance(v, list) or not all(isinstance(x, str | None) for x in v)):
                 return False
         ch = _get(p, "channels")
         if ch is not None:
             if not isinstance(ch, list):
                 return False
             for c in ch:
-                if c is not None and not _obj(c):
+                if c is not None and not (_obj(c) and _text_ok(c, "type", "id")):
                     return False
     return True
 

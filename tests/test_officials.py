@@ -63,6 +63,18 @@ def test_reject_reasons_in_order(spark):
     assert [civic_oracle.reason(v) for v, _ in LINES] == [r for _, r in LINES]
 
 
+def test_text_fields_of_another_type_make_a_line_unusable(spark):
+    # Officials made up for this test.
+    good = [{"name": "A", "party": None, "phones": [], "urls": ["u", None]}, {"channels": [{"type": "Twitter", "id": "a"}, None]}]
+    bad = [{"name": 123}, {"phones": [5]}, {"phones": ["1", 5]}, {"phones": "1"}, {"party": {"a": 1}}, {"channels": [{"type": "Twitter", "id": 7}]}]
+    lines = [json.dumps({"divisions": {"country:us": {}}, "offices": [], "officials": [o]}) for o in good + bad]
+    lines.append('{"divisions": {"country:us": {"name": true}}, "offices": [], "officials": []}')
+    lines.append('{"divisions": {"country:us": null}, "offices": [{"name": 1.5}], "officials": []}')
+    found = classify_lines(spark.createDataFrame([(x,) for x in lines], "value string"))
+    assert [r["reason"] for r in found.collect()] == [None] * 2 + ["bad_type"] * 8
+    assert [civic_oracle.reason(x) for x in lines] == [None] * 2 + ["bad_type"] * 8
+
+
 def test_empty_offices_give_office_none(spark):
     line = f'{{"divisions": {OK_DIV}, "offices": [], "officials": [{{"name": "a"}}, {{"name": "b"}}]}}'
     got = [r["office"] for r in build_officials(spark.createDataFrame([(line,)], "value string")).collect()]

@@ -67,6 +67,23 @@ def test_compact_json_is_idempotent_and_ignores_key_order(spark):
     assert twice == once
 
 
+def test_compact_json_keeps_every_digit_and_sorts_keys_by_bytes(spark):
+    # Lines made up for this test.
+    long = "123456789012345678901234567890123456789012345"
+    texts = {
+        "[1e3, 1.50, -0.0, 12.0, 25e-4, -1E+2]": "[1000,1.5,0,12,0.0025,-100]",
+        long: long,
+        "1e999999999": "1e999999999",
+        '{"\U0001f600": 1, "\uff21": 2}': '{"\uff21":2,"\U0001f600":1}',
+        '["\\ud800", "\\u00e9\\n"]': '["\\ud800","é\\n"]',
+        "[NaN]": None,
+    }
+    lines = spark.createDataFrame([(t,) for t in texts], "value string")
+    once = compact_json_lines(lines)
+    assert [r[0] for r in once.collect()] == list(texts.values())
+    assert [r[0] for r in compact_json_lines(once).collect()] == list(texts.values())
+
+
 def test_reencode_keeps_declared_fields_and_is_stable(spark, sf0001):
     from placeweave import schemas
 
