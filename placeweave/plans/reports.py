@@ -27,8 +27,12 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def exact_repeats(df: DataFrame) -> DataFrame:
-    """One-row DataFrame: rows beyond the first of each group of identical rows."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    """One-row DataFrame: rows beyond the first of each group of identical rows.
+
+    Only a digest of each row is shuffled, not its columns.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*df.columns)), 256))
+    groups = df.groupBy(digest.alias("__row")).agg(F.count(F.lit(1)).alias("__n"))
     return groups.agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("rows"))
 
 
