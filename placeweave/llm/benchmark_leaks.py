@@ -1,8 +1,9 @@
 """Benchmark texts found in documents, by latent semantic retrieval.
 
 Benchmark passages are weighted by how rare their words are in the corpus,
-and a randomised SVD of these TF-IDF rows gives a latent space.  A window of
-a document is a point in it; windows near a passage are candidates, also
+and a randomised SVD of these TF-IDF rows gives latent spaces, each for as
+many passages as it has dimensions: with more, even a copy would lie far from
+its passage.  A window of a document is a point; windows near a passage are candidates, also
 where words were changed.  A candidate counts when its longest common
 subsequence with the passage is long, or fairly long and it holds the last
 words of the passage, where an answer stands.
@@ -28,7 +29,7 @@ from placeweave.sources.tables import read_table
 
 #: Passages compared with all documents in one pass.
 BLOCK_ITEMS = 2000
-#: Dimensions of the latent space, and further random directions that make it exact.
+#: Most dimensions of a latent space, and so its most passages, and further random directions that make it exact.
 RANK, OVERSAMPLING = 256, 16
 #: Words in more than this share of the documents say nothing about a passage.
 COMMON_SHARE = 0.05
@@ -49,38 +50,28 @@ def randomised_basis(rows: np.ndarray, rank: int = RANK) -> np.ndarray:
     return frame @ right[:rank].T
 
 
-class Passages:
-    """A block of benchmark passages in latent space."""
-
-    def __init__(self, ids: list[int], texts: list[str]):
-        text, bounds = column_bytes(pa.array(texts, pa.string()))
-        found = words(text, bounds)
-        self.ids = np.array(ids)
-        self.words = [found.hash[a:b].tolist() for a, b in zip(found.first[:-1], found.first[1:])]
-        self.longest = max(map(len, self.words), default=0)
-        self.vocabulary, term = np.unique(found.hash, return_inverse=True)
-        self.counts = np.zeros((len(ids), len(self.vocabulary)), dtype=np.float32)
-        np.add.at(self.counts, (found.row, term), 1)
-
-    def fit(self, seen: np.ndarray, documents: int) -> None:
-        """Weight words by the documents that hold them, and find the latent space."""
-        self.weight = np.where(seen > COMMON_SHARE * documents, 0, np.log((1 + documents) / (1 + seen))).astype(np.float32)
-        if (seen > COMMON_SHARE * documents).all():
-            self.weight[:] = 1  # a corpus of few words: all count alike
-        rows = self.counts * self.weight
+class LatentSpace:
+    """Up to ``RANK`` passages of a block as points, with a dimension for each, so that cosines are exact."""
+
+    def __init__(self, items: np.ndarray, terms: list[np.ndarray], weight: np.ndarray):
+        self.items = items
+        self.longest = max(map(len, terms))
+        own, column = np.unique(np.concatenate(terms), return_inverse=True)
+        #: From the block's vocabulary numbers to this space's, with -1 for none.
+        self.place = np.full(len(weight) + 1, -1)
+        self.place[own] = np.arange(len(own))
+        rows = np.zeros((len(items), len(own)), dtype=np.float32)
+        np.add.at(rows, (np.repeat(np.arange(len(items)), list(map(len, terms))), column), 1)
+        self.weight = weight[own]
+        rows *= self.weight
         rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
         basis = randomised_basis(rows)
         self.terms = self.weight[:, None] * basis
         self.points = rows @ basis
 
-    def terms_of(self, found: Words) -> np.ndarray:
-        """The vocabulary number of every word, or -1."""
-        place = np.minimum(np.searchsorted(self.vocabulary, found.hash), len(self.vocabulary) - 1)
-        return np.where(self.vocabulary[place] == found.hash, place, -1)
-
-    def candidates(self, found: Words) -> pd.DataFrame:
-        """``row, item, at``: windows of words near a passage, each from a weighty word on."""
-        term = self.terms_of(found)
+    def candidates(self, found: Words, term: np.ndarray) -> pd.DataFrame:
+        """``row, item, at, cosine``: windows of words near a passage, each from a weighty word on."""
+        term = self.place[term]
         at = np.flatnonzero((term >= 0) & (self.weight[term] > 0))
         row = np.searchsorted(found.first, at, side="right") - 1
         stop = np.searchsorted(at, np.minimum(at + self.longest, found.first[row + 1]))
@@ -88,18 +79,50 @@ class Passages:
         np.cumsum(self.terms[term[at]], axis=0, out=point[1:])
         mass = np.concatenate(([0], np.cumsum(self.weight[term[at]].astype(np.float64) ** 2)))
         here = np.arange(len(at))
-        near = []
+        near = [pd.DataFrame({"row": [], "item": [], "at": [], "cosine": []}, dtype=np.int64)]
         for low in range(0, len(at), 4096):
             k = slice(low, low + 4096)
             size = np.sqrt(mass[stop[k]] - mass[here[k]])
             cosine = (point[stop[k]] - point[here[k]]).astype(np.float32) @ self.points.T / size[:, None]
             window, item = np.nonzero(cosine >= LEAST_COSINE)
-            near.append(pd.DataFrame({"row": row[k][window], "item": item, "at": at[k][window], "cosine": cosine[window, item]}))
-        return pd.concat(near) if near else pd.DataFrame({"row": [], "item": [], "at": [], "cosine": []})
+            near.append(pd.DataFrame({"row": row[k][window], "item": self.items[item], "at": at[k][window], "cosine": cosine[window, item]}))
+        return pd.concat(near[1:] or near)
+
+
+class Passages:
+    """A block of benchmark passages, dealt over latent spaces."""
+
+    def __init__(self, ids: list[int], texts: list[str]):
+        text, bounds = column_bytes(pa.array(texts, pa.string()))
+        found = words(text, bounds)
+        self.ids = np.array(ids)
+        self.words = [found.hash[a:b].tolist() for a, b in zip(found.first[:-1], found.first[1:])]
+        self.vocabulary, term = np.unique(found.hash, return_inverse=True)
+        self.terms = np.split(term, found.first[1:-1])
+        self.spaces: list[LatentSpace] = []
+
+    def fit(self, seen: np.ndarray, documents: int) -> None:
+        """Weight words by the documents that hold them, and find the latent spaces."""
+        weight = np.where(seen > COMMON_SHARE * documents, 0, np.log((1 + documents) / (1 + seen))).astype(np.float32)
+        if (seen > COMMON_SHARE * documents).all():
+            weight[:] = 1  # a corpus of few words: all count alike
+        self.spaces = [LatentSpace(items, [self.terms[k] for k in items], weight) for items in self.groups()]
+
+    def groups(self) -> list[np.ndarray]:
+        """The numbers of the passages that share a latent space."""
+        numbers = np.arange(len(self.ids))
+        return [numbers[low : low + RANK] for low in range(0, len(numbers), RANK)]
+
+    def terms_of(self, found: Words) -> np.ndarray:
+        """The vocabulary number of every word, or -1."""
+        place = np.minimum(np.searchsorted(self.vocabulary, found.hash), len(self.vocabulary) - 1)
+        return np.where(self.vocabulary[place] == found.hash, place, -1)
 
     def leaks(self, found: Words) -> pd.DataFrame:
         """``row, item, cosine, share`` of every passage that a row holds, at its best window."""
-        near = self.candidates(found).sort_values("cosine", ascending=False, kind="stable")
+        term = self.terms_of(found)
+        near = pd.concat([space.candidates(found, term) for space in self.spaces])
+        near = near.sort_values("cosine", ascending=False, kind="stable")
         out = []
         for (row, item), tries in near.groupby(["row", "item"], sort=False):
             passage = self.words[item]

@@ -3,6 +3,7 @@
 import collections
 import itertools
 import os
+import random
 import re
 
 import pytest
@@ -132,6 +133,21 @@ def test_copied_and_rephrased_passages_are_found(spark):
     assert {r["doc_id"] for r in benchmark_leaks.drop_leaking_documents(docs, benchmark).collect()} == {2, 3, 4}
 
 
+def made_up_passages(count, length, seed=3):
+    """Passages of invented words, made up for the test."""
+    pick = random.Random(seed)
+    return [" ".join(f"w{int(20000 * pick.random() ** 2)}" for _ in range(length)) for _ in range(count)]
+
+
+def test_copies_are_found_among_two_thousand_passages(spark):
+    passages = made_up_passages(2000, 30)
+    around = made_up_passages(2000, 10, seed=4)
+    docs = spark.createDataFrame([(k, f"{around[k]} {passages[k]} {around[k - 1]}") for k in range(0, 2000, 5)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.benchmark_leaks(docs, benchmark).collect()}
+    assert got == {(k, k) for k in range(0, 2000, 5)}
+
+
 def test_rules_decide_before_templates(spark):
     urls = ["http://A.org/x?q", "https://sub.example.org/en/12", "http://x.com/de/1", "http://x.net", "no url", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
