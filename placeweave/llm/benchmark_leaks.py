@@ -31,8 +31,8 @@ from placeweave.sources.tables import read_table
 BLOCK_ITEMS = 2000
 #: Most dimensions of a latent space, and so its most passages, and further random directions that make it exact.
 RANK, OVERSAMPLING = 256, 16
-#: Words in more than this share of the documents say nothing about a passage.
-COMMON_SHARE = 0.05
+#: Words in more than this share of the documents count only where they are among this share of a passage's rarest.
+COMMON_SHARE, RARER_SHARE = 0.05, 0.25
 #: Least cosine of a candidate.
 LEAST_COSINE = 0.35
 #: Least share of a passage's words in order: alone, and with its last words in full.
@@ -64,7 +64,7 @@ class LatentSpace:
         np.add.at(rows, (np.repeat(np.arange(len(items)), list(map(len, terms))), column), 1)
         self.weight = weight[own]
         rows *= self.weight
-        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
         basis = randomised_basis(rows)
         self.terms = self.weight[:, None] * basis
         self.points = rows @ basis
@@ -103,9 +103,11 @@ class Passages:
 
     def fit(self, seen: np.ndarray, documents: int) -> None:
         """Weight words by the documents that hold them, and find the latent spaces."""
-        weight = np.where(seen > COMMON_SHARE * documents, 0, np.log((1 + documents) / (1 + seen))).astype(np.float32)
-        if (seen > COMMON_SHARE * documents).all():
-            weight[:] = 1  # a corpus of few words: all count alike
+        # Words of a passage that many documents hold are common for that reason alone.
+        telling = seen <= COMMON_SHARE * documents
+        for terms in self.terms:
+            telling[terms[seen[terms] <= np.quantile(seen[terms], RARER_SHARE)]] = True
+        weight = np.where(telling, 1 + np.log((1 + documents) / (1 + seen)), 0).astype(np.float32)
         self.spaces = [LatentSpace(items, [self.terms[k] for k in items], weight) for items in self.groups()]
 
     def groups(self) -> list[np.ndarray]:

@@ -148,6 +148,13 @@ def test_copies_are_found_among_two_thousand_passages(spark):
     assert got == {(k, k) for k in range(0, 2000, 5)}
 
 
+def test_a_passage_that_a_third_of_the_documents_hold_is_found(spark):
+    passages, around = made_up_passages(50, 30), made_up_passages(90, 20, seed=4)
+    docs = spark.createDataFrame([(k, f"{a} {passages[0]} {a}" if k < 30 else a) for k, a in enumerate(around)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.benchmark_leaks(docs, benchmark).collect()} == {(k, 0) for k in range(30)}
+
+
 def test_rules_decide_before_templates(spark):
     urls = ["http://A.org/x?q", "https://sub.example.org/en/12", "http://x.com/de/1", "http://x.net", "no url", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
