@@ -31,9 +31,11 @@ from placeweave.sources.tables import read_table
 BLOCK_ITEMS = 2000
 #: Most dimensions of a latent space, and so its most passages, and further random directions that make it exact.
 RANK, OVERSAMPLING = 256, 16
+#: Most times that a passage is as long as the shortest in its latent space.
+LENGTH_RATIO = 2
 #: Words in more than this share of the documents count only where they are among this share of a passage's rarest.
 COMMON_SHARE, RARER_SHARE = 0.05, 0.25
-#: Least cosine of a candidate.
+#: Least cosine of a candidate, or least part of the passage's length that it reaches along the passage.
 LEAST_COSINE = 0.35
 #: Least share of a passage's words in order: alone, and with its last words in full.
 COPY_SHARE, PARAPHRASE_SHARE = 0.8, 0.6
@@ -64,7 +66,8 @@ class LatentSpace:
         np.add.at(rows, (np.repeat(np.arange(len(items)), list(map(len, terms))), column), 1)
         self.weight = weight[own]
         rows *= self.weight
-        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+        self.size = np.linalg.norm(rows, axis=1)
+        rows /= self.size[:, None]
         basis = randomised_basis(rows)
         self.terms = self.weight[:, None] * basis
         self.points = rows @ basis
@@ -83,8 +86,10 @@ class LatentSpace:
         for low in range(0, len(at), 4096):
             k = slice(low, low + 4096)
             size = np.sqrt(mass[stop[k]] - mass[here[k]])
-            cosine = (point[stop[k]] - point[here[k]]).astype(np.float32) @ self.points.T / size[:, None]
-            window, item = np.nonzero(cosine >= LEAST_COSINE)
+            along = (point[stop[k]] - point[here[k]]).astype(np.float32) @ self.points.T
+            cosine = along / size[:, None]
+            # Text around a passage lengthens the window, but not its part along the passage.
+            window, item = np.nonzero(along >= LEAST_COSINE * np.minimum(size[:, None], self.size))
             near.append(pd.DataFrame({"row": row[k][window], "item": self.items[item], "at": at[k][window], "cosine": cosine[window, item]}))
         return pd.concat(near[1:] or near)
 
@@ -111,9 +116,15 @@ class Passages:
         self.spaces = [LatentSpace(items, [self.terms[k] for k in items], weight) for items in self.groups()]
 
     def groups(self) -> list[np.ndarray]:
-        """The numbers of the passages that share a latent space."""
-        numbers = np.arange(len(self.ids))
-        return [numbers[low : low + RANK] for low in range(0, len(numbers), RANK)]
+        """The numbers of the passages that share a latent space: of similar length, since they share a window length."""
+        length = np.array(list(map(len, self.words)))
+        numbers = np.argsort(length, kind="stable")
+        out = []
+        while len(numbers):
+            size = min(RANK, int(np.searchsorted(length[numbers], LENGTH_RATIO * length[numbers[0]], side="right")))
+            out.append(numbers[:size])
+            numbers = numbers[size:]
+        return out
 
     def terms_of(self, found: Words) -> np.ndarray:
         """The vocabulary number of every word, or -1."""

@@ -155,6 +155,15 @@ def test_a_passage_that_a_third_of_the_documents_hold_is_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.benchmark_leaks(docs, benchmark).collect()} == {(k, 0) for k in range(30)}
 
 
+def test_a_long_passage_hides_no_short_one(spark):
+    # Invented words; each document holds one short passage before words of the long one, out of order.
+    passages, long = made_up_passages(40, 15), [f"x{k}" for k in range(5000)]
+    docs = [(k, f"{p} {' '.join((long * 2)[125 * k : 125 * k + 240][::-1])}") for k, p in enumerate(passages)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate([*passages, " ".join(long)])), "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.benchmark_leaks(docs, benchmark).collect()} == {(k, k) for k in range(40)}
+
+
 def test_rules_decide_before_templates(spark):
     urls = ["http://A.org/x?q", "https://sub.example.org/en/12", "http://x.com/de/1", "http://x.net", "no url", None]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
