@@ -1,17 +1,21 @@
 """Matching division names from the wanted id list to gazetteer places.
 
 Names are compared on a normal form: accents folded to their base letters,
-lower case, a trailing kind word (``city``, ``town``, ...) removed, and
+lower case, a kind word (``city``, ``Town of``, ...) at either end removed, and
 everything but letters and digits dropped.  A division first matches places
 of its state whose name, ASCII name or any alternate name has the same
-normal form (an equi-join).  Divisions left over are compared, within their
-state and Soundex code, with the places sharing both, and keep the closest
-ones by edit distance when it is small for the name's length.
+normal form (an equi-join).  Divisions left over keep the closest places of
+their state by edit distance, when it is small for the name's length; how
+small is learned from name pairs that people have reviewed.
+
+A name cut into one piece more than it may have edits keeps a piece whole, so
+names are compared only where they share a piece at about the same position.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +23,14 @@ from pyspark.sql import functions as F
 from placeweave.functions.divisions import division_level
 from placeweave.sources.tables import read_table
 
-# Trailing words that name the kind of place rather than the place.
+# Words that name the kind of place rather than the place.
 KIND_WORDS = ["city", "town", "village", "county", "parish", "township", "borough", "municipality", "cdp"]
 
+# Largest edit distance, as a share of a name's length, that is ever accepted.
+WIDEST_SHARE = 0.25
+# Characters of a piece that two names must share.
+PIECE_LENGTH = 3
+
 
 def _accent_table() -> tuple[str, str]:
     """Characters of the Latin-1 and Latin Extended-A/B blocks that decompose to one ASCII letter."""
@@ -32,7 +41,7 @@ def _accent_table() -> tuple[str, str]:
         if len(base) == 1 and base.isalpha():
             src.append(ch)
             dst.append(base)
-    return "".join(src), "".join(dst)
+    return "".join(src) + "øØłŁđĐħĦŧŦ", "".join(dst) + "oOlLdDhHtT"  # letters with a stroke do not decompose
 
 
 _ACCENTED, _PLAIN = _accent_table()
@@ -46,7 +55,8 @@ def fold_accents(c: Column) -> Column:
 def name_key(c: Column) -> Column:
     """The normal form two names are compared on; null for an empty result."""
     folded = F.lower(fold_accents(c))
-    no_kind = F.regexp_replace(F.trim(folded), f"\\s+({'|'.join(KIND_WORDS)})$", "")
+    kinds = "|".join(KIND_WORDS)
+    no_kind = F.regexp_replace(F.trim(folded), f"^({kinds})\\s+of\\s+|\\s+({kinds}|\\(({kinds})\\))$", "")
     key = F.regexp_replace(no_kind, "[^a-z0-9]", "")
     return F.nullif(key, F.lit(""))
 
@@ -81,7 +91,61 @@ def place_names(places: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def match_place_names(ids: DataFrame, places: DataFrame, max_share: float = 0.25) -> DataFrame:
+def _most_edits(key: Column, share: float) -> Column:
+    return F.greatest(F.lit(1), F.floor(F.length(key) * F.lit(share) + F.lit(1e-9))).cast("int")
+
+
+def closest_places(names: DataFrame, known: DataFrame, max_share: float) -> DataFrame:
+    """The places of its state that are closest to each of ``names`` (``name_id, state, key``).
+
+    Returns ``name_id, geonameid, place_name, distance, share``, with the edit
+    distance and its share of the name's length.  Finds every place within
+    ``max_share`` of the length, or one edit; a name of one letter must keep it.
+    """
+    edits, length = F.col("edits"), F.length("key")
+    pieces = names.withColumn("edits", _most_edits(F.col("key"), max_share)).select(
+        "*", F.explode(F.sequence(F.lit(0), edits)).alias("piece")
+    ).withColumn("start", F.floor(F.col("piece") * length / (edits + 1)).cast("int"))
+    size = F.greatest(F.lit(1), F.least(F.lit(PIECE_LENGTH), F.floor(length / (edits + 1)))).cast("int")
+    wanted = pieces.select(
+        "name_id", "state", "key", "edits",
+        F.substring("key", F.col("start") + 1, size).alias("piece"),
+        F.explode(F.sequence(F.col("start") - edits, F.col("start") + edits)).alias("at"),
+    )
+    sizes = known.withColumnRenamed("key", "pkey").select("*", F.explode(F.sequence(F.lit(1), F.lit(PIECE_LENGTH))).alias("size"))
+    held = sizes.where(F.length("pkey") >= F.col("size")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.length("pkey") - F.col("size"))).alias("at")
+    ).withColumn("piece", F.substring("pkey", F.col("at") + 1, F.col("size")))
+    pairs = wanted.join(held, ["state", "piece", "at"]).withColumn("distance", F.levenshtein("key", "pkey"))
+    close = pairs.where(F.col("distance") <= edits).select(
+        "name_id", "geonameid", "place_name", "distance", (F.col("distance") / length).alias("share")
+    )
+    best = F.min("distance").over(Window.partitionBy("name_id"))
+    return close.distinct().withColumn("__best", best).where(F.col("distance") == F.col("__best")).drop("__best")
+
+
+def learned_share(pairs: DataFrame, places: DataFrame) -> float:
+    """The edit distance, as a share of a name's length, up to which most reviewed ``pairs`` gain a right place.
+
+    A reviewed name counts for a share when its linked place is among the
+    closest, and against it when others are, or when it has no link.
+    """
+    reviewed = pairs.where("reviewed").select(
+        F.col("pair_id").alias("name_id"), F.col("state_code").alias("state"), name_key(F.col("division_name")).alias("key"), "geonameid"
+    ).where(F.col("key").isNotNull())
+    links = reviewed.select("name_id", F.col("geonameid").alias("linked"))
+    found = closest_places(reviewed.drop("geonameid"), place_names(places), WIDEST_SHARE).join(links, "name_id")
+    right = F.max(F.coalesce(F.col("geonameid") == F.col("linked"), F.lit(False)))
+    judged = found.groupBy("name_id").agg(F.min("share").alias("share"), right.alias("right"))
+    # One row for each quotient of two small numbers.
+    counts = judged.groupBy("share").agg(F.sum(F.when(F.col("right"), 1).otherwise(-1)).alias("gain")).orderBy("share").collect()
+    if not counts:
+        return WIDEST_SHARE
+    gains = list(accumulate(r["gain"] for r in counts))
+    return counts[gains.index(max(gains))]["share"]
+
+
+def match_place_names(ids: DataFrame, places: DataFrame, max_share: float = WIDEST_SHARE) -> DataFrame:
     """Each place-level division with its matched places, or one row with no match.
 
     Returns ``ocd_id, geonameid, place_name, method, distance``; ``method`` is
@@ -95,14 +159,8 @@ def match_place_names(ids: DataFrame, places: DataFrame, max_share: float = 0.25
         "ocd_id", "geonameid", "place_name", F.lit("exact").alias("method"), F.lit(0).alias("distance")
     ).distinct()
     left = divs.join(exact.select("ocd_id").distinct(), "ocd_id", "left_anti")
-    dk = left.select("ocd_id", "state", F.col("key").alias("dkey"), F.soundex("key").alias("code"))
-    pk = known.select("geonameid", "state", "place_name", F.col("key").alias("pkey"), F.soundex("key").alias("code"))
-    pairs = dk.join(pk, ["state", "code"]).withColumn("distance", F.levenshtein("dkey", "pkey"))
-    limit = F.greatest(F.lit(1), F.floor(F.length("dkey") * F.lit(max_share)))
-    close = pairs.where(F.col("distance") <= limit)
-    best = Window.partitionBy("ocd_id")
-    fuzzy = close.withColumn("__best", F.min("distance").over(best)).where(F.col("distance") == F.col("__best")).select(
-        "ocd_id", "geonameid", "place_name", F.lit("fuzzy").alias("method"), "distance"
+    fuzzy = closest_places(left.withColumnRenamed("ocd_id", "name_id"), known, max_share).select(
+        F.col("name_id").alias("ocd_id"), "geonameid", "place_name", F.lit("fuzzy").alias("method"), "distance"
     ).distinct()
     matched = exact.unionByName(fuzzy)
     all_ids = ids.select(F.col("id").alias("ocd_id")).distinct().join(divs.select("ocd_id").distinct(), "ocd_id", "left_semi")
@@ -118,4 +176,6 @@ def match_place_names(ids: DataFrame, places: DataFrame, max_share: float = 0.25
 
 def place_name_matching(spark: SparkSession, root: str) -> DataFrame:
     """Division ids of places matched to US gazetteer places by tolerant name comparison."""
-    return match_place_names(read_table(spark, root, "division_ids"), read_table(spark, root, "geo_places"))
+    places = read_table(spark, root, "geo_places")
+    share = learned_share(read_table(spark, root, "division_name_pairs"), places)
+    return match_place_names(read_table(spark, root, "division_ids"), places, share)

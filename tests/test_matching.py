@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from placeweave import schemas
-from placeweave.plans.matching import match_place_names, name_key
+from placeweave.plans.matching import closest_places, learned_share, match_place_names, name_key, place_names
 from placeweave.plans.reports import division_place_link
 from placeweave.sources.tables import read_table
 
@@ -43,3 +43,21 @@ def test_matcher_tolerates_accents_suffixes_and_spelling(spark):
     )
     got = {r["ocd_id"].rsplit(":", 1)[1]: (r["geonameid"], r["method"]) for r in match_place_names(ids, places).collect()}
     assert got == {"sao_tome": (1, "exact"), "grenvile": (2, "fuzzy"), "nowhere": (None, None)}
+
+
+def test_reviewed_names_meet_their_places(spark, data_root):
+    root = f"{data_root}/sf0.1"
+    pairs, places = read_table(spark, root, "division_name_pairs"), read_table(spark, root, "geo_places")
+    share = learned_share(pairs.where("pair_id % 2 = 0"), places)
+    held_out = pairs.where("pair_id % 2 = 1 and geonameid is not null")
+    names = held_out.select(F.col("pair_id").alias("name_id"), F.col("state_code").alias("state"), name_key(F.col("division_name")).alias("key"))
+    found = closest_places(names, place_names(places), share).join(held_out.withColumnRenamed("pair_id", "name_id"), ["name_id", "geonameid"])
+    assert found.select("name_id").distinct().count() >= 0.95 * held_out.count()
+
+
+def test_kind_words_in_front_and_early_typing_errors_match(spark):
+    # Made-up names for the test.
+    names = spark.createDataFrame([(1, "Village of Greenville"), (2, "Rgeenville"), (3, "Greenville (city)")], "name_id long, name string")
+    names = names.select("name_id", F.lit("ZZ").alias("state"), name_key(F.col("name")).alias("key"))
+    known = spark.createDataFrame([(7, "ZZ", "Greenville", "greenville")], "geonameid long, state string, place_name string, key string")
+    assert {(r["name_id"], r["distance"]) for r in closest_places(names, known, 0.25).collect()} == {(1, 0), (2, 2), (3, 0)}
