@@ -73,7 +73,7 @@ def test_many_copies_are_sorted_a_few_at_a_time(spark, monkeypatch):
 
 def test_long_texts_are_cut_without_loss():
     text = np.frombuffer(b"".join(b"%d," % (k * k) for k in range(60000)), np.uint8)
-    start, count, _ = repeated_passages.anchored_windows(text, np.array([0, 30, 1000, len(text)]), 50)
+    start, count, _, _ = repeated_passages.anchored_pieces(text, np.array([0, 30, 1000, len(text)]), 50)
     covered = np.concatenate([np.arange(a, a + c) for a, c in zip(start, count)])
     assert covered.tolist() == [*range(30, 951), *range(1000, len(text) - 49)]
 
