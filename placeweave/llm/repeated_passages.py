@@ -21,6 +21,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -128,7 +129,11 @@ def _hashes_of(docs: DataFrame, length: int) -> DataFrame:
             for part in parts(batch):
                 text, bounds = column_bytes(part["text"])
                 start, _, anchor, piece = anchored_pieces(text, bounds, length)
-                ids = part["doc_id"].cast(pa.int64()).take(pa.array(_row_of(start, bounds)))
+                row = _row_of(start, bounds)
+                # A text that repeats itself holds the same pieces over and over; one of each will do.
+                new = ~pd.Series(mix(piece.view(np.uint64)) + row.astype(np.uint64)).duplicated().to_numpy()
+                anchor, piece, row = anchor[new], piece[new], row[new]
+                ids = part["doc_id"].cast(pa.int64()).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(piece), ids], ["anchor", "piece", "doc_id"])
 
     return docs.mapInArrow(find, "anchor long, piece long, doc_id long").where("doc_id is not null")
