@@ -15,7 +15,7 @@ from placeweave.functions.divisions import division_columns, division_level
 from placeweave.functions.records import one_json_value
 from placeweave.functions.sketches import approx_distinct
 from placeweave.functions.text import request_url
-from placeweave.operators.officials import build_officials, explode_officials, flatten_officials, offices_holding
+from placeweave.operators.officials import build_officials, explode_officials, flatten_officials, office_links, offices_holding
 from placeweave.operators.responses import (
     archived_division_ids as archive_keys,
     classify_lines,
@@ -249,21 +249,9 @@ def office_official_links(lines: DataFrame, value: str = "value") -> DataFrame:
     nothing.  Null offices are skipped.
     """
     classified = classify_lines(lines, value, keep=[value])
-    docs = classified.select(F.explode(F.when(F.col("reason").isNull(), F.array("doc"))).alias("doc"))
-    offices = docs.select(
-        first_division_key(F.col("doc")).alias("ocd_id"),
-        F.col("doc.officials").alias("officials"),
-        F.explode(F.col("doc.offices")).alias("o"),
-    ).where(F.col("o").isNotNull())
-    n = F.size("officials")
-    valid = F.array_distinct(F.filter(F.col("o.officialIndices"), lambda p: p.isNotNull() & (p >= 0) & (p < n)))
-    links = offices.select("ocd_id", "officials", "o", F.explode(valid).alias("p"))
-    return links.select(
-        "ocd_id",
-        F.col("o.name").alias("office"),
-        F.col("o.divisionId").alias("division_id"),
-        F.get(F.col("officials"), F.col("p"))["name"].alias("official"),
-        F.col("p").cast("int").alias("position"),
+    links = F.explode(F.when(F.col("reason").isNull(), office_links(F.col("doc"))))
+    return classified.select(first_division_key(F.col("doc")).alias("ocd_id"), links.alias("link")).select(
+        "ocd_id", "link.office", "link.division_id", "link.official", "link.position"
     )
 
 

@@ -3,10 +3,10 @@ from pyspark.sql import functions as F
 
 from placeweave.operators.fetch import fetch
 from placeweave.plans.civic import limit_request_budget, pending_ids
-from placeweave.plans.extract import run_incremental_extract
+from placeweave.plans.extract import run_address_representatives, run_incremental_extract
 from placeweave.sources.files import scan_optional_archive
 from placeweave.sources.transport import RecordedReplies
-from placeweave.schemas import API_REPLIES, DIVISION_IDS
+from placeweave.schemas import API_REPLIES, DIVISION_IDS, LOOKUP_ADDRESSES
 
 
 def _wanted(spark, ids):
@@ -133,3 +133,25 @@ def test_a_recorded_reply_without_status_is_a_failure(spark):
     requests = spark.createDataFrame([("a",), ("b",)], "ocd_id string")
     got = fetch(requests, RecordedReplies(replies, "division"), F.col("ocd_id"), delay=0, partitions=1)
     assert sorted((r["ocd_id"], r["status"]) for r in got.collect()) == [("a", 200), ("b", None)]
+
+
+def test_representatives_of_addresses(spark):
+    # Made-up answers for the test.
+    body = (
+        '{"divisions": {"country:us": {"name": "US"}, "state": {"name": "State"}}, "offices": [{"name": "head", "divisionId":'
+        ' "country:us", "officialIndices": [1, 0, 1, 7]}, null, {"name": "clerk", "divisionId": "gone", "officialIndices": [0]},'
+        ' {"name": "vacant", "divisionId": "state"}], "officials": [{"name": "Ann", "party": "P"}, {"name": "Bo"}, {"name": "Cy"}]}'
+    )
+    answers = {1: (200, body), 2: (200, _body("country:us")), 3: (500, None), 4: (200, _body("elsewhere"))}
+    replies = spark.createDataFrame([(f"address:{k}", "address", status, text, 1) for k, (status, text) in answers.items()], API_REPLIES)
+    addresses = spark.createDataFrame([(k, None, f"line {k}", None, None, "c", "st", "1") for k in (1, 2, 3, 4, 5)], LOOKUP_ADDRESSES)
+    found, rejects = run_address_representatives(addresses, RecordedReplies(replies, "address"), delay=0)
+    nothing = (None,) * 5
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(
+        [
+            (1, "country:us", "US", "head", "Bo", None), (1, "country:us", "US", "head", "Ann", "P"), (1, "gone", None, "clerk", "Ann", "P"),
+            (2, *nothing), (3, *nothing), (4, *nothing), (5, *nothing),
+        ],
+        key=repr,
+    )
+    assert sorted((r["address_id"], r["reason"]) for r in rejects.collect()) == [(3, "http_500"), (4, "no_country"), (5, "no_reply")]
