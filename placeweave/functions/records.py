@@ -6,6 +6,8 @@ inside the JVM, one row at a time within each task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote_plus
 
 from pyspark.sql import Column, DataFrame
@@ -25,13 +27,85 @@ def _col(c: Column | str) -> Column:
 def one_json_value(text: Column | str) -> Column:
     """Whether the text is one JSON value with nothing but white space around it.
 
-    Spark's JSON functions ignore what follows the first value.  Put into a
-    list, alone and before another item, only a single whole value makes the
-    lists one and two items long.
+    Spark's JSON functions ignore what follows the first value.  The text is
+    put into a list before its own hash, which it cannot hold itself, so the
+    hash is the second item only after a single whole value.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]")))
-    followed = F.json_array_length(F.concat(F.lit("["), _col(text), F.lit(",0]")))
-    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
+    own = F.xxhash64(_col(text)).cast("string")
+    second = F.get_json_object(F.concat(F.lit("["), _col(text), F.lit(","), own, F.lit("]")), "$[1]")
+    return F.coalesce(second == own, F.lit(False))
+
+
+# A number outside strings, with what lies between it and the number before.
+_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?![0-9.eE+-]|\s*+:)"
+)
+# A number that may not be in its shortest form, between the marks that canonical_json puts around it.
+_MARKED_NUMBER = r"[0-9A-F]{1,16}#([0-9-][^#\"]*[.eE][^#\"]*|-0)#"
+# Escapes of a character in two halves, and of a half alone, after any escaped backslashes.
+_HIGH, _LOW = r"\\u[dD][89abAB][0-9a-fA-F]{2}", r"\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+_ESCAPED = r"(?<!\\)((?:\\\\)*+)"
+_WHOLE_PAIR = f"{_ESCAPED}({_HIGH}{_LOW})"
+_HALF = f"{_ESCAPED}\\\\(?:(?={_HIGH[2:]}(?!{_LOW}))|(?<!{_HIGH}\\\\)(?={_LOW[2:]}))"
+# What a variant may change: numbers with a fraction, an exponent, many digits or a negative zero, and characters that
+# sort otherwise in bytes.  Some strings look like it too, which costs time and nothing else.
+_DELICATE = [r"[0-9](?:\.[0-9]|[eE][+-]?[0-9]|[0-9]{15})", r"-0(?![0-9])", r"\\u[dDeEfF]", r"[\x{E000}-\x{10FFFF}]"]
+# Written with an exponent beyond so many zeros.
+_MOST_ZEROS = 400
+
+
+def _shortest_number(text: Column) -> Column:
+    """A JSON number as a plain decimal without needless zeros; very large or small ones keep an exponent."""
+    parts = [F.regexp_extract(text, r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?$", k) for k in range(1, 5)]
+    sign, whole, fraction, exponent = parts
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    kept = F.rtrim(digits, F.lit("0"))
+    power = F.coalesce(exponent.try_cast("bigint"), F.lit(0)) - F.length(fraction) + F.length(digits) - F.length(kept)
+    places = -power
+    plain = (
+        F.when(F.abs(power) > _MOST_ZEROS, F.concat(kept, F.lit("e"), power.cast("string")))
+        .when(power >= 0, F.concat(kept, F.repeat(F.lit("0"), power.cast("int"))))
+        .when(places < F.length(kept), F.concat(
+            F.left(kept, F.length(kept) - places.cast("int")), F.lit("."), F.right(kept, places.cast("int"))
+        ))
+        .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), (places - F.length(kept)).cast("int")), kept))
+    )
+    too_long = (exponent != "") & exponent.try_cast("bigint").isNull()
+    return F.when(too_long, text).when(kept == "", F.lit("0")).otherwise(F.concat(sign, plain))
+
+
+def canonical_json(text: Column | str) -> Column:
+    """The same JSON value in one form: no blanks, keys in byte order, numbers with all their digits.
+
+    Whole numbers have neither fraction nor exponent, other than very large
+    ones.  Null for text that is not one JSON value or repeats a key.
+
+    A variant sorts the keys, but would round some numbers.  In texts that may
+    have such, numbers pass through it as strings.
+    """
+    value = _col(text)
+    found = F.when(reduce(or_, map(value.rlike, _DELICATE)), _exact_json(value)).otherwise(F.to_json(F.try_parse_json(value)))
+    return F.when(one_json_value(value), found)
+
+
+def _exact_json(value: Column) -> Column:
+    """:func:`canonical_json` of one JSON value, whose numbers stand as strings between marks made of its own hash."""
+    mark = F.hex(F.xxhash64(value))
+    # Characters beyond the basic plane sort last in bytes, but not in a variant; a last character before them mends it.
+    halves = F.when(value.rlike(_HIGH + "|" + _LOW), F.regexp_replace(
+        F.regexp_replace(value, F.lit(_HALF), F.concat(F.lit("$1"), mark, F.lit("~"))), F.lit(_WHOLE_PAIR), F.lit("$1\uffff$2")
+    )).otherwise(value)
+    ordered = F.regexp_replace(halves, r"([\x{10000}-\x{10FFFF}])", "\uffff$1")
+    quoted = F.concat(F.lit('$1"'), mark, F.lit("#$2#"), mark, F.lit('"'))
+    parsed = F.to_json(F.try_parse_json(F.regexp_replace(ordered, F.lit(_NUMBER), quoted)))
+    odd = F.array_distinct(F.regexp_extract_all(parsed, F.lit(_MARKED_NUMBER), F.lit(1)))
+    shortened = F.aggregate(odd, parsed, lambda done, number: F.replace(
+        done, F.concat(mark, F.lit("#"), number, F.lit("#")), F.concat(mark, F.lit("#"), _shortest_number(number), F.lit("#"))
+    ))
+    bare = F.replace(F.replace(shortened, F.concat(F.lit('"'), mark, F.lit("#")), F.lit("")), F.concat(F.lit("#"), mark, F.lit('"')), F.lit(""))
+    whole = F.replace(bare, F.concat(mark, F.lit("~")), F.lit("\\"))
+    return F.regexp_replace(whole, r"\x{FFFF}(?=[\x{10000}-\x{10FFFF}])", "")
 
 
 def export_json_records(df: DataFrame, columns: list[str] | None = None) -> Column:

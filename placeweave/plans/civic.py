@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placeweave.functions.divisions import division_columns, division_level
-from placeweave.functions.records import one_json_value
+from placeweave.functions.records import canonical_json, one_json_value
 from placeweave.functions.sketches import approx_distinct
 from placeweave.functions.text import request_url
 from placeweave.operators.officials import build_officials, explode_officials, flatten_officials, office_links, offices_holding
@@ -356,12 +356,8 @@ def reply_status_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_json_lines(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Each line as canonical one-line JSON with sorted keys, null when not valid JSON.
-
-    Parsing into a variant sorts object keys and rejects repeated keys; the
-    variant is then written back as compact JSON.
-    """
-    return lines.withColumn(value, F.when(one_json_value(value), F.to_json(F.try_parse_json(F.col(value)))))
+    """Each line as canonical one-line JSON with sorted keys, null when not valid JSON."""
+    return lines.withColumn(value, canonical_json(value))
 
 
 def compact_json(spark: SparkSession, root: str) -> DataFrame:

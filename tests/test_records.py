@@ -68,7 +68,6 @@ def test_compact_json_is_idempotent_and_ignores_key_order(spark):
     assert twice == once
 
 
-@pytest.mark.xfail(strict=True, reason="variants round long integers, keep 1e3 a fraction and sort keys by UTF-16 units")
 def test_compact_json_keeps_every_digit_and_sorts_keys_by_bytes(spark):
     # Lines made up for this test.
     long = "123456789012345678901234567890123456789012345"
@@ -79,6 +78,10 @@ def test_compact_json_keeps_every_digit_and_sorts_keys_by_bytes(spark):
         '{"\U0001f600": 1, "\uff21": 2}': '{"\uff21":2,"\U0001f600":1}',
         '["\\ud800", "\\u00e9\\n"]': '["\\ud800","é\\n"]',
         "[NaN]": None,
+        "[01]": None, "[1.]": None, "[+1]": None, "[-]": None, "{1: 2}": None, "[1 2]": None, '["a" 1]': None,
+        '{"1": "2.50", "b\\"1.0": [-0, 0.5e1, 10, 1e-500, 1200e500, true, null, "-0"]}':
+            '{"1":"2.50","b\\"1.0":[0,5,10,1e-500,12e502,true,null,"-0"]}',
+        '{"\\ud83d\\ude00": 1, "\uff21": 2, "\\\\ud800": "\\ude00\\ud83d"}': '{"\\\\ud800":"\\ude00\\ud83d","\uff21":2,"\U0001f600":1}',
     }
     lines = spark.createDataFrame([(t,) for t in texts], "value string")
     once = compact_json_lines(lines)
