@@ -37,6 +37,11 @@ REASONS = (
 )
 
 
+# With an option set, the optimizer parses every declared field even where few are used.  A parse of fewer fields
+# would miss the wrong types of the others.
+ALL_FIELDS = {"mode": "PERMISSIVE"}
+
+
 def _whole(value: Column | str) -> Column:
     """The line, or null when it is not one JSON value and nothing else."""
     value = F.col(value) if isinstance(value, str) else value
@@ -45,7 +50,7 @@ def _whole(value: Column | str) -> Column:
 
 def probe_json(value: Column | str) -> Column:
     """The top-level fields as raw JSON text; its corrupt field is set only for non-objects."""
-    return F.from_json(_whole(value), schemas.RESPONSE_PROBE_DDL)
+    return F.from_json(_whole(value), schemas.RESPONSE_PROBE_DDL, ALL_FIELDS)
 
 
 def is_json_object(value: Column | str) -> Column:
@@ -56,7 +61,7 @@ def is_json_object(value: Column | str) -> Column:
 
 def decode_for_officials(value: Column | str) -> Column:
     """The fields the officials job reads, texts as found, with a corrupt-record field."""
-    return F.from_json(_whole(value), schemas.OFFICIALS_FOUND_DDL)
+    return F.from_json(_whole(value), schemas.OFFICIALS_FOUND_DDL, ALL_FIELDS)
 
 
 def _is_other(found: Column, *types: str) -> Column:

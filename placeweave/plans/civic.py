@@ -15,7 +15,7 @@ from placeweave.functions.divisions import division_columns, division_level
 from placeweave.functions.records import canonical_json, one_json_value
 from placeweave.functions.sketches import approx_distinct
 from placeweave.functions.text import request_url
-from placeweave.operators.officials import build_officials, explode_officials, flatten_officials, office_links, offices_holding
+from placeweave.operators.officials import build_officials, explode_officials, flatten_officials, office_links, office_name_for, offices_holding
 from placeweave.operators.responses import (
     archived_division_ids as archive_keys,
     classify_lines,
@@ -28,6 +28,7 @@ from placeweave.operators.responses import (
     usable_with_first_key,
 )
 from placeweave.operators.topk import first_n_by
+from placeweave.session import save_table
 from placeweave.sources.tables import read_table
 
 DEFAULT_BASE_URL = "https://www.googleapis.com/civicinfo/v2/representatives/"
@@ -158,7 +159,6 @@ def compact_archive(lines: DataFrame, out: str) -> DataFrame:
     folder written and the rows returned are the same.  Fails if ``out``
     exists.
     """
-    from placeweave.session import save_table
     from placeweave.sinks.files import sink_archive_batch
 
     latest = save_table(latest_usable(lines), "latest")
@@ -415,48 +415,66 @@ def approx_hot_divisions(spark: SparkSession, root: str, share: float = 0.01) ->
 # ---------------------------------------------------------------- changes between fetches
 
 
+def officials_per_fetch(lines: DataFrame, value: str = "value") -> DataFrame:
+    """One narrow row per usable line: its first division key, when it was fetched, and who holds which office.
+
+    ``people`` lists each ``(name, office)`` pair once, as JSON text, so that
+    lists are compared by hash.  ``digest`` tells different bodies apart.
+    """
+    classified = classify_lines(lines, value, keep=["batch", "fetched_at", value])
+    doc = F.col("doc")
+    people = F.transform(
+        doc["officials"],
+        lambda o, p: F.to_json(F.struct(o["name"].alias("name"), office_name_for(doc["offices"], p).alias("office"))),
+    )
+    fetch = F.struct(first_division_key(doc).alias("ocd_id"), F.array_distinct(people).alias("people"))
+    return classified.select(
+        "batch", "fetched_at", F.xxhash64(value).alias("digest"), F.explode(F.when(F.col("reason").isNull(), F.array(fetch))).alias("f")
+    ).select("f.ocd_id", "fetched_at", "batch", "digest", "f.people")
+
+
+def _ranked_bodies(lines: DataFrame, fetches: DataFrame, value: str) -> DataFrame:
+    """``fetches`` with the place of each body, in text order, among those of one division, time and batch."""
+    when = ["fetched_at", "batch"]
+    several = fetches.groupBy("ocd_id", *when).agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a < b")
+    ties = several.select(*when).distinct()
+    if ties.isEmpty():
+        return fetches.withColumn("place", F.lit(0))
+    bodies = lines.join(ties, when).select(*when, value, F.xxhash64(value).alias("digest")).distinct()
+    places = bodies.select(*when, "digest", F.rank().over(Window.partitionBy(*when).orderBy(value)).alias("place"))
+    return fetches.join(places, [*when, "digest"], "left").fillna(0, ["place"])
+
+
 def official_changes_of(lines: DataFrame, value: str = "value") -> DataFrame:
     """Officials added or removed between consecutive usable fetches of each division.
 
     Fetches of one division are ordered by ``fetched_at``, then batch, then
-    value; exact repeats collapse.  A division may hold a large share of all
-    fetches, so its fetches are never ranked in one task: each fetch finds
-    its predecessor within its hour (a window per division and hour), and the
-    first fetch of an hour takes the last fetch of the division's previous
-    non-empty hour (a window over one narrow row per division and hour).
-    Each fetch's set of ``(name, office)`` pairs is then compared with its
-    predecessor's set by anti joins, never by pairing rows.
+    value; an exact repeat follows its original and so changes nothing.  Each
+    line is decoded once, into a saved row that holds its officials only, and
+    no body is shuffled but those fetched for one division at one time.
+
+    A division may hold a large share of all fetches, so they are never
+    ordered in one task: each fetch finds its predecessor within its hour, and
+    the first fetch of an hour takes the last one of the division's previous
+    non-empty hour.
     """
-    keyed = usable_with_first_key(lines.select("batch", "fetched_at", value), value)
-    fetches = keyed.repartition("ocd_id", "fetched_at", "batch").distinct()
-    tie = Window.partitionBy("ocd_id", "fetched_at", "batch").orderBy(value)
-    fetches = fetches.withColumn("vrank", F.dense_rank().over(tie)).withColumn("hour", F.date_trunc("hour", "fetched_at"))
-    key = F.struct("fetched_at", "batch", "vrank")
-    narrow = fetches.select("ocd_id", "hour", key.alias("k"))
+    fetches = _ranked_bodies(lines, save_table(officials_per_fetch(lines, value), "officials-per-fetch"), value)
+    fetches = fetches.select("ocd_id", F.date_trunc("hour", "fetched_at").alias("hour"), F.struct("fetched_at", "batch", "place").alias("k"), "people")
     in_hour = Window.partitionBy("ocd_id", "hour").orderBy("k")
-    with_prev = narrow.withColumn("prev", F.lag("k").over(in_hour))
-    last_of_hour = narrow.groupBy("ocd_id", "hour").agg(F.max("k").alias("last"))
+    followed = fetches.select("*", F.lag("people").over(in_hour).alias("before"), F.row_number().over(in_hour).alias("n"))
     by_hour = Window.partitionBy("ocd_id").orderBy("hour")
-    hour_prev = last_of_hour.select("ocd_id", "hour", F.lag("last").over(by_hour).alias("hour_prev"))
-    links = with_prev.join(hour_prev, ["ocd_id", "hour"]).select(
-        "ocd_id", "k", F.coalesce("prev", "hour_prev").alias("prev")
-    ).where(F.col("prev").isNotNull())
-
-    people = build_officials(fetches.withColumn("k", key), value, keep=["ocd_id", "k"]).select("ocd_id", "k", "name", "office")
-    sets = people.distinct()
-    current = sets.join(links.select("ocd_id", "k"), ["ocd_id", "k"], "left_semi")
-    previous = sets.withColumnRenamed("k", "prev").join(links, ["ocd_id", "prev"]).select("ocd_id", "k", "name", "office")
-
-    def same(a: DataFrame, b: DataFrame):
-        return (
-            (a["ocd_id"] == b["ocd_id"]) & (a["k"] == b["k"])
-            & a["name"].eqNullSafe(b["name"]) & a["office"].eqNullSafe(b["office"])
-        )
-
-    added = current.alias("c").join(previous.alias("p"), same(current.alias("c"), previous.alias("p")), "left_anti")
-    removed = previous.alias("p").join(current.alias("c"), same(previous.alias("p"), current.alias("c")), "left_anti")
-    changes = added.withColumn("change", F.lit("added")).unionByName(removed.withColumn("change", F.lit("removed")))
-    return changes.select("ocd_id", F.col("k.fetched_at").alias("fetched_at"), "name", "office", "change")
+    last_of_hour = fetches.groupBy("ocd_id", "hour").agg(F.max_by("people", "k").alias("last"))
+    hours = last_of_hour.select("ocd_id", "hour", F.lag("last").over(by_hour).alias("last_hour"))
+    first_of_hour = followed.where("n = 1").drop("before").join(hours, ["ocd_id", "hour"]).withColumnRenamed("last_hour", "before")
+    pairs = followed.where("n > 1").unionByName(first_of_hour).where(F.col("before").isNotNull())
+
+    def marked(people: Column, change: str) -> Column:
+        return F.transform(people, lambda p: F.struct(p.alias("person"), F.lit(change).alias("change")))
+
+    added, removed = F.array_except("people", "before"), F.array_except("before", "people")
+    changes = pairs.select("ocd_id", "k.fetched_at", F.explode(F.concat(marked(added, "added"), marked(removed, "removed"))).alias("c"))
+    person = F.from_json("c.person", "struct<name:string, office:string>")
+    return changes.select("ocd_id", "fetched_at", person["name"].alias("name"), person["office"].alias("office"), "c.change")
 
 
 def official_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 import civic_oracle
@@ -112,6 +114,18 @@ def test_official_changes_between_consecutive_fetches(spark, data_root, folder):
     assert got == expected
 
 
+def test_fetches_of_one_time_follow_the_order_of_their_bodies(spark):
+    from placeweave.plans.civic import official_changes_of
+
+    # Made-up fetches: two at the same time in one batch, one of them stored twice.
+    body = '{{"divisions": {{"country:us": {{}}}}, "offices": [], "officials": [{{"name": "{}"}}, {{"party": "x"}}]}}'
+    at = [dt.datetime(2026, 1, day) for day in (1, 2, 3)]
+    rows = [("e", at[0], body.format("Ann")), ("e", at[1], body.format("Cy")), ("e", at[1], body.format("Bo")), ("e", at[1], body.format("Cy")), ("e", at[2], body.format("Cy"))]
+    got = official_changes_of(spark.createDataFrame(rows, "batch string, fetched_at timestamp, value string")).collect()
+    steps = [("Ann", "removed"), ("Bo", "added"), ("Bo", "removed"), ("Cy", "added")]
+    assert _sorted(tuple(r) for r in got) == _sorted(("country:us", at[1], name, "none", change) for name, change in steps)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_compact_json_is_canonical(spark, data_root, folder):
     from placeweave.plans.civic import compact_json_lines
