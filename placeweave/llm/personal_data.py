@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,6 +129,23 @@ def _find_entities(docs: DataFrame) -> DataFrame:
     )
 
 
+def _documents_per_term(docs: DataFrame, bits: np.ndarray) -> DataFrame:
+    """``term, documents`` for the words that the filter lets through, counted within the tasks first."""
+    known = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch):
+                found = words(*column_bytes(part["text"]), separators=_SEPARATORS)
+                hit = passes(known.value, found.hash)
+                code, term = pd.factorize(found.hash[hit])
+                held = pd.unique(found.row[hit] * max(1, len(term)) + code)
+                documents = np.bincount(held % max(1, len(term)), minlength=len(term))
+                yield pa.RecordBatch.from_arrays([as_signed(term), pa.array(documents)], ["term", "documents"])
+
+    return docs.select("text").mapInArrow(count, "term long, documents long").groupBy("term").agg(F.sum("documents").alias("documents"))
+
+
 def _occurrences(docs: DataFrame, bits: np.ndarray) -> DataFrame:
     """``row, term, start, end`` in code points, for the words that the filter lets through."""
     known = docs.sparkSession.sparkContext.broadcast(bits)
@@ -152,24 +170,23 @@ def _occurrences(docs: DataFrame, bits: np.ndarray) -> DataFrame:
     return docs.select("row", "text").mapInArrow(find, "row long, term long, start long, end long")
 
 
-def personal_data(docs: DataFrame) -> DataFrame:
-    """Every personal span of every text: ``doc_id, spans, disclosing``.
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, row``; the row links the results of several passes, and equal rows have equal results."""
+    return docs.select("doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
 
-    ``spans`` holds the entities and ``disclosing`` the words that give an
-    entity away, outside of those, as ``start, kind, end`` in code points with
-    the kind's number in :data:`KINDS`.  Null and empty texts have none.
-    Repeated rows give a row each; other columns are ignored.
-    """
-    # Links the results of two passes; equal rows have equal results.
-    docs = docs.select("doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
+
+def _personal_spans(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, spans, disclosing`` of every row of :func:`_with_rows`."""
     entities = save_table(_find_entities(docs), "personal-entities")
     near = entities.select("row", F.explode("near").alias("near")).select("row", "near.*")
     pairs = near.groupBy("term", "entity").agg(F.count_distinct("place").alias("places"), F.count_distinct("row").alias("together"))
     pairs = save_table(pairs.where(F.col("places") >= LEAST_CONTEXTS).groupBy("term").agg(F.max("together").alias("together")), "near-terms")
 
-    found = save_table(_occurrences(docs, hash_filter(pairs, "term")), "near-term-occurrences")
-    held = found.select("row", "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
+    # Most words near an entity are common ones.  Only those that disclose it are worth their positions.
+    held = _documents_per_term(docs, hash_filter(pairs, "term"))
     telling = held.join(pairs, "term").where(F.col("together") >= LEAST_DISCLOSURE * F.col("documents")).select("term")
+    telling = save_table(telling, "disclosing-terms")
+    found = _occurrences(docs, hash_filter(telling, "term"))
     span = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")
     words_found = found.join(telling, "term").groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("words"))
 
@@ -177,7 +194,37 @@ def personal_data(docs: DataFrame) -> DataFrame:
         return ~F.exists("spans", lambda s: (s["start"] < word["end"]) & (word["start"] < s["end"]))
 
     disclosing = F.coalesce(F.filter("words", free), F.expr(f"cast(array() as {SPAN})"))
-    return entities.drop("near").join(words_found, "row", "left").select("doc_id", "spans", disclosing.alias("disclosing"))
+    return entities.drop("near").join(words_found, "row", "left").select("row", "doc_id", "spans", disclosing.alias("disclosing"))
+
+
+def personal_data(docs: DataFrame) -> DataFrame:
+    """Every personal span of every text: ``doc_id, spans, disclosing``.
+
+    ``spans`` holds the entities and ``disclosing`` the words that give an
+    entity away, outside of those, as ``start, kind, end`` in code points with
+    the kind's number in :data:`KINDS`.  Null and empty texts have none.
+    Repeated rows give a row each; other columns are ignored.
+    """
+    return _personal_spans(_with_rows(docs)).drop("row")
+
+
+def sanitise_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` of every row, with entities named by their kind only and without the words that disclose them.
+
+    Null texts stay null.  Repeated rows give a row each; other columns are ignored.
+    """
+    rows = _with_rows(docs)
+    spans = _personal_spans(rows).select("row", F.concat("spans", "disclosing").alias("spans")).where(F.size("spans") > 0)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [
+                sanitise(text, [(s["start"], s["kind"], s["end"]) for s in spans]) if spans else text
+                for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist())
+            ]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return rows.join(spans.dropDuplicates(["row"]), "row", "left").select("doc_id", "text", "spans").mapInArrow(clean, "doc_id long, text string")
 
 
 def sanitise(text: str, spans: list[tuple[int, int, int]]) -> str:
