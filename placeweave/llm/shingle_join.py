@@ -5,6 +5,11 @@ Shingles are hashed into one more group than that number (and a few spare
 ones), so similar sets agree completely in at least one group.  Sets that
 agree in a group share a bucket, and only those are compared.
 
+A passage that many documents share fills buckets with sets that have little
+else in common.  Because of the spare groups, similar sets share several
+buckets, so each set may leave its fullest ones: of the buckets that two similar
+sets share, both keep the one with the fewest rows.
+
 Each bucket has a hub, one of its members, and every set is compared with one
 hub.  That joins most copies; sets still apart get other hubs in some further
 rounds.  Sets of one bucket that even so belong to different classes are searched with an R-tree: a set is
@@ -23,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placeweave.llm.arrays import as_lists, as_signed, column_bytes, distinct_per_row, mix, ngrams, parts, words
@@ -36,6 +41,8 @@ _U = np.uint64
 
 #: Coordinates of a point: the counts of shingles in this many groups.
 COORDINATES = 128
+#: Bits of a key; more would cost space in the largest shuffle, and sets that meet by chance are told apart later.
+KEY_BITS = 48
 #: Sizes of one class of sets lie within this factor.
 SIZE_STEP = 1.3
 #: Times that every set still apart is compared with one other of its buckets, before the full search.
@@ -67,8 +74,8 @@ class Buckets:
         near = rows[100 * sizes[rows] >= self.percent * self.lows[own[rows] + 1]]
         return [(rows, own[rows]), (near, own[near] + 1)]
 
-    def keys(self, values: np.ndarray, bounds: np.ndarray, rows: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One key for each group of the given rows, and the bounds of all rows' keys.
+    def keys(self, values: np.ndarray, bounds: np.ndarray, rows: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, ...]:
+        """One key for each group of the given rows, the bounds of all rows' keys, and how many each row can spare.
 
         ``values`` are ascending in each row, so the values of a group, which
         is named by their leading bits, are neighbours.  Empty groups give no
@@ -91,7 +98,10 @@ class Buckets:
         keys = mix(total[end] - total[end - held] + mix(number + (count[owner].astype(np.uint64) << _U(32))))
         empty = np.bincount(owner[held == 0], minlength=len(count))
         used = (held > 0) | (empty >= count - apart)[owner]
-        return keys[used], np.concatenate(([0], np.cumsum(np.bincount(owner[used], minlength=len(count)))))
+        bounds = np.concatenate(([0], np.cumsum(np.bincount(owner[used], minlength=len(count)))))
+        # Similar sets agree in all groups but ``apart``; empty ones among those have no key.
+        spare = np.maximum(count - apart - empty - 1, 0)
+        return keys[used] >> _U(64 - KEY_BITS), bounds, spare
 
 
 def shingle_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,9 +118,10 @@ def set_names(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, n: int, percent: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """``doc_id, size, name, counts, keys, near_keys`` of the shingle set of every text.
+    """``doc_id, size, name, counts, keys, spare, near_keys, near_spare`` of the shingle set of every text.
 
-    With a hash filter ``wanted``, only the keys that it lets through are returned.
+    ``keys`` are those of the set's own size class and ``near_keys`` those of
+    the next, each with the number that can be spared.  With a hash filter ``wanted``, only the keys that it lets through are returned.
     """
     bits = docs.sparkSession.sparkContext.broadcast(wanted)
 
@@ -126,19 +137,20 @@ def describe_sets(docs: DataFrame, n: int, percent: int, wanted: np.ndarray | No
                 counts = np.bincount(place, minlength=len(size) * COORDINATES).astype(np.int32)
                 own, near = (buckets.keys(values, bounds, *visit) for visit in buckets.visits(size))
                 if bits.value is not None:
-                    own, near = _passing(bits.value, *own), _passing(bits.value, *near)
+                    own, near = ((*_passing(bits.value, *visit[:2]), visit[2]) for visit in (own, near))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part["doc_id"].cast(pa.int64()), pa.array(size), as_signed(name),
                         as_lists(counts, np.arange(len(size) + 1) * COORDINATES),
-                        as_lists(own[0].view(np.int64), own[1]), as_lists(near[0].view(np.int64), near[1]),
+                        as_lists(own[0].view(np.int64), own[1]), pa.array(own[2]),
+                        as_lists(near[0].view(np.int64), near[1]), pa.array(near[2]),
                     ],
-                    ["doc_id", "size", "name", "counts", "keys", "near_keys"],
+                    ["doc_id", "size", "name", "counts", "keys", "spare", "near_keys", "near_spare"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
         describe,
-        "doc_id long, size long, name long, counts array<int>, keys array<long>, near_keys array<long>",
+        "doc_id long, size long, name long, counts array<int>, keys array<long>, spare long, near_keys array<long>, near_spare long",
     )
 
 
@@ -178,10 +190,13 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     ``doc_id`` each give a row; other columns are ignored.
     """
     # Keys are many; they are shuffled once and hashed anew for the few buckets that hold different sets.
-    mixed = _keys(describe_sets(docs, n, percent)).groupBy("key").agg(F.min("name").alias("least"), F.max("name").alias("most"))
-    mixed = save_table(mixed.where(F.col("least") < F.col("most")).select("key"), "mixed-buckets")
+    keys = describe_sets(docs, n, percent).select(
+        F.shiftrightunsigned("name", 64 - KEY_BITS).alias("name"), F.explode(F.concat("keys", "near_keys")).alias("key")
+    )
+    mixed = keys.groupBy("key").agg(F.min("name").alias("least"), F.max("name").alias("most"), F.count(F.lit(1)).alias("rows"))
+    mixed = save_table(mixed.where(F.col("least") < F.col("most")).select("key", "rows"), "mixed-buckets")
     sets = save_table(describe_sets(docs, n, percent, hash_filter(mixed, "key")), "shingle-sets")
-    buckets = save_table(_keys(sets).join(mixed, "key").distinct(), "shingle-buckets")
+    buckets = save_table(_needed_buckets(sets, mixed), "shingle-buckets")
 
     involved = buckets.select("name").distinct()
     points = sets.join(involved, "name").groupBy("name").agg(F.any_value("counts").alias("counts"))
@@ -193,8 +208,14 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     return _smallest_ids(sets, labels)
 
 
-def _keys(sets: DataFrame) -> DataFrame:
-    return sets.select("name", F.explode(F.concat("keys", "near_keys")).alias("key"))
+def _needed_buckets(sets: DataFrame, mixed: DataFrame) -> DataFrame:
+    """``name, key`` of every set in the buckets with other sets, less the fullest ones that it can spare."""
+    once = sets.where(F.size("keys") + F.size("near_keys") > 0).dropDuplicates(["name"])
+    visits = F.array(F.struct(F.lit(0).alias("visit"), "spare", "keys"), F.struct(F.lit(1).alias("visit"), F.col("near_spare").alias("spare"), F.col("near_keys").alias("keys")))
+    held = once.select("name", F.explode(visits).alias("v")).select("name", "v.visit", "v.spare", F.explode("v.keys").alias("key"))
+    fullest = Window.partitionBy("name", "visit").orderBy(F.col("rows").desc(), "key")
+    ranked = held.join(mixed, "key").withColumn("rank", F.row_number().over(fullest))
+    return ranked.where(F.col("rank") > F.col("spare")).select("name", "key").distinct()
 
 
 def _joined(labels: DataFrame, pairs: DataFrame, points: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:

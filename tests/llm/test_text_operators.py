@@ -63,6 +63,27 @@ def test_similar_documents_equal_the_comparison_of_all_pairs(spark):
         assert got == plain_classes(rows, n, percent)
 
 
+def test_similar_documents_among_many_that_share_a_passage(spark):
+    # Made-up texts: most share one of two passages, and copies differ by about as much as the limit allows.
+    pick, passages = random.Random(8), [" ".join(f"p{k}x{j}" for j in range(12)) for k in range(2)]
+    rows, texts = [], []
+    for doc in range(500):
+        if texts and pick.random() < 0.6:
+            words = pick.choice(texts).split()
+            for _ in range(pick.randrange(1, 8)):
+                words[pick.randrange(len(words))] = f"new{pick.randrange(10**6)}"
+        else:
+            words = [f"w{pick.randrange(10**6)}" for _ in range(pick.randrange(20, 160))]
+            words[10:10] = pick.choice(passages).split()
+        texts.append(" ".join(words))
+        rows.append((doc, texts[-1]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for n, percent in ((5, 80), (3, 90)):
+        expected = plain_classes(rows, n, percent)
+        assert sorted(map(tuple, shingle_join.similar_documents(docs, n, percent).collect())) == expected
+        assert 50 < len({c for _, _, c in expected}) < 480
+
+
 def test_encoding_is_that_of_the_public_library(tokenizers):
     import tiktoken
 
