@@ -15,7 +15,11 @@ hub.  That joins most copies; sets still apart get other hubs in some further
 rounds.  Sets of one bucket that even so belong to different classes are searched with an R-tree: a set is
 a point whose coordinates count its shingles per group, and the summed minima
 of two points, or of two boxes around points, bound how many shingles are
-common.  Pairs that survive the bound are compared shingle by shingle.
+common.  Near copies just below the limit pass that bound, so each set also
+has one bit for each of ``PARITY_BITS`` finer groups, which tells whether the
+group holds an odd number of its shingles: where the bits of two sets differ,
+one has a shingle that the other lacks.  Pairs that survive both bounds are
+compared shingle by shingle.
 
 No step forms all pairs of a group of copies: equal sets are one point, and
 near copies hang on the hubs of their buckets.  Sets are named by
@@ -34,13 +38,15 @@ from pyspark.sql import functions as F
 from placeweave.llm.arrays import as_lists, as_signed, column_bytes, distinct_per_row, mix, ngrams, parts, words
 from placeweave.llm.hash_filter import hash_filter, passes
 from placeweave.operators.graph import connected_components
-from placeweave.session import save_table
+from placeweave.session import save_table, save_table_observed
 from placeweave.sources.tables import read_table
 
 _U = np.uint64
 
 #: Coordinates of a point: the counts of shingles in this many groups.
 COORDINATES = 128
+#: Finer groups whose odd counts bound how many shingles two sets do not share; a multiple of 64, at most 4096.
+PARITY_BITS = 4096
 #: Bits of a key; more would cost space in the largest shuffle, and sets that meet by chance are told apart later.
 KEY_BITS = 48
 #: Sizes of one class of sets lie within this factor.
@@ -111,6 +117,19 @@ def shingle_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct_per_row(found, row, len(column))
 
 
+def odd_groups(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row of 64-bit words for each set, with a bit for every finer group that holds an odd number of shingles."""
+    words = PARITY_BITS // 64
+    out = np.zeros((len(bounds) - 1) * words, dtype=np.uint64)
+    if len(values):
+        # Groups follow the leading bits, so the shingles of one word of a set are neighbours.
+        group = (values >> _U(52)) * _U(PARITY_BITS) >> _U(12)
+        place = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * words + (group >> _U(6)).astype(np.int64)
+        first = np.flatnonzero(np.diff(place, prepend=-1))
+        out[place[first]] = np.bitwise_xor.reduceat(_U(1) << (group & _U(63)), first)
+    return out.reshape(-1, words)
+
+
 def set_names(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A hash of the contents of every set."""
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(~values))))
@@ -118,10 +137,12 @@ def set_names(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, n: int, percent: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """``doc_id, size, name, counts, keys, spare, near_keys, near_spare`` of the shingle set of every text.
+    """``doc_id, size, name, counts, odd, keys, spare, near_keys, near_spare`` of the shingle set of every text.
 
     ``keys`` are those of the set's own size class and ``near_keys`` those of
-    the next, each with the number that can be spared.  With a hash filter ``wanted``, only the keys that it lets through are returned.
+    the next, each with the number that can be spared.  With a hash filter
+    ``wanted``, only the keys that it lets through are returned, and sets
+    that keep a key have their ``counts`` and ``odd`` groups; others meet none.
     """
     bits = docs.sparkSession.sparkContext.broadcast(wanted)
 
@@ -132,25 +153,31 @@ def describe_sets(docs: DataFrame, n: int, percent: int, wanted: np.ndarray | No
                 values, bounds = shingle_sets(part["text"], n)
                 size = np.diff(bounds)
                 name = set_names(values, bounds)
-                row = np.repeat(np.arange(len(size)), size)
-                place = row * COORDINATES + (values % _U(COORDINATES)).astype(np.int64)
-                counts = np.bincount(place, minlength=len(size) * COORDINATES).astype(np.int32)
                 own, near = (buckets.keys(values, bounds, *visit) for visit in buckets.visits(size))
+                compared = np.zeros(len(size), dtype=bool)
                 if bits.value is not None:
                     own, near = ((*_passing(bits.value, *visit[:2]), visit[2]) for visit in (own, near))
+                    compared = np.diff(own[1]) + np.diff(near[1]) > 0
+                values, bounds = values[np.repeat(compared, size)], np.concatenate(([0], np.cumsum(size[compared])))
+                point = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                place = point * COORDINATES + (values % _U(COORDINATES)).astype(np.int64)
+                counts = np.bincount(place, minlength=(len(bounds) - 1) * COORDINATES).astype(np.int32)
+                odd = odd_groups(values, bounds)
+                ends = np.concatenate(([0], np.cumsum(compared)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part["doc_id"].cast(pa.int64()), pa.array(size), as_signed(name),
-                        as_lists(counts, np.arange(len(size) + 1) * COORDINATES),
+                        as_lists(counts, ends * COORDINATES), as_lists(odd.ravel().view(np.int64), ends * odd.shape[1]),
                         as_lists(own[0].view(np.int64), own[1]), pa.array(own[2]),
                         as_lists(near[0].view(np.int64), near[1]), pa.array(near[2]),
                     ],
-                    ["doc_id", "size", "name", "counts", "keys", "spare", "near_keys", "near_spare"],
+                    ["doc_id", "size", "name", "counts", "odd", "keys", "spare", "near_keys", "near_spare"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(
         describe,
-        "doc_id long, size long, name long, counts array<int>, keys array<long>, spare long, near_keys array<long>, near_spare long",
+        "doc_id long, size long, name long, counts array<int>, odd array<long>, keys array<long>, spare long, "
+        "near_keys array<long>, near_spare long",
     )
 
 
@@ -179,6 +206,11 @@ def similar(common: Column | np.ndarray, sizes: Column | np.ndarray, percent: in
     return common * (100 + percent) >= sizes * percent
 
 
+def differ_little(differing: Column | np.ndarray, sizes: Column | np.ndarray, percent: int):
+    """Whether sets that differ in ``differing`` shingles, with ``sizes`` together, reach the similarity."""
+    return differing * (100 + percent) <= sizes * (100 - percent)
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The class of near-duplicates of every document.
 
@@ -199,13 +231,13 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     buckets = save_table(_needed_buckets(sets, mixed), "shingle-buckets")
 
     involved = buckets.select("name").distinct()
-    points = sets.join(involved, "name").groupBy("name").agg(F.any_value("counts").alias("counts"))
+    points = sets.join(involved, "name").select("name", "size", "counts", "odd").dropDuplicates(["name"])
     points = save_table(points, "shingle-points")
     labels = points.select("name", F.col("name").alias("label"))
     for attempt in range(HUB_ROUNDS):
-        labels = _joined(labels, _hub_pairs(buckets, labels, attempt), points, docs, n, percent)
-    labels = _joined(labels, _open_pairs(buckets, labels, points, percent), points, docs, n, percent)
-    return _smallest_ids(sets, labels)
+        near = _near_pairs(_hub_pairs(buckets, labels, attempt), points, percent)
+        labels = _joined(labels, _similar_pairs(near, docs, n, percent))
+    return _smallest_ids(sets, _joined(labels, _similar_pairs(_open_pairs(buckets, labels, points, percent), docs, n, percent)))
 
 
 def _needed_buckets(sets: DataFrame, mixed: DataFrame) -> DataFrame:
@@ -218,16 +250,19 @@ def _needed_buckets(sets: DataFrame, mixed: DataFrame) -> DataFrame:
     return ranked.where(F.col("rank") > F.col("spare")).select("name", "key").distinct()
 
 
-def _joined(labels: DataFrame, pairs: DataFrame, points: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``name, label`` after joining the classes of those of the pairs ``src, dst`` that are similar."""
-    links = _similar_pairs(pairs, points, docs, n, percent)
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``name, label`` after joining the classes of the linked sets ``src, dst``."""
     source = labels.select(F.col("name").alias("src"), F.col("label").alias("from"))
     target = labels.select(F.col("name").alias("dst"), F.col("label").alias("to"))
-    joined = connected_components(
-        labels.select(F.col("label").alias("id"), "label").distinct(),
-        links.join(source, "src").join(target, "dst").select(F.col("from").alias("src"), F.col("to").alias("dst")),
-    ).select(F.col("id").alias("label"), F.col("label").alias("class"))
-    return save_table(labels.join(joined, "label").select("name", F.col("class").alias("label")), "shingle-classes")
+    links = links.join(source, "src").join(target, "dst").select(F.col("from").alias("src"), F.col("to").alias("dst"))
+    links, seen = save_table_observed(links, "shingle-links", rows=F.count(F.lit(1)))
+    if seen["rows"] == 0:
+        return labels
+    ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    joined = connected_components(ends.withColumn("label", F.col("id")), links)
+    joined = joined.select(F.col("id").alias("label"), F.col("label").alias("class"))
+    joined = labels.join(joined, "label", "left").select("name", F.coalesce("class", "label").alias("label"))
+    return save_table(joined, "shingle-classes")
 
 
 def _hub_pairs(buckets: DataFrame, labels: DataFrame, attempt: int) -> DataFrame:
@@ -256,51 +291,65 @@ def _smallest_ids(sets: DataFrame, classes: DataFrame) -> DataFrame:
     return full.select("doc_id", F.col("size").alias("n_shingles"), "component_id").unionByName(alone)
 
 
-def _similar_pairs(pairs: DataFrame, points: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs ``src, dst`` whose sets are similar: first bounded by their counts, then by their shingles."""
-
-    def both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-        one = sets.select(F.col("name").alias("src"), F.col(column).alias("a"))
-        return pairs.join(one, "src").join(sets.select(F.col("name").alias("dst"), F.col(column).alias("b")), "dst")
+def _near_pairs(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``src, dst`` whose finer groups allow the similarity."""
+    one = points.select(F.col("name").alias("src"), F.col("odd").alias("a"), F.col("size").alias("m"))
+    two = points.select(F.col("name").alias("dst"), F.col("odd").alias("b"), F.col("size").alias("n"))
+    bits = F.zip_with("a", "b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda total, x: total + x)
+    near = pairs.join(one, "src").join(two, "dst").where(differ_little(differing, F.col("m") + F.col("n"), percent))
+    return near.select("src", "dst")
 
-    def total(counts: Column) -> Column:
-        return F.aggregate(counts, F.lit(0), lambda sum_, x: sum_ + x)
 
-    bound = total(F.zip_with("a", "b", lambda x, y: F.least(x, y)))
-    near = both(pairs, points, "counts").where(similar(bound, total(F.col("a")) + total(F.col("b")), percent))
-    near = save_table(near.select("src", "dst"), "candidate-pairs")
+def _similar_pairs(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs ``src, dst`` whose sets are similar, compared shingle by shingle."""
+    pairs, seen = save_table_observed(pairs, "candidate-pairs", rows=F.count(F.lit(1)))
+    if seen["rows"] == 0:
+        return pairs
     # Texts are read again rather than shuffled: few sets are left to compare.
-    names = near.select(F.explode(F.array("src", "dst")).alias("name"))
-    found = both(near, save_table(_shingles(docs, n, hash_filter(names, "name")), "shingles"), "shingles")
+    names = pairs.select(F.explode(F.array("src", "dst")).alias("name"))
+    sets = save_table(_shingles(docs, n, hash_filter(names, "name")), "shingles")
+    one = sets.select(F.col("name").alias("src"), F.col("shingles").alias("a"))
+    two = sets.select(F.col("name").alias("dst"), F.col("shingles").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
-    return found.where(similar(common, F.size("a") + F.size("b"), percent)).select("src", "dst")
+    found = pairs.join(one, "src").join(two, "dst").where(similar(common, F.size("a") + F.size("b"), percent))
+    return found.select("src", "dst")
 
 
 def _open_pairs(buckets: DataFrame, labels: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one bucket but different classes that can be similar by their counts."""
+    """Pairs of one bucket but different classes that can be similar by their counts and finer groups."""
     rows = buckets.select("key", "name").join(labels, "name")
     open_keys = rows.groupBy("key").agg(
         F.min("label").alias("least"), F.max("label").alias("most"), F.count(F.lit(1)).alias("rows")
     )
-    open_keys = open_keys.where(F.col("least") < F.col("most"))
-    blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
-    rows = rows.join(open_keys.select("key", blocks.alias("blocks")), "key").join(points.select("name", "counts"), "name")
+    blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("blocks")
+    open_keys = open_keys.where(F.col("least") < F.col("most")).select("key", "rows", blocks)
+    open_keys, seen = save_table_observed(open_keys, "open-buckets", rows=F.sum("rows"))
+    rows = rows.join(open_keys.select("key", "blocks"), "key").join(points.select("name", "counts", "odd"), "name")
     # A row of a large bucket meets every block, its own too: blocks i <= j share the task (i, j).
     own = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     rows = rows.withColumn("own", own).withColumn("other", other)
-    spread = F.when(F.col("blocks") > 1, F.col("key")).otherwise(F.pmod(F.xxhash64("key"), F.lit(512)))
+    # Small buckets share tasks of about as many rows as a block.
+    together = F.pmod(F.xxhash64("key"), F.lit((seen["rows"] or 0) // BLOCK_ROWS + 1))
     rows = rows.select(
-        spread.alias("task"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-        "key", "name", "label", "counts",
+        F.when(F.col("blocks") > 1, F.col("key")).otherwise(together).alias("task"),
+        F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+        "key", "name", "label", "counts", "odd",
     )
 
     def search(group: pa.Table) -> pa.Table:
-        counts = np.stack(group["counts"].to_numpy()).astype(np.int64)
+        counts, odd = (np.stack(group[c].to_numpy()) for c in ("counts", "odd"))
         key, name, label = (group[c].to_numpy() for c in ("key", "name", "label"))
-        a, b = CountTree(key, counts).similar_pairs(percent)
-        apart = label[a] != label[b]
-        return pa.table({"src": name[a[apart]], "dst": name[b[apart]]})
+        a, b = CountTree(key, counts.astype(np.int64)).similar_pairs(percent)
+        a, b = (x[label[a] != label[b]] for x in (a, b))
+        size = counts.sum(axis=1)
+        near = [
+            differ_little(np.bitwise_count((odd[i] ^ odd[j]).view(np.uint64)).sum(axis=1, dtype=np.int64), size[i] + size[j], percent)
+            for i, j in ((a[k : k + BLOCK_ROWS], b[k : k + BLOCK_ROWS]) for k in range(0, len(a), BLOCK_ROWS))
+        ]
+        near = np.concatenate([np.zeros(0, dtype=bool), *near])
+        return pa.table({"src": np.minimum(name[a], name[b])[near], "dst": np.maximum(name[a], name[b])[near]})
 
     return rows.groupBy("task", "i", "j").applyInArrow(search, "src long, dst long").distinct()
 

@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from placeweave.llm import benchmark_leaks, byte_pairs, exact_copies, personal_data, quality, repeated_lines
@@ -34,7 +35,7 @@ def plain_classes(rows, n, percent):
     """Components by comparing all pairs that share a shingle."""
     sets = {}
     for doc, text in rows:
-        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda found: found[0].lower(), text or ""))
         sets[doc] = {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
     least = {doc: doc for doc in sets}
     held = collections.defaultdict(list)
@@ -84,6 +85,19 @@ def test_similar_documents_among_many_that_share_a_passage(spark):
         assert 50 < len({c for _, _, c in expected}) < 480
 
 
+def test_finer_groups_never_rule_out_similar_sets():
+    pick = np.random.default_rng(5)
+    for size in (1, 3, 40, 700, 20_000):
+        pool = pick.permutation(np.unique(pick.integers(0, 2**64, 2 * size, dtype=np.uint64)))
+        for gone in (0, 1, size // 19, size // 9, size // 2):
+            sets = np.sort(pool[:size]), np.sort(pool[gone : size + gone])
+            words = shingle_join.odd_groups(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+            differing = int(np.bitwise_count(words[0] ^ words[1]).sum())
+            apart = len(np.setxor1d(*sets))
+            assert differing <= apart and (apart - differing) % 2 == 0
+            assert apart > 100 or apart - differing <= 12
+
+
 def test_encoding_is_that_of_the_public_library(tokenizers):
     import tiktoken
 
