@@ -3,12 +3,13 @@
 A rule names a host and the start of a path.  Where no rule fits, the
 templates of the host decide.  A template is a path whose variable segments
 are wildcards: below each branch of a host's path tree, segments that hardly
-ever repeat become ``*``.  Sibling branches whose share of blocked urls does
-not differ significantly are merged into one.  A template is rejected when
-too few of its labelled urls are good, with the share drawn towards that of
-its host and of the whole table where labels are few.
+ever repeat become ``*``.  At every level, mostly good siblings are merged into
+one branch, and mostly bad ones into another, but for those whose share of
+blocked urls differs significantly from that of the others.  A template is rejected when too few of its labelled urls are
+good, with the share drawn towards good where labels are few.
 
-Labels are the urls that a rule decides.
+Labels are the urls that a rule decides.  A template that holds none says
+nothing about its urls and is allowed, whatever its siblings are like.
 """
 
 from __future__ import annotations
@@ -48,10 +49,14 @@ LEAST_URLS = 5
 VARIABLE_SHARE = 0.2
 #: Branches differ when their blocked shares lie this many standard errors apart.
 Z_APART = 2.58
-#: Urls that the share of the level above counts as.
+#: Good urls that every template is credited with.
 PRIOR_WEIGHT = 10.0
 #: A template with a lower share of good urls is rejected.
 LEAST_PURITY = 0.5
+#: Stand for the merged siblings below one branch.
+MERGED_GOOD, MERGED_BAD = "(good)", "(bad)"
+#: A branch with more than this part of all urls is hot; at most as many are, so they can be broadcast.
+HOT_PART = 1000
 
 
 def url_host(url: Column) -> Column:
@@ -90,9 +95,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], levels: int = LEVELS) ->
     Returns ``page_id, host, path, rule, verdict, template, purity``; ``rule``
     is null where the template decides.  A null url or one without ``://`` has
     an empty host and path and is judged like any other host.  Repeated rows
-    are judged alike.  Without any labelled url everything else is allowed.
-    Other columns are ignored.
+    are judged alike.  ``purity`` is null for templates without labelled urls,
+    which are allowed.  Other columns are ignored.
     """
+    hot = pages.count() // HOT_PART
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     fit = fitting_rule(F.col("host"), F.col("path"), rules)
     steps = F.split(F.regexp_replace("path", "^/", ""), "/", levels + 1)
@@ -101,67 +107,88 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], levels: int = LEVELS) ->
         steps.alias("steps"), F.lit("").alias("template"),
     )
     for level in range(levels):
-        urls = _next_level(urls, level)
+        urls = _next_level(urls, level, hot)
     deeper = F.when(F.size("steps") > levels, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))
     urls = save_table(urls.withColumn("template", deeper).drop("steps"), "url-templates")
 
-    purity = save_table(template_purity(urls), "template-purity")
+    counts = urls.groupBy("host", "template").agg(
+        F.count(F.lit(1)).alias("urls"), F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("bad")
+    )
+    branches = save_table(counts.where(F.col("labelled") > 0), "url-branches")
+    purity = save_table(template_purity(branches).join(branches.select("host", "template", "urls"), ["host", "template"]), "template-purity")
     learned = F.when(F.col("purity") < LEAST_PURITY, "block").otherwise("allow")
-    return urls.join(purity, ["host", "template"], "left").select(
+    return _with_facts(urls, purity, hot).select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"),
         F.coalesce("merged", "template").alias("template"), "purity",
     )
 
 
-def _next_level(urls: DataFrame, level: int) -> DataFrame:
+def _with_facts(urls: DataFrame, branches: DataFrame, hot: int) -> DataFrame:
+    """Left join of ``urls`` with what is known of their ``host, template``.
+
+    Branches of more than ``hot`` urls are broadcast, and their urls spread
+    over all tasks of the join with the other branches.
+    """
+    facts = [c for c in branches.columns if c not in ("host", "template", "urls")]
+    known = branches.select("host", "template", F.struct(*facts).alias("fact"), "urls")
+    large = known.where(F.col("urls") > hot).select("host", "template", F.col("fact").alias("large"))
+    small = known.where(F.col("urls") <= hot).select("host", "template", "fact", F.lit(0).cast("long").alias("spread"))
+    spread = F.when(F.col("large").isNotNull(), F.xxhash64("page_id", "path")).otherwise(0)
+    urls = urls.join(F.broadcast(large), ["host", "template"], "left").withColumn("spread", spread)
+    # A spread url can meet no other branch: its own is among the large ones.
+    joined = urls.join(small, ["host", "template", "spread"], "left").withColumn("fact", F.coalesce("large", "fact"))
+    return joined.select("*", "fact.*").drop("large", "fact", "spread")
+
+
+def _next_level(urls: DataFrame, level: int, hot: int) -> DataFrame:
     """Add one segment to each template, as a wildcard where segments vary."""
     step = F.get("steps", F.lit(level))
-    below = urls.where(step.isNotNull())
-    nodes = below.groupBy("host", "template").agg(
-        F.count(F.lit(1)).alias("urls"), F.approx_count_distinct(step).alias("segments")
+    nodes = urls.groupBy("host", "template").agg(
+        F.count(F.lit(1)).alias("urls"), F.count(step).alias("below"), F.approx_count_distinct(step).alias("segments")
     )
-    varying = nodes.where((F.col("urls") >= LEAST_URLS) & (F.col("segments") > F.col("urls") * VARIABLE_SHARE))
-    varying = varying.select("host", "template", F.lit(True).alias("varies"))
+    varies = (F.col("below") >= LEAST_URLS) & (F.col("segments") > F.col("below") * VARIABLE_SHARE)
+    nodes = nodes.select("host", "template", "urls", varies.alias("varies")).where(F.col("varies") | (F.col("urls") > hot))
     segment = F.when(F.col("varies") | step.rlike("^[0-9]+$"), "*").otherwise(step)
     grown = F.when(step.isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), segment))
-    return urls.join(varying, ["host", "template"], "left").withColumn("template", grown).drop("varies")
+    return _with_facts(urls, nodes, hot).withColumn("template", grown).drop("varies")
 
 
-def template_purity(urls: DataFrame) -> DataFrame:
-    """The smoothed share of good urls of each template, after merging similar branches.
+def template_purity(branches: DataFrame) -> DataFrame:
+    """The smoothed share of good urls of each labelled template, after merging alike siblings.
 
-    Takes ``host, template, ruled`` and returns ``host, template, merged, purity``.
+    Takes ``host, template, labelled, bad`` and returns ``host, template, merged, purity``.
     """
-    bad = F.count_if(F.col("ruled") == "block")
-    branches = save_table(
-        urls.groupBy("host", "template").agg(F.count("ruled").alias("labelled"), bad.alias("bad")), "url-branches"
-    )
-    hosts = branches.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("bad").alias("host_bad"))
-    overall = branches.agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
-
-    # A branch is compared with the other branches of its host; alike ones become the host's common template.
-    branches = branches.join(hosts, "host")
-    others, others_bad = F.col("host_labelled") - F.col("labelled"), F.col("host_bad") - F.col("bad")
-    pooled = F.col("host_bad") / F.nullif("host_labelled", F.lit(0))
-    error = F.sqrt(pooled * (1 - pooled) * (1 / F.nullif("labelled", F.lit(0)) + 1 / F.nullif(others, F.lit(0))))
-    apart = F.abs(F.try_divide("bad", "labelled") - F.try_divide(others_bad, others)) > Z_APART * error
-    merged = F.when(apart, F.col("template")).otherwise("/**")
-    branches = branches.withColumn("merged", F.coalesce(merged, F.lit("/**")))
-    groups = branches.groupBy("host", "merged").agg(
-        F.sum("labelled").alias("group_labelled"), F.sum("bad").alias("group_bad")
-    )
+    steps = F.split("template", "/")
 
-    def drawn(good: Column, labelled: Column, prior: Column) -> Column:
-        return (good + PRIOR_WEIGHT * prior) / (labelled + PRIOR_WEIGHT)
+    def node(depth: Column) -> Column:
+        above = F.when(depth > 0, F.array_join(F.slice(steps, F.lit(1), depth), "/"))
+        return F.struct(
+            depth.alias("depth"), F.get(steps, depth).alias("step"), above.alias("above"),
+            F.array_join(F.slice(steps, F.lit(1), depth + 1), "/").alias("prefix"),
+        )
 
-    prior = drawn(F.col("all_labelled") - F.col("all_bad"), F.col("all_labelled"), F.lit(1.0))
-    by_host = drawn(F.col("host_labelled") - F.col("host_bad"), F.col("host_labelled"), prior)
-    purity = drawn(F.col("group_labelled") - F.col("group_bad"), F.col("group_labelled"), by_host)
-    return (
-        branches.join(groups, ["host", "merged"])
-        .join(F.broadcast(overall))  # one row
-        .select("host", "template", "merged", purity.alias("purity"))
+    path = F.transform(F.sequence(F.lit(0), F.size(steps) - 1), node)
+    levels = branches.select("host", "template", "labelled", "bad", F.inline(path))
+    nodes = levels.groupBy("host", "above", "prefix").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+    kind = F.when(2 * F.col("bad") > F.col("labelled"), MERGED_BAD).otherwise(MERGED_GOOD)
+    nodes = nodes.where(F.col("above").isNotNull()).withColumn("kind", kind)
+    siblings = nodes.groupBy("host", "above", "kind").agg(F.sum("labelled").alias("all"), F.sum("bad").alias("all_bad"))
+
+    # A branch is compared with its other siblings of the same kind.
+    others, others_bad = F.col("all") - F.col("labelled"), F.col("all_bad") - F.col("bad")
+    pooled = F.col("all_bad") / F.col("all")
+    error = F.sqrt(pooled * (1 - pooled) * F.try_divide(F.col("all"), F.col("labelled") * others))
+    near = F.abs(F.col("bad") / F.col("labelled") - F.try_divide(others_bad, others)) <= Z_APART * error
+    alike = nodes.join(siblings, ["host", "above", "kind"]).where(near).select("host", "prefix", F.col("kind").alias("alike"))
+
+    named = levels.join(alike, ["host", "prefix"], "left").groupBy("host", "template", "labelled", "bad").agg(
+        F.array_sort(F.collect_list(F.struct("depth", F.coalesce("alike", "step").alias("step")))).alias("path")
     )
+    named = named.withColumn("merged", F.array_join("path.step", "/"))
+    groups = named.groupBy("host", "merged").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+    good = F.col("labelled") - F.col("bad") + PRIOR_WEIGHT
+    groups = groups.select("host", "merged", (good / (F.col("labelled") + PRIOR_WEIGHT)).alias("purity"))
+    return named.select("host", "template", "merged").join(groups, ["host", "merged"])
 
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:

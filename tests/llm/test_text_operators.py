@@ -208,6 +208,31 @@ def test_rules_decide_before_templates(spark):
     assert got[2][2:] == ("com/de/", "block") and got[3][:3] == ("x.net", "", None) and got[4][:2] == got[5][:2] == ("", "")
 
 
+def test_unlabelled_branches_are_not_judged_by_their_siblings(spark):
+    # Made-up pages: labels lie below /de (blocked) and /fr (allowed) only.
+    urls = [f"http://a.com/{kind}/{k}" for kind in ("de", "fr", "en", "es") for k in range(60)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_templates.judge_urls(pages, url_templates.PAGE_RULES).collect()
+    assert len(got) == len(urls)
+    assert {(r["path"][:4], r["verdict"], r["template"]) for r in got} == {
+        ("/de/", "block", "/de/*"), ("/fr/", "allow", "/fr/*"), ("/en/", "allow", "/en/*"), ("/es/", "allow", "/es/*")
+    }
+    assert all((r["purity"] is None) == (r["path"][:3] in ("/en", "/es")) for r in got)
+
+
+def test_templates_with_mostly_blocked_urls_are_rejected(spark):
+    # Made-up pages: under /shop and /sale the rule knows most pages as bad, under /news none.
+    rules = [url_templates.Rule("block", "a.com", f"/{kind}/{k}") for kind in ("shop", "sale") for k in range(1, 9)]
+    rules.append(url_templates.Rule("allow", "a.com", "/news/1"))
+    urls = [f"http://a.com/{kind}/{k}" for kind in ("shop", "sale", "news") for k in range(100, 1000, 7)]
+    pages = spark.createDataFrame(list(enumerate(urls)) * 2 + [(None, None)], "page_id long, url string")
+    got = url_templates.judge_urls(pages, rules).collect()
+    assert len(got) == 2 * len(urls) + 1
+    learned = {(r["path"][:5], r["verdict"], r["template"]) for r in got if r["rule"] is None and r["host"]}
+    alike = f"/{url_templates.MERGED_BAD}/*"
+    assert learned == {("/shop", "block", alike), ("/sale", "block", alike), ("/news", "allow", "/news/*")}
+
+
 def test_votes_make_labels():
     likely = quality.label_probabilities({"ggg": 80, "ggp": 5, "ppp": 15, "ppg": 3})
     assert likely["ggg"] > 0.9 > 0.1 > likely["ppp"]
