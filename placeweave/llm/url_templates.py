@@ -114,8 +114,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], levels: int = LEVELS) ->
     counts = urls.groupBy("host", "template").agg(
         F.count(F.lit(1)).alias("urls"), F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("bad")
     )
-    branches = save_table(counts.where(F.col("labelled") > 0), "url-branches")
-    purity = save_table(template_purity(branches).join(branches.select("host", "template", "urls"), ["host", "template"]), "template-purity")
+    branches = save_table(counts.where((F.col("labelled") > 0) | (F.col("urls") > hot)), "url-branches")
+    purity = template_purity(branches.where(F.col("labelled") > 0))
+    purity = save_table(branches.select("host", "template", "urls").join(purity, ["host", "template"], "left"), "template-purity")
     learned = F.when(F.col("purity") < LEAST_PURITY, "block").otherwise("allow")
     return _with_facts(urls, purity, hot).select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"),
