@@ -242,11 +242,14 @@ def _listed(spans):
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kind[s["kind"]], s["start"], s["end"])), ",")
 
 
+def _count_of(kind: int):
+    # A second parameter of the lambda would be the place in the list.
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Counts, digest and list of the personal spans of every document of ``root``."""
     found = personal_data(read_table(spark, root, "documents"))
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:4])
-    ]
+    counts = [_count_of(k).alias(f"n_{name}") for k, name in enumerate(KINDS[:4])]
     every = _listed(F.array_sort(F.concat("spans", "disclosing")))
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("spans")), 256).alias("base_sha256"), every.alias("spans"))

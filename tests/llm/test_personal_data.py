@@ -46,3 +46,11 @@ def test_whole_texts_are_sanitised(spark):
     got = sorted(((r["doc_id"], r["text"]) for r in personal_data.sanitise_texts(docs).collect()), key=repr)
     assert len(got) == len(rows) and not any("ann@" in (text or "") for _, text in got)
     assert [t for k, t in got if k == 9] == ["ask  today"] * 2 and dict(got)[10] is None and dict(got)[12] == "call [phone] é"
+
+
+def test_entities_are_counted_by_kind(spark, tmp_folder):
+    # Made-up addresses and numbers.
+    rows = [(1, "a@b.example 1.2.3.4 5.6.7.8 9.9.9.9"), (2, "4111 1111 1111 1111 or c@d.example, e@f.example"), (3, "+1 555 123 4567"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_folder}/documents.parquet")
+    got = personal_data.document_personal_data(spark, tmp_folder).select("doc_id", "n_email", "n_ip", "n_card", "n_phone")
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 3, 0, 0), (2, 2, 0, 1, 0), (3, 0, 0, 0, 1), (4, 0, 0, 0, 0)]
