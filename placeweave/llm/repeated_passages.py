@@ -83,19 +83,24 @@ def anchored_pieces(text: np.ndarray, bounds: np.ndarray, length: int) -> tuple[
     np.add.at(change, np.maximum(bounds[:-1], bounds[1:] - length + 1), 1)
     np.add.at(change, bounds[1:], -1)
     whole = np.cumsum(change[:-1]) == 0
-    found = []
-    for low in range(0, len(text) - length + 1, BLOCK_WINDOWS):
+    found, low = [], 0
+    while low < len(text) - length + 1:
         part = text[low : low + BLOCK_WINDOWS + length - 1]
         hashes = _gram_hashes(part)
         at = _first_least(hashes, length - ANCHOR + 1)
         inside = whole[low : low + len(at)]
         begins = inside.copy()
         begins[1:] &= (at[1:] != at[:-1]) | ~inside[:-1]
-        first = np.flatnonzero(begins)
+        first, step = np.flatnonzero(begins), len(at)
+        if inside[-1] and low + step < len(text) - length + 1:
+            # The last piece may go on.  The next block begins with it, so that a text has the same pieces in any batch.
+            step = int(first[-1])
+            first, inside = first[:-1], inside[:step]
         if len(first):
             count = np.add.reduceat(inside, first, dtype=np.int64)
             piece = _piece_hashes(hashes, first, count + length - 1)
             found.append((first + low, count, _top_bits(mix(hashes[at[first]]), ANCHOR_BITS), _top_bits(piece, PIECE_BITS)))
+        low += step
     if not found:
         return (np.zeros(0, dtype=np.int64),) * 4
     return tuple(map(np.concatenate, zip(*found)))

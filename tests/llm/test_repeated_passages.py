@@ -78,6 +78,17 @@ def test_long_texts_are_cut_without_loss():
     assert covered.tolist() == [*range(30, 951), *range(1000, len(text) - 49)]
 
 
+def test_a_text_has_the_same_pieces_wherever_it_lies_in_a_batch():
+    text = np.frombuffer(b"".join(b"%d," % (k * k) for k in range(60000)), np.uint8)
+    alone = repeated_passages.anchored_pieces(text, np.array([0, len(text)]), 50)
+    for before in (7, 60, 1001):
+        behind = np.concatenate((text[:before], text))
+        start, *others = repeated_passages.anchored_pieces(behind, np.array([0, before, len(behind)]), 50)
+        own = start >= before
+        assert (start[own] - before).tolist() == alone[0].tolist()
+        assert all(a[own].tolist() == b.tolist() for a, b in zip(others, alone[1:]))
+
+
 def test_odd_rows(spark):
     long = "some words that stand in several of these rows, more than fifty bytes"
     rows = [(1, None, "a"), (2, "", "a"), (3, long, None), (3, long, None), (3, "x" + long, None), (4, long, "b"), (4, "é", "b"), (None, long, "b")]
