@@ -128,7 +128,8 @@ def official_identity_clusters_of(lines: DataFrame) -> DataFrame:
     Each contact shared by several officials is first contracted to a star
     around its smallest official id: that keeps every component as it is,
     halves the path lengths and leaves a graph of officials only.  The
-    (official, contact) pairs are decoded once and saved.  Returns
+    (official, contact) pairs are decoded once and saved.  Officials are
+    numbered, so that no round moves their long ids.  Returns
     ``official_id, cluster, size`` with ``cluster`` the smallest official id
     of the component.
     """
@@ -145,14 +146,17 @@ def official_identity_clusters_of(lines: DataFrame) -> DataFrame:
         ),
     )
     pairs = save_table(people.select("official", F.explode_outer(contacts).alias("contact")).distinct(), "contacts")
-    links = pairs.where(F.col("contact").isNotNull())
-    hubs = links.groupBy("contact").agg(F.min("official").alias("hub"))
-    stars = links.join(hubs, "contact").select(F.col("official").alias("src"), F.col("hub").alias("dst"))
-    officials = pairs.select(F.col("official").alias("id")).distinct().withColumn("label", F.col("id"))
-    labels = connected_components(officials, stars.where(F.col("src") != F.col("dst")))
-    clusters = labels.select(F.col("id").alias("official_id"), F.col("label").alias("cluster"))
-    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    return clusters.join(sizes, "cluster").select("official_id", "cluster", "size")
+    # Saved, so that every official keeps its number.
+    officials = save_table(pairs.select("official").distinct().withColumn("id", F.monotonically_increasing_id()), "officials")
+    links = save_table(pairs.where(F.col("contact").isNotNull()).join(officials, "official").select("contact", "id"), "contact-links")
+    hubs = links.groupBy("contact").agg(F.min("id").alias("hub"))
+    stars = links.join(hubs, "contact").select(F.col("id").alias("src"), F.col("hub").alias("dst")).where(F.col("src") != F.col("dst"))
+    # Only officials with a shared contact take part in the rounds.
+    ends = stars.select(F.explode(F.array("src", "dst")).alias("id")).distinct().withColumn("label", F.col("id"))
+    labels = connected_components(ends, stars)
+    named = officials.join(labels, "id", "left").select("official", F.coalesce("label", "id").alias("label"))
+    clusters = named.groupBy("label").agg(F.min("official").alias("cluster"), F.count(F.lit(1)).alias("size"))
+    return named.join(clusters, "label").select(F.col("official").alias("official_id"), "cluster", "size")
 
 
 def official_identity_clusters(spark: SparkSession, root: str) -> DataFrame:

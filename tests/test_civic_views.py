@@ -90,6 +90,15 @@ def test_identity_clusters_match_union_find(spark, data_root, folder):
     assert got == expected
 
 
+def test_identity_clusters_join_numbers_rather_than_names(spark, data_root, monkeypatch):
+    from placeweave.plans import graphs
+
+    given, join = [], graphs.connected_components
+    monkeypatch.setattr(graphs, "connected_components", lambda v, e: given.extend((v.dtypes, e.dtypes)) or join(v, e))
+    graphs.official_identity_clusters_of(_lines(spark, data_root, "sf0.001").select("value"))
+    assert given == [[("id", "bigint"), ("label", "bigint")], [("src", "bigint"), ("dst", "bigint")]]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_civic_entities_and_relationships(spark, data_root, folder):
     from placeweave.plans.graphs import civic_graph
