@@ -77,24 +77,32 @@ def division_names(ids: DataFrame) -> DataFrame:
 
 
 def place_names(places: DataFrame) -> DataFrame:
-    """US places with every name they are known by (``geonameid, state, key, place_name``)."""
+    """US places with every name they are known by (``geonameid, state, key, place_name``); rows may repeat."""
     us = places.where(F.col("country_code") == "US").select("geonameid", "name", "asciiname", "alternatenames", "admin1_code")
     alternates = F.coalesce(F.split("alternatenames", ","), F.array().cast("array<string>"))
     forms = us.select(
         "geonameid",
         F.col("admin1_code").alias("state"),
         F.col("name").alias("place_name"),
-        F.explode(F.concat(F.array("name", "asciiname"), alternates)).alias("text"),
+        F.explode(F.array_distinct(F.concat(F.array("name", "asciiname"), alternates))).alias("text"),
     )
     return forms.select("geonameid", "state", "place_name", name_key(F.col("text")).alias("key")).where(
         F.col("key").isNotNull() & F.col("state").isNotNull()
-    ).distinct()
+    )
 
 
 def _most_edits(key: Column, share: float) -> Column:
     return F.greatest(F.lit(1), F.floor(F.length(key) * F.lit(share) + F.lit(1e-9))).cast("int")
 
 
+def _held_pieces(known: DataFrame) -> DataFrame:
+    """``state, pkey, at, piece`` of every name; places of one name count once, since a name gives many pieces."""
+    sizes = known.select("state", "pkey").distinct().select("*", F.explode(F.sequence(F.lit(1), F.lit(PIECE_LENGTH))).alias("size"))
+    return sizes.where(F.length("pkey") >= F.col("size")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.length("pkey") - F.col("size"))).alias("at")
+    ).select("state", "pkey", "at", F.substring("pkey", F.col("at") + 1, F.col("size")).alias("piece"))
+
+
 def closest_places(names: DataFrame, known: DataFrame, max_share: float) -> DataFrame:
     """The places of its state that are closest to each of ``names`` (``name_id, state, key``).
 
@@ -112,16 +120,14 @@ def closest_places(names: DataFrame, known: DataFrame, max_share: float) -> Data
         F.substring("key", F.col("start") + 1, size).alias("piece"),
         F.explode(F.sequence(F.col("start") - edits, F.col("start") + edits)).alias("at"),
     )
-    sizes = known.withColumnRenamed("key", "pkey").select("*", F.explode(F.sequence(F.lit(1), F.lit(PIECE_LENGTH))).alias("size"))
-    held = sizes.where(F.length("pkey") >= F.col("size")).select(
-        "*", F.explode(F.sequence(F.lit(0), F.length("pkey") - F.col("size"))).alias("at")
-    ).withColumn("piece", F.substring("pkey", F.col("at") + 1, F.col("size")))
-    pairs = wanted.join(held, ["state", "piece", "at"]).withColumn("distance", F.levenshtein("key", "pkey"))
+    known = known.withColumnRenamed("key", "pkey")
+    pairs = wanted.join(_held_pieces(known), ["state", "piece", "at"]).withColumn("distance", F.levenshtein("key", "pkey"))
     close = pairs.where(F.col("distance") <= edits).select(
-        "name_id", "geonameid", "place_name", "distance", (F.col("distance") / length).alias("share")
+        "name_id", "state", "pkey", "distance", (F.col("distance") / length).alias("share")
     )
     best = F.min("distance").over(Window.partitionBy("name_id"))
-    return close.distinct().withColumn("__best", best).where(F.col("distance") == F.col("__best")).drop("__best")
+    closest = close.distinct().withColumn("__best", best).where(F.col("distance") == F.col("__best"))
+    return closest.join(known, ["state", "pkey"]).select("name_id", "geonameid", "place_name", "distance", "share").distinct()
 
 
 def learned_share(pairs: DataFrame, places: DataFrame) -> float:

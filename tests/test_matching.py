@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from placeweave import schemas
-from placeweave.plans.matching import closest_places, learned_share, match_place_names, name_key, place_names
+from placeweave.plans.matching import _held_pieces, closest_places, learned_share, match_place_names, name_key, place_names
 from placeweave.plans.reports import division_place_link
 from placeweave.sources.tables import read_table
 
@@ -61,3 +61,10 @@ def test_kind_words_in_front_and_early_typing_errors_match(spark):
     names = names.select("name_id", F.lit("ZZ").alias("state"), name_key(F.col("name")).alias("key"))
     known = spark.createDataFrame([(7, "ZZ", "Greenville", "greenville")], "geonameid long, state string, place_name string, key string")
     assert {(r["name_id"], r["distance"]) for r in closest_places(names, known, 0.25).collect()} == {(1, 0), (2, 2), (3, 0)}
+
+
+def test_places_of_one_name_give_its_pieces_once(spark):
+    known = spark.createDataFrame([("ZZ", "abcd", 1), ("ZZ", "abcd", 2), ("YY", "abcd", 3)], "state string, pkey string, geonameid long")
+    pieces = _held_pieces(known)
+    assert pieces.columns == ["state", "pkey", "at", "piece"]
+    assert pieces.count() == pieces.distinct().count() == 2 * (4 + 3 + 2)
