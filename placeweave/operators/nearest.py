@@ -100,7 +100,7 @@ def nearest(points: DataFrame, places: DataFrame, few: int = FEW_PLACES) -> Data
     of :func:`plain_longitude`; rows without a group have no nearest place.
     """
     known = save_table(_on_sphere(places.groupBy("grp", "lat", "lon").agg(F.min("id").alias("id"))), "places")
-    asked = _on_sphere(points.where("grp is not null").select("grp", "lat", "lon").distinct())
+    asked = points.where("grp is not null").select("grp", "lat", "lon").distinct()
     # Saved, so that every point keeps its number.
     front = save_table(asked.withColumn("point", F.monotonically_increasing_id()), "points")
     front = front.withColumn("bound", F.lit(float("inf")))
@@ -109,11 +109,13 @@ def nearest(points: DataFrame, places: DataFrame, few: int = FEW_PLACES) -> Data
         one = [F.first(c).alias(f"one_{c}") for c in "xyz"]  # all from the same row
         cells = known.select("grp", "x", "y", "z", *_cells(level)).groupBy("grp", *CELL).agg(F.count(F.lit(1)).alias("n"), *one)
         met = front.join(cells.select("*", *(F.floor(F.col(i) / 4).alias(f"{i}_up") for i in CELL)), ["grp", *above])
-        bound = F.min(F.least(_to_one(), "bound")).over(Window.partitionBy("point"))
-        near = met.withColumn("bound", bound).where(_to_cell(level) <= F.col("bound")).select(
-            "point", "grp", "lat", "lon", "x", "y", "z", "bound", *CELL,
+        # Only what the bound leaves is shuffled, and of each cell only how near it is.
+        met = _on_sphere(met).select(
+            "point", "grp", "lat", "lon", F.least(_to_one(), "bound").alias("bound"), *CELL, _to_cell(level).alias("to_cell"),
             (F.lit(level == LAST_LEVEL) | (F.col("n") <= few)).alias("last"),
-        )
+        ).where(F.col("to_cell") <= F.col("bound"))
+        bound = F.min("bound").over(Window.partitionBy("point"))
+        near = met.withColumn("bound", bound).where(F.col("to_cell") <= F.col("bound")).drop("to_cell")
         near, seen = save_table_observed(near, "cells", more=F.count_if(~F.col("last")))
         there = known.select("grp", *_cells(level), "id", F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"))
         pairs = near.where("last").join(there, ["grp", *CELL])
@@ -123,7 +125,7 @@ def nearest(points: DataFrame, places: DataFrame, few: int = FEW_PLACES) -> Data
             break
         above = [f"{i}_up" for i in CELL]
         front = near.where("not last").select(
-            "point", "grp", "lat", "lon", "x", "y", "z", "bound", *(F.col(i).alias(f"{i}_up") for i in CELL)
+            "point", "grp", "lat", "lon", "bound", *(F.col(i).alias(f"{i}_up") for i in CELL)
         )
     found = reduce(DataFrame.unionByName, answers).groupBy("point", "grp", "lat", "lon").agg(F.min("found").alias("found"))
     return found.select("grp", "lat", "lon", "found.id", distance_km(F.col("found.far")).alias("distance_km"))

@@ -109,3 +109,11 @@ def test_whole_addresses(spark, data_root):
     got = address_geocoding(spark, root).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
     assert any(r["geonameid"] for r in got)
+
+
+def test_levels_carry_positions_once(spark, monkeypatch):
+    carried, save = [], nearest_module.save_table_observed
+    monkeypatch.setattr(nearest_module, "save_table_observed", lambda df, *a, **k: carried.append(df.columns) or save(df, *a, **k))
+    rows = spark.createDataFrame([("ZZ", 1.0, 2.0, 7)], "grp string, lat double, lon double, id long")
+    assert nearest_module.nearest(rows.drop("id"), rows).first()["id"] == 7
+    assert carried == [["point", "grp", "lat", "lon", "bound", "ix", "iy", "iz", "last"]]
