@@ -219,6 +219,11 @@ class Codec:
         except _Unsafe:
             return self._encode_matches(text)
 
+    def forget(self) -> None:
+        """Free all that was remembered; the vocabulary stays."""
+        for memory in (self.pieces, self.spaced, self.vocabulary.apart):
+            memory.clear()
+
     def decode(self, ids: str) -> bytes:
         """The bytes that ids joined by spaces stand for."""
         return b"".join(map(self.tokens.__getitem__, ids.split()))
@@ -245,6 +250,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
                 bounds = np.cumsum([0, *(x.count(" ") + 1 if x else 0 for x in ids)])
                 every = np.fromstring(" ".join(filter(None, ids)), dtype=np.int32, sep=" ")
                 yield pa.RecordBatch.from_arrays([part["doc_id"].cast(pa.int64()), as_lists(every, bounds)], ["doc_id", "ids"])
+        codec.forget()  # the process goes on to other tasks, which need the memory
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 

@@ -55,6 +55,8 @@ SIZE_STEP = 1.3
 HUB_ROUNDS = 2
 #: Rows of a bucket that one task compares with as many others at a time.
 BLOCK_ROWS = 2000
+#: Bytes of text whose shingles are hashed at once; the arrays for them take about twenty times as much.
+PART_BYTES = 1 << 20
 #: Boxes of the R-tree hold this many points or boxes.
 FANOUT = 16
 
@@ -149,7 +151,7 @@ def describe_sets(docs: DataFrame, n: int, percent: int, wanted: np.ndarray | No
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = Buckets(percent)
         for batch in batches:
-            for part in parts(batch):
+            for part in parts(batch, PART_BYTES):
                 values, bounds = shingle_sets(part["text"], n)
                 size = np.diff(bounds)
                 name = set_names(values, bounds)
@@ -192,7 +194,7 @@ def _shingles(docs: DataFrame, n: int, wanted: np.ndarray) -> DataFrame:
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in parts(batch):
+            for part in parts(batch, PART_BYTES):
                 values, bounds = shingle_sets(part["text"], n)
                 name = set_names(values, bounds)
                 sets = pa.RecordBatch.from_arrays([as_signed(name), as_lists(values.view(np.int64), bounds)], ["name", "shingles"])

@@ -110,6 +110,14 @@ def test_encoding_is_that_of_the_public_library(tokenizers):
         assert codec.decode(ids) == text.encode()
 
 
+def test_a_codec_can_free_what_it_remembers(tokenizers):
+    codec = byte_pairs.Codec(byte_pairs.Vocabulary.from_file(f"{tokenizers}/byte_bpe_50k.tiktoken"))
+    before = codec.encode("some wordlets to remember")
+    codec.forget()
+    assert not codec.pieces and not codec.spaced and not codec.vocabulary.apart
+    assert codec.encode("some wordlets to remember") == before
+
+
 def test_edits_give_the_encoding_of_the_edited_bytes(tokenizers):
     vocabulary = byte_pairs.Vocabulary.from_file(f"{tokenizers}/byte_bpe_50k.tiktoken")
     grown = byte_pairs.PrefixEncoding(vocabulary, b"the inner thing " * 30)
