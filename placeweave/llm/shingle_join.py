@@ -11,8 +11,10 @@ buckets, so each set may leave its fullest ones: of the buckets that two similar
 sets share, both keep the one with the fewest rows.
 
 Each bucket has a hub, one of its members, and every set is compared with one
-hub.  That joins most copies; sets still apart get other hubs in some further
-rounds.  Sets of one bucket that even so belong to different classes are searched with an R-tree: a set is
+hub.  The first hubs are the sets that meet most others: in a group of copies
+these are the least edited ones, which are similar even to copies that are not
+similar to each other.  That joins most copies; sets still apart are compared
+with some other hubs.  Sets of one bucket that even so belong to different classes are searched with an R-tree: a set is
 a point whose coordinates count its shingles per group, and the summed minima
 of two points, or of two boxes around points, bound how many shingles are
 common.  Near copies just below the limit pass that bound, so each set also
@@ -51,8 +53,8 @@ PARITY_BITS = 4096
 KEY_BITS = 48
 #: Sizes of one class of sets lie within this factor.
 SIZE_STEP = 1.3
-#: Times that every set still apart is compared with one other of its buckets, before the full search.
-HUB_ROUNDS = 2
+#: Hubs that every set still apart is compared with, in each round before the full search.
+HUBS = (1, 4)
 #: Rows of a bucket that one task compares with as many others at a time.
 BLOCK_ROWS = 2000
 #: Bytes of text whose shingles are hashed at once; the arrays for them take about twenty times as much.
@@ -232,12 +234,15 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     sets = save_table(describe_sets(docs, n, percent, hash_filter(mixed, "key")), "shingle-sets")
     buckets = save_table(_needed_buckets(sets, mixed), "shingle-buckets")
 
-    involved = buckets.select("name").distinct()
-    points = sets.join(involved, "name").select("name", "size", "counts", "odd").dropDuplicates(["name"])
+    involved = buckets.join(buckets.groupBy("key").agg(F.count(F.lit(1)).alias("rows")), "key")
+    involved = involved.groupBy("name").agg(F.sum("rows").alias("met"))
+    points = sets.join(involved, "name").select("name", "size", "counts", "odd", "met").dropDuplicates(["name"])
     points = save_table(points, "shingle-points")
     labels = points.select("name", F.col("name").alias("label"))
-    for attempt in range(HUB_ROUNDS):
-        near = _near_pairs(_hub_pairs(buckets, labels, attempt), points, percent)
+    for attempt, hubs in enumerate(HUBS):
+        order = F.xxhash64(F.lit(attempt), "name") if attempt else -F.col("met")
+        ranked = labels.join(points.select("name", order.alias("order")), "name")
+        near = _near_pairs(_hub_pairs(buckets, ranked, hubs), points, percent)
         labels = _joined(labels, _similar_pairs(near, docs, n, percent))
     return _smallest_ids(sets, _joined(labels, _similar_pairs(_open_pairs(buckets, labels, points, percent), docs, n, percent)))
 
@@ -267,21 +272,20 @@ def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
     return save_table(joined, "shingle-classes")
 
 
-def _hub_pairs(buckets: DataFrame, labels: DataFrame, attempt: int) -> DataFrame:
-    """Each set with the hub of another class that it shares most buckets with, if there is any.
+def _hub_pairs(buckets: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """Each set with the hubs of other classes that it shares most buckets with, ``most`` at most.
 
-    The members of a bucket meet the same one, its hub, which changes with ``attempt``.
+    The hub of a bucket is its member with the least ``order``.
     """
     rows = buckets.select("key", "name").join(labels, "name")
-    order = F.xxhash64(F.lit(attempt), "name")
     hubs = rows.groupBy("key").agg(
-        F.min(F.struct(order.alias("order"), "name", "label")).alias("hub"),
-        F.min("label").alias("least"), F.max("label").alias("most"),
+        F.min(F.struct("order", "name", "label")).alias("hub"), F.min("label").alias("least"), F.max("label").alias("most")
     )
     apart = rows.join(hubs.where(F.col("least") < F.col("most")).select("key", "hub"), "key")
-    shared = apart.where(F.col("hub.label") != F.col("label")).groupBy("name", "hub").count()
-    nearest = shared.groupBy("name").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
-    return nearest.select(F.least("hub.name", "name").alias("src"), F.greatest("hub.name", "name").alias("dst")).distinct()
+    shared = apart.where(F.col("hub.label") != F.col("label")).groupBy("name", F.col("hub.name").alias("hub")).count()
+    nearest = F.slice(F.sort_array(F.collect_list(F.struct("count", "hub")), asc=False), 1, most)
+    nearest = shared.groupBy("name").agg(nearest.alias("nearest")).select("name", F.explode("nearest.hub").alias("hub"))
+    return nearest.select(F.least("hub", "name").alias("src"), F.greatest("hub", "name").alias("dst")).distinct()
 
 
 def _smallest_ids(sets: DataFrame, classes: DataFrame) -> DataFrame:

@@ -85,6 +85,27 @@ def test_similar_documents_among_many_that_share_a_passage(spark):
         assert 50 < len({c for _, _, c in expected}) < 480
 
 
+def test_copies_of_one_text_are_joined_before_the_full_search(spark, monkeypatch):
+    # Made-up texts: every copy is similar to the first text, but hardly any to another copy.
+    pick, base = random.Random(3), [f"w{k}" for k in range(200)]
+    texts = [" ".join(base)]
+    for copy in range(150):
+        words = list(base)
+        for place in pick.sample(range(5, 195), 4):
+            words[place] = f"new{copy}x{place}"
+        texts.append(" ".join(words))
+    rows, classes, search = list(enumerate(texts)), [], shingle_join._open_pairs
+
+    def searched(buckets, labels, points, percent):
+        classes.append(labels.select("label").distinct().count())
+        return search(buckets, labels, points, percent)
+
+    monkeypatch.setattr(shingle_join, "_open_pairs", searched)
+    found = shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == plain_classes(rows, 5, 80)
+    assert classes == [1]
+
+
 def test_finer_groups_never_rule_out_similar_sets():
     pick = np.random.default_rng(5)
     for size in (1, 3, 40, 700, 20_000):
