postal_nearest_place: compare all levels in one pass over the places

Symptom: linking postal codes to their nearest place read the saved places twice for every level of the search.
Evidence: over 1.0 million places and 252,500 postal codes it read 18.1 million rows, had 36 exchanges and took 2,009 CPU seconds a GB.
Fix: the places of all levels are compared in one join, cells keep the box around their places so that more of them are left early, positions on the sphere are computed once for each point, and whole turns are rounded without decimals.
Effect: at 1 GB of input CPU 1270 -> 1226 s, shuffle 13.95 -> 13.50 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.24 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 721 -> 528 MB; at 6 GB of input CPU 7774 -> 6182 s, shuffle 100.25 -> 100.61 GB, spill 0.49 -> 0.00 GB, read 40.26 -> 23.60 GB, longest task 113 -> 101 s, peak JVM execution memory of a task 990 -> 612 MB; with hot keys, at 1 GB of input CPU 1582 -> 990 s, shuffle 14.03 -> 13.43 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.22 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 755 -> 558 MB.

@@ -4,8 +4,9 @@ Positions become points of a unit sphere in a cube, so neither the 180th
 meridian nor the poles need a rule of their own.  The cube is cut into cells,
 each into 4 x 4 x 4 smaller ones on the next level.  A search descends from
 large cells.  Every occupied cell names one of its places, so the nearest of
-these is a bound: cells that lie beyond it hold no nearer place and are left.
-A cell of few places is compared place by place.
+these is a bound.  A cell also keeps the box around its places, which is often
+much smaller than the cell: cells whose box lies beyond the bound hold no nearer
+place and are left.  A cell of few places is compared place by place.
 
 A point is followed into a few cells only, also where most places crowd
 together far away from it.  Points and places at equal positions count once.
@@ -27,9 +28,12 @@ EARTH_RADIUS_KM = 6371.0
 FEW_PLACES = 32
 #: Cells of the first level are about 800 km wide, those of the last one about 3 m.
 FIRST_LEVEL, LAST_LEVEL = 2, 11
+#: Larger cells hold so many places that these are grouped before they are shuffled.  From this level on, places are dealt
+#: by the cell above theirs, so that one shuffle serves both the grouping and the join with the points.
+SPARSE_LEVEL = 4
 
-#: More than the rounding of a coordinate of the unit sphere.
-_SLACK = 1e-15
+#: More than the rounding of the difference of two coordinates of the unit sphere.
+_SLACK = 4e-15
 
 CELL = ["ix", "iy", "iz"]
 
@@ -52,7 +56,7 @@ def plain_longitude(latitude: Column, longitude: Column) -> Column:
 def _haversine(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """The squared half chord between two positions; grows with their distance."""
     turn = lon2 - lon1
-    turn = turn - 360 * F.round(turn / 360)
+    turn = turn - 360 * F.rint(turn / 360)
     across = F.pow(F.sin(F.radians(lat2 - lat1) / 2), F.lit(2))
     return across + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(F.radians(turn) / 2), F.lit(2))
 
@@ -71,12 +75,11 @@ def _cells(level: int) -> list[Column]:
     return [F.floor((F.col(c) + 1) * (4**level / 2)).alias(i) for c, i in zip("xyz", CELL)]
 
 
-def _to_cell(level: int) -> Column:
-    """The squared half chord from a point to the nearest point of a cell, never too large."""
-    side, total = 2 / 4**level, F.lit(0.0)
-    for c, i in zip("xyz", CELL):
-        low = F.col(i) * side - 1
-        along = F.greatest(low - F.col(c) - _SLACK, F.col(c) - low - side - _SLACK, F.lit(0.0))
+def _to_box() -> Column:
+    """The squared half chord from a point to the box around the places of a cell, never too large."""
+    total = F.lit(0.0)
+    for c in "xyz":
+        along = F.greatest(F.col(f"low_{c}") - F.col(c) - _SLACK, F.col(c) - F.col(f"high_{c}") - _SLACK, F.lit(0.0))
         total = total + along * along
     return total / 4
 
@@ -99,33 +102,39 @@ def nearest(points: DataFrame, places: DataFrame, few: int = FEW_PLACES) -> Data
     counts.  All positions must pass :func:`has_position` and be in the form
     of :func:`plain_longitude`; rows without a group have no nearest place.
     """
-    known = save_table(_on_sphere(places.groupBy("grp", "lat", "lon").agg(F.min("id").alias("id"))), "places")
+    known = save_table(_on_sphere(places.where("grp is not null").groupBy("grp", "lat", "lon").agg(F.min("id").alias("id"))), "places")
     asked = points.where("grp is not null").select("grp", "lat", "lon").distinct()
     # Saved, so that every point keeps its number.
     front = save_table(asked.withColumn("point", F.monotonically_increasing_id()), "points")
     front = front.withColumn("bound", F.lit(float("inf")))
-    answers, above = [], []
+    reached, above = [], []
     for level in range(FIRST_LEVEL, LAST_LEVEL + 1):
         one = [F.first(c).alias(f"one_{c}") for c in "xyz"]  # all from the same row
-        cells = known.select("grp", "x", "y", "z", *_cells(level)).groupBy("grp", *CELL).agg(F.count(F.lit(1)).alias("n"), *one)
-        met = front.join(cells.select("*", *(F.floor(F.col(i) / 4).alias(f"{i}_up") for i in CELL)), ["grp", *above])
+        box = [f(c).alias(f"{end}_{c}") for c in "xyz" for f, end in ((F.min, "low"), (F.max, "high"))]
+        cells = known.select("grp", "x", "y", "z", *_cells(level))
+        cells = cells.select("*", *(F.floor(F.col(i) / 4).alias(i_up) for i, i_up in zip(CELL, above)))
+        if level >= SPARSE_LEVEL:
+            cells = cells.repartition("grp", *above)
+        cells = cells.groupBy("grp", *above, *CELL).agg(F.count(F.lit(1)).alias("n"), *one, *box)
         # Only what the bound leaves is shuffled, and of each cell only how near it is.
-        met = _on_sphere(met).select(
-            "point", "grp", "lat", "lon", F.least(_to_one(), "bound").alias("bound"), *CELL, _to_cell(level).alias("to_cell"),
+        met = _on_sphere(front).join(cells, ["grp", *above]).select(
+            "point", "grp", "lat", "lon", F.least(_to_one(), "bound").alias("bound"), *CELL, _to_box().alias("to_box"),
             (F.lit(level == LAST_LEVEL) | (F.col("n") <= few)).alias("last"),
-        ).where(F.col("to_cell") <= F.col("bound"))
+        ).where(F.col("to_box") <= F.col("bound"))
         bound = F.min("bound").over(Window.partitionBy("point"))
-        near = met.withColumn("bound", bound).where(F.col("to_cell") <= F.col("bound")).drop("to_cell")
+        near = met.withColumn("bound", bound).where(F.col("to_box") <= F.col("bound")).drop("to_box")
         near, seen = save_table_observed(near, "cells", more=F.count_if(~F.col("last")))
-        there = known.select("grp", *_cells(level), "id", F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"))
-        pairs = near.where("last").join(there, ["grp", *CELL])
-        far = _haversine(F.col("lat"), F.col("lon"), F.col("to_lat"), F.col("to_lon"))
-        answers.append(pairs.groupBy("point", "grp", "lat", "lon").agg(F.min(F.struct(far.alias("far"), "id")).alias("found")))
+        reached.append(near.where("last").select(F.lit(level).alias("level"), "*"))
         if seen["more"] == 0:
             break
         above = [f"{i}_up" for i in CELL]
         front = near.where("not last").select(
             "point", "grp", "lat", "lon", "bound", *(F.col(i).alias(f"{i}_up") for i in CELL)
         )
-    found = reduce(DataFrame.unionByName, answers).groupBy("point", "grp", "lat", "lon").agg(F.min("found").alias("found"))
+    # One pass over the places gives each its cell on every level, so all levels are compared in one join.
+    levels = F.array(*(F.struct(F.lit(k).alias("level"), *_cells(k)) for k in range(FIRST_LEVEL, level + 1)))
+    there = known.select("grp", "id", F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), F.inline(levels))
+    far = _haversine(F.col("lat"), F.col("lon"), F.col("to_lat"), F.col("to_lon"))
+    pairs = reduce(DataFrame.unionByName, reached).join(there, ["level", "grp", *CELL]).where(far <= F.col("bound"))
+    found = pairs.groupBy("point", "grp", "lat", "lon").agg(F.min(F.struct(far.alias("far"), "id")).alias("found"))
     return found.select("grp", "lat", "lon", "found.id", distance_km(F.col("found.far")).alias("distance_km"))

@@ -117,3 +117,17 @@ def test_levels_carry_positions_once(spark, monkeypatch):
     rows = spark.createDataFrame([("ZZ", 1.0, 2.0, 7)], "grp string, lat double, lon double, id long")
     assert nearest_module.nearest(rows.drop("id"), rows).first()["id"] == 7
     assert carried == [["point", "grp", "lat", "lon", "bound", "ix", "iy", "iz", "last"]]
+
+
+def test_all_levels_are_compared_in_one_pass_over_the_places(spark):
+    # Crowds of places with gaps between them end on different levels; one has no group.
+    places = [("A", k // 40 * 20.0 + k % 40 / 10 ** (k // 40), 5.0, k) for k in range(120)] + [("A", 70.0, 5.0, 500), (None, 70.0, 5.0, 1)]
+    places += [("A", lat, lon, k + 1000) for _, lat, lon, k in places[:120]]  # equal positions with larger ids
+    points = [("A", 0.01, 5.0), ("A", 40.002, 5.0), ("A", 65.0, 5.0), ("A", 0.05, 5.0), (None, 70.0, 5.0), ("B", 70.0, 5.0)]
+    found = nearest_module.nearest(
+        spark.createDataFrame(points, "grp string, lat double, lon double"),
+        spark.createDataFrame(places, "grp string, lat double, lon double, id long"),
+    )
+    assert {(r["lat"], r["id"]) for r in found.collect()} == {(0.01, 0), (40.002, 80), (65.0, 500), (0.05, 0)}
+    scans = found._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n").splitlines()
+    assert sum(",id#" in s for s in scans) == 1
