@@ -3,10 +3,11 @@ from pyspark.sql import functions as F
 
 from placeweave.operators.fetch import fetch
 from placeweave.plans.civic import limit_request_budget, pending_ids
+from placeweave.plans import extract
 from placeweave.plans.extract import run_address_representatives, run_incremental_extract
 from placeweave.sources.files import scan_optional_archive
 from placeweave.sources.transport import RecordedReplies
-from placeweave.schemas import API_REPLIES, DIVISION_IDS, LOOKUP_ADDRESSES
+from placeweave.schemas import API_REPLIES, DIVISION_IDS, LOOKUP_ADDRESSES, RESPONSE_ARCHIVE
 
 
 def _wanted(spark, ids):
@@ -72,6 +73,22 @@ def test_two_runs_resume_from_the_archive(spark, tmp_folder):
         run_incremental_extract(wanted, enlarged, service, f"{tmp_folder}/extract-2", n=3, delay=0)
 
 
+def test_a_restart_decodes_only_the_new_batch(spark, tmp_folder, monkeypatch):
+    # Made-up ids and bodies: repeated and null ids, and lines that are null or no JSON.
+    _wanted(spark, ["a", "a", "b", "c", "e", None]).write.parquet(f"{tmp_folder}/division_ids.parquet")
+    lines = [tuple({**dict.fromkeys(RESPONSE_ARCHIVE.fieldNames()), "value": v}.values()) for v in (_body("e"), _body("e"), None, "no json")]
+    spark.createDataFrame(lines, RESPONSE_ARCHIVE).write.parquet(f"{tmp_folder}/response_archive.parquet")
+    replies = [("a", "division", 200, _body("a"), 1), ("b", "division", 200, _body("other"), 1), ("c", "division", 500, None, 1)]
+    spark.createDataFrame(replies, API_REPLIES).write.parquet(f"{tmp_folder}/api_replies.parquet")
+    decoded, decode = [], extract.archived_division_ids
+    monkeypatch.setattr(extract, "archived_division_ids", lambda df: decoded.append(df.count()) or decode(df))
+    got = extract.extract_restart(spark, tmp_folder, b=4, delay=0).collect()
+    runs = [sorted(((r["ocd_id"], r["accepted"]) for r in got if r["run"] == k), key=repr) for k in (1, 2)]
+    assert runs[0] == [("a", True), ("a", True), ("b", True), ("c", False)]
+    assert runs[1] == [("b", True), ("c", False), (None, False)]  # b was answered under another id
+    assert decoded == [4, 3]  # the archive, then the bodies accepted for both copies of a, and for b
+
+
 def test_fetch_pauses_after_each_call_per_task(spark):
     import time
 
